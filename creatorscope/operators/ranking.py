@@ -34,15 +34,28 @@ SCORED_COLUMNS = [
     "youtube_url",
 ]
 
-SHORTLIST_ORDER = [F.col("appearances").desc(), F.col("channel_name").asc(), F.col("channel_id").asc()]
-SCORE_ORDER = [F.col("final_score").desc(), F.col("channel_name").asc(), F.col("channel_id").asc()]
-COMBINED_ORDER = [
-    F.col("combined_score").desc(),
-    F.col("channel_name").asc(),
-    F.col("channel_id").asc(),
-    F.col("linkedin_url").asc_nulls_last(),
-    F.col("li_post_appearances").asc(),
-]
+
+
+def shortlist_order() -> list[Column]:
+    """Most appearances first, ties by channel name then id (binary)."""
+    return [F.col("appearances").desc(), F.col("channel_name").asc(), F.col("channel_id").asc()]
+
+
+def score_order() -> list[Column]:
+    """Best final score first, ties by channel name then id (binary)."""
+    return [F.col("final_score").desc(), F.col("channel_name").asc(), F.col("channel_id").asc()]
+
+
+def combined_order() -> list[Column]:
+    """Best combined score first, then name, id, profile link (NULL last), post count."""
+    return [
+        F.col("combined_score").desc(),
+        F.col("channel_name").asc(),
+        F.col("channel_id").asc(),
+        F.col("linkedin_url").asc_nulls_last(),
+        F.col("li_post_appearances").asc(),
+    ]
+
 REPORT_COLUMNS = [
     "channel_name",
     "channel_id",
@@ -106,7 +119,7 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank", base: in
 
 def shortlist_channels(appearances: DataFrame, k: int | None = config.SHORTLIST_SIZE) -> DataFrame:
     """The ``k`` channels with the most appearances (ties by name, then id)."""
-    return top_k(appearances, SHORTLIST_ORDER, k)
+    return top_k(appearances, shortlist_order(), k)
 
 
 def minmax_normalise(df: DataFrame, column: str, out: str) -> DataFrame:
@@ -143,7 +156,7 @@ def score_channels(enriched: DataFrame, weights: tuple[float, float, float, floa
 
 def rank_channels(scored: DataFrame) -> DataFrame:
     """All scored rows by final score descending, then name and id."""
-    return scored.orderBy(*SCORE_ORDER)
+    return scored.orderBy(*score_order())
 
 
 def bridge_candidates(scored: DataFrame, k: int | None = config.BRIDGE_SIZE) -> DataFrame:
@@ -152,7 +165,7 @@ def bridge_candidates(scored: DataFrame, k: int | None = config.BRIDGE_SIZE) ->
     Names are neither trimmed, case-folded nor deduplicated. ``rank`` is the
     1-based position.
     """
-    ranked = with_rank(scored, SCORE_ORDER, k)
+    ranked = with_rank(scored, score_order(), k)
     return ranked.select("rank", F.col("channel_name").alias("name"), "channel_id").orderBy("rank")
 
 
@@ -160,9 +173,9 @@ def stage_report(
     scored: DataFrame, k: int | None = config.CHANNEL_REPORT_SIZE, columns: list[str] = REPORT_COLUMNS
 ) -> DataFrame:
     """Narrow leaderboard: the first ``k`` channels with their score components."""
-    return top_k(scored, SCORE_ORDER, k).select(*columns)
+    return top_k(scored, score_order(), k).select(*columns)
 
 
 def final_top_k(merged: DataFrame, k: int | None = config.FINAL_SIZE) -> DataFrame:
     """Best ``k`` merged rows by combined score, with the full tie-break."""
-    return top_k(merged, COMBINED_ORDER, k)
+    return top_k(merged, combined_order(), k)

@@ -160,7 +160,7 @@ def attach_profiles_all(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     requests, results = _web(t)
     scored = pipelines.discover_channels(_inputs(t), k=None)
-    ranked = ranking.global_rank(scored, ranking.SCORE_ORDER, base=0).withColumnRenamed("channel_name", "name")
+    ranked = ranking.global_rank(scored, ranking.score_order(), base=0).withColumnRenamed("channel_name", "name")
     found = linking.attach_profiles(ranked, linking.first_profile_match(requests, results))
     return found.select("rank", "name", "linkedin_url", "snippet")
 
