@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creatorscope import config
-from creatorscope.operators import activity, discovery, latest, linking, ranking, search
+from creatorscope.operators import activity, analytics, approx, discovery, latest, linking, ranking, search
 from creatorscope.plans import pipelines
 from creatorscope.sources import responses
 from creatorscope.sources.tables import Tables
@@ -309,3 +309,121 @@ def point_in_time_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     instant = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
     inputs = pipelines.visible_before(_inputs(Tables(spark, data_dir)), instant)
     return pipelines.discover_channels(inputs, as_of=instant.date())
+
+
+# ---------------------------------------------------------------- reports
+
+
+def query_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic query: requests, failures, hits, distinct videos and channels."""
+    log = Tables(spark, data_dir).video_search_log
+    return analytics.query_yield(log, responses.video_search_hits(log))
+
+
+def monthly_channel_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 30 channels of each month of searching."""
+    return analytics.monthly_channel_leaderboard(responses.video_search_hits(Tables(spark, data_dir).video_search_log))
+
+
+def new_channels_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channels surfaced for the first time in each month."""
+    return analytics.new_channels_by_month(responses.video_search_hits(Tables(spark, data_dir).video_search_log))
+
+
+def channel_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscriber change between first and last usable statistics response."""
+    return analytics.channel_growth(responses.channel_stat_responses(Tables(spark, data_dir).channel_stat_log))
+
+
+def channel_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-channel totals and rates over each video's latest snapshot."""
+    return analytics.channel_engagement(latest.upsert_video_stats(Tables(spark, data_dir).video_stats))
+
+
+def duplicate_video_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Videos ingested more than once."""
+    return analytics.duplicate_video_report(Tables(spark, data_dir).videos)
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per publication month, rows that arrived more than 30 days late."""
+    return analytics.late_arrivals(Tables(spark, data_dir).videos)
+
+
+def channel_catalog_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 channels with the most distinct videos and their share."""
+    return analytics.channel_catalog_share(Tables(spark, data_dir).videos)
+
+
+def view_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fastest-growing video per channel by views per day of age."""
+    t = Tables(spark, data_dir)
+    return analytics.view_velocity(latest.upsert_video_stats(t.video_stats), latest.upsert_video_catalog(t.videos))
+
+
+def query_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overlap of channel sets between pairs of topic queries."""
+    return analytics.query_overlap(responses.video_search_hits(Tables(spark, data_dir).video_search_log))
+
+
+def daily_channel_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits per channel per day of searching."""
+    return analytics.daily_channel_hits(responses.video_search_hits(Tables(spark, data_dir).video_search_log))
+
+
+def post_query_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per post query: requests, results, authors, unknown and empty authors."""
+    log = Tables(spark, data_dir).web_search_log
+    return analytics.post_query_yield(log, discovery.post_hits(responses.web_search_hits(log)))
+
+
+def name_match_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised name keys of channel titles, profile names and post authors."""
+    t = Tables(spark, data_dir)
+    posts = discovery.post_hits(responses.web_search_hits(t.web_search_log))
+    return analytics.name_match_keys(t.videos, t.web_search_log, posts)
+
+
+def channel_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channel ids with several titles and name keys with several ids."""
+    return analytics.channel_name_conflicts(Tables(spark, data_dir).videos)
+
+
+def author_channel_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post authors whose normalised name equals a channel's normalised title."""
+    t = Tables(spark, data_dir)
+    _, authors = pipelines.discover_authors(responses.web_search_hits(t.web_search_log))
+    return analytics.author_channel_matches(authors, t.videos)
+
+
+def post_author_profile_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post authors linked to crawled profile pages by URL slug."""
+    t = Tables(spark, data_dir)
+    posts = discovery.post_hits(responses.web_search_hits(t.web_search_log))
+    return analytics.post_author_profile_pages(posts, latest.upsert_web_pages(t.web_pages))
+
+
+# ---------------------------------------------------------------- sketches
+
+
+def approx_distinct_videos_per_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct videos per channel among the hits."""
+    return approx.approx_distinct_videos_per_channel(
+        responses.video_search_hits(Tables(spark, data_dir).video_search_log)
+    )
+
+
+def approx_view_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of current views per channel."""
+    return approx.approx_view_quantiles(latest.upsert_video_stats(Tables(spark, data_dir).video_stats))
+
+
+def approx_top_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channels holding at least 0.5% of all hits."""
+    return approx.approx_top_channels(responses.video_search_hits(Tables(spark, data_dir).video_search_log))
+
+
+def approx_distinct_authors_per_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct post authors per post query."""
+    posts = discovery.post_hits(responses.web_search_hits(Tables(spark, data_dir).web_search_log))
+    return approx.approx_distinct_authors_per_query(posts)

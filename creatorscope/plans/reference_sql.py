@@ -61,5 +61,8 @@ def compose(name: str) -> str:
     body = relation_sql(name).strip()
     if len(order) == 1:
         return body
+    code = "\n".join(line for line in body.splitlines() if not line.lstrip().startswith("--"))
+    if code.lstrip().upper().startswith("WITH"):
+        body = f"SELECT * FROM (\n{body}\n) AS {name}_result"
     ctes = ",\n".join(f"{n} AS (\n{relation_sql(n).strip()}\n)" for n in order[:-1])
     return f"WITH {ctes}\n{body}"
