@@ -12,11 +12,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creatorscope import config
+from creatorscope import config, session
 from creatorscope.operators import activity, analytics, approx, discovery, latest, linking, ranking, search
 from creatorscope.plans import pipelines
 from creatorscope.sources import responses
-from creatorscope.sources.tables import Tables
+from creatorscope.sources.tables import Tables, table_path
+from creatorscope.streaming import jobs as streams
+from creatorscope.streaming.tables import KeyedTable
 
 
 def _inputs(t: Tables) -> pipelines.DiscoveryInputs:
@@ -427,3 +429,118 @@ def approx_distinct_authors_per_query(spark: SparkSession, data_dir: str) -> Dat
     """Estimated distinct post authors per post query."""
     posts = discovery.post_hits(responses.web_search_hits(Tables(spark, data_dir).web_search_log))
     return approx.approx_distinct_authors_per_query(posts)
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _stream_root(spark: SparkSession, name: str) -> str:
+    return session.work_folder(spark, name)
+
+
+def stream_video_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue read as a stream and merged into a table keyed by video id."""
+    root = _stream_root(spark, "stream_video_catalog_upsert")
+    source = table_path(data_dir, "videos")
+    schema = latest.upsert_video_catalog(spark.read.parquet(source)).schema
+    table = KeyedTable(spark, f"{root}/table", ["video_id"], schema, latest.VIDEO_CATALOG_ORDER)
+    streams.upsert_stream(streams.file_stream(spark, source), table, f"{root}/checkpoint")
+    return table.read()
+
+
+def stream_video_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics snapshots read as a stream and merged into a table keyed by video id."""
+    root = _stream_root(spark, "stream_video_stats_upsert")
+    source = table_path(data_dir, "video_stats")
+    schema = latest.upsert_video_stats(spark.read.parquet(source)).schema
+    table = KeyedTable(spark, f"{root}/table", ["video_id"], schema, latest.VIDEO_STATS_ORDER)
+    streams.upsert_stream(streams.file_stream(spark, source), table, f"{root}/checkpoint")
+    return table.read()
+
+
+def stream_web_pages_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawled pages read as a stream and merged into a table keyed by URL."""
+    root = _stream_root(spark, "stream_web_pages_upsert")
+    source = table_path(data_dir, "web_pages")
+    schema = latest.upsert_web_pages(spark.read.parquet(source)).schema
+    table = KeyedTable(spark, f"{root}/table", ["url"], schema, latest.WEB_PAGE_ORDER)
+    streams.upsert_stream(streams.file_stream(spark, source), table, f"{root}/checkpoint")
+    return table.read()
+
+
+def stream_latest_channel_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics responses read as a stream; each channel's latest usable one kept."""
+    root = _stream_root(spark, "stream_latest_channel_stats")
+    source = table_path(data_dir, "channel_stat_log")
+    schema = streams.channel_stats_of(spark.read.parquet(source)).schema
+    table = KeyedTable(spark, f"{root}/table", ["channel_id"], schema, latest.CHANNEL_STATS_ORDER)
+    streams.upsert_stream(
+        streams.file_stream(spark, source), table, f"{root}/checkpoint", transform=streams.channel_stats_of
+    )
+    return table.read()
+
+
+def stream_video_search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic-search responses ingested as a stream into the hits table."""
+    streams.use_rocksdb_state(spark)
+    root = _stream_root(spark, "stream_video_search_hits")
+    source = table_path(data_dir, "video_search_log")
+    sink = streams.ingest_search_stream(
+        streams.file_stream(spark, source),
+        f"{root}/sink",
+        f"{root}/checkpoint",
+        parse=streams.hits_of,
+        bad=lambda b: responses.quarantine(b, responses.VIDEO_SEARCH_BODY, "items", "video_search_log"),
+    )
+    return sink.read("rows", streams.hits_of(spark.read.parquet(source)).schema)
+
+
+def stream_web_search_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Web-search responses ingested as a stream into the results table."""
+    streams.use_rocksdb_state(spark)
+    root = _stream_root(spark, "stream_web_search_ingest")
+    source = table_path(data_dir, "web_search_log")
+    sink = streams.ingest_search_stream(
+        streams.file_stream(spark, source),
+        f"{root}/sink",
+        f"{root}/checkpoint",
+        parse=streams.web_results_of,
+        bad=lambda b: responses.quarantine(b, responses.WEB_SEARCH_BODY, "organic_results", "web_search_log"),
+    )
+    return sink.read("rows", streams.web_results_of(spark.read.parquet(source)).schema)
+
+
+def stream_daily_channel_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-day, per-channel hit counts kept current from the response stream."""
+    streams.use_rocksdb_state(spark)
+    root = _stream_root(spark, "stream_daily_channel_hits")
+    stream = streams.file_stream(spark, table_path(data_dir, "video_search_log"))
+    table = streams.aggregate_stream(
+        streams.daily_channel_hits_stream(stream), ["day", "channel_id"], f"{root}/table", f"{root}/checkpoint"
+    )
+    return table.read().drop(streams.BATCH_COLUMN)
+
+
+def stream_channel_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running per-channel appearances and newest hit date from the response stream."""
+    streams.use_rocksdb_state(spark)
+    root = _stream_root(spark, "stream_channel_appearances")
+    stream = streams.file_stream(spark, table_path(data_dir, "video_search_log"))
+    table = streams.aggregate_stream(
+        streams.channel_appearances_stream(stream),
+        ["channel_name", "channel_id"],
+        f"{root}/table",
+        f"{root}/checkpoint",
+    )
+    return table.read().drop(streams.BATCH_COLUMN)
+
+
+def stream_author_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running post-author appearance counts from the web-search stream."""
+    streams.use_rocksdb_state(spark)
+    root = _stream_root(spark, "stream_author_frequency")
+    stream = streams.file_stream(spark, table_path(data_dir, "web_search_log"))
+    table = streams.aggregate_stream(
+        streams.author_frequency_stream(stream), ["author"], f"{root}/table", f"{root}/checkpoint"
+    )
+    return table.read().drop(streams.BATCH_COLUMN)

@@ -174,13 +174,14 @@ def quarantine(log: DataFrame, schema: T.StructType, array_field: str, source: s
     )
 
 
-def video_search_hits(log: DataFrame) -> DataFrame:
+def video_search_hits(log: DataFrame, dedupe: bool = True) -> DataFrame:
     """Topic-search hits: one row per returned video of each parsed request.
 
     Items without a video id (playlists, channels) are skipped but keep their
     index, so ``position`` is the item's zero-based place in the response.
     Replayed requests are collapsed by ``(request_id, position)`` after
-    parsing, so only the narrow hit columns are shuffled.
+    parsing, so only the narrow hit columns are shuffled; a stream that has
+    already dropped replayed request ids passes ``dedupe=False``.
     """
     parsed = parse_body(
         log.select("request_id", "query_idx", "query", "requested_at", "status_code", "body"), VIDEO_SEARCH_BODY
@@ -192,7 +193,7 @@ def video_search_hits(log: DataFrame) -> DataFrame:
         "requested_at",
         F.posexplode(F.col("parsed.items")).alias("position", "item"),
     )
-    return (
+    hits = (
         items.where(F.col("item.id.videoId").isNotNull())
         .select(
             F.col("request_id").cast("long").alias("request_id"),
@@ -206,8 +207,8 @@ def video_search_hits(log: DataFrame) -> DataFrame:
             F.col("item.snippet.title").alias("video_title"),
             iso_date(F.col("item.snippet.publishedAt")).alias("published_at"),
         )
-        .dropDuplicates(["request_id", "position"])
     )
+    return hits.dropDuplicates(["request_id", "position"]) if dedupe else hits
 
 
 def _counter(c: Column) -> Column:
@@ -270,9 +271,9 @@ def latest_channel_stats(responses: DataFrame) -> DataFrame:
     )
 
 
-def web_search_requests(log: DataFrame) -> DataFrame:
+def web_search_requests(log: DataFrame, dedupe: bool = True) -> DataFrame:
     """Parsed web-search requests (one row each), with their result arrays."""
-    return (
+    requests = (
         parse_body(
             log.select("request_id", "kind", "query_idx", "name", "query", "requested_at", "status_code", "body"),
             WEB_SEARCH_BODY,
@@ -287,8 +288,8 @@ def web_search_requests(log: DataFrame) -> DataFrame:
             "requested_at",
             F.col("parsed.organic_results").alias("results"),
         )
-        .dropDuplicates(["request_id"])
     )
+    return requests.dropDuplicates(["request_id"]) if dedupe else requests
 
 
 def web_search_results(requests: DataFrame) -> DataFrame:
