@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from creatorscope import config, session
 from creatorscope.operators import activity, analytics, approx, discovery, latest, linking, ranking, search
-from creatorscope.plans import pipelines
-from creatorscope.sources import responses
+from creatorscope.plans import incremental, pipelines
+from creatorscope.sources import csv_io, responses
 from creatorscope.sources.tables import Tables, table_path
 from creatorscope.streaming import jobs as streams
 from creatorscope.streaming.tables import KeyedTable
@@ -544,3 +544,32 @@ def stream_author_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
         streams.author_frequency_stream(stream), ["author"], f"{root}/table", f"{root}/checkpoint"
     )
     return table.read().drop(streams.BATCH_COLUMN)
+
+
+# ---------------------------------------------------------------- files
+
+
+def export_candidates_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the channel candidates as one ordered CSV file and read it back."""
+    candidates = discover_channels(spark, data_dir)
+    folder = session.work_folder(spark, "export_candidates_csv")
+    csv_io.write_csv(candidates, folder, order_by=ranking.score_order(), single_file=True)
+    return csv_io.read_csv(spark, folder, candidates.schema)
+
+
+# ---------------------------------------------------------------- incremental
+
+
+def incremental_search_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append new topic-search requests to a hits table (one run over the current log)."""
+    root = session.work_folder(spark, "incremental_search_ingest")
+    log = Tables(spark, data_dir).video_search_log
+    runs = incremental.incremental_search_ingest(spark, log, root)
+    return incremental.read_ingested_hits(runs, responses.video_search_hits(log).schema)
+
+
+def incremental_discovery_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the channel candidates table from the summaries of all input seen so far."""
+    root = session.work_folder(spark, "incremental_discovery_refresh")
+    paths = {n: table_path(data_dir, n) for n in ("video_search_log", "channel_stat_log", "videos", "video_stats")}
+    return incremental.refresh_discovery(spark, paths, root)

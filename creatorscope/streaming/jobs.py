@@ -41,7 +41,7 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 
 def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A Parquet file stream over a folder, or over one file of a folder.
+    """A Parquet file stream over a folder, a glob, or one file of a folder.
 
     The schema is taken from the Parquet footers once, then fixed, as
     streaming sources require.
@@ -50,7 +50,7 @@ def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if FileSystem(spark, path).is_dir(path):
+    if any(c in path for c in "*?[{") or FileSystem(spark, path).is_dir(path):
         return reader.parquet(path)
     parent = path.rstrip("/").rsplit("/", 1)[0]
     # A one-character class makes the path a glob that matches only this file.
