@@ -179,3 +179,31 @@ def stage_report(
 def final_top_k(merged: DataFrame, k: int | None = config.FINAL_SIZE) -> DataFrame:
     """Best ``k`` merged rows by combined score, with the full tie-break."""
     return top_k(merged, combined_order(), k)
+
+
+def rank_changes(before: DataFrame, after: DataFrame, k: int | None = config.SHORTLIST_SIZE) -> DataFrame:
+    """Compare two scored shortlists by channel: rank and score before and after.
+
+    ``status`` is ``entered`` (only after), ``left`` (only before), ``up``,
+    ``down`` or ``same``; ``rank_change`` is ``rank_before - rank_after``.
+    Both inputs are bounded shortlists, so their ranking windows are small.
+    """
+    key = ["channel_name", "channel_id"]
+    a = with_rank(before, score_order(), k).select(
+        *key, F.col("rank").alias("rank_before"), F.col("final_score").alias("score_before")
+    )
+    b = with_rank(after, score_order(), k).select(
+        *key, F.col("rank").alias("rank_after"), F.col("final_score").alias("score_after")
+    )
+    rb, ra = F.col("rank_before"), F.col("rank_after")
+    status = (
+        F.when(rb.isNull(), F.lit("entered"))
+        .when(ra.isNull(), F.lit("left"))
+        .when(ra < rb, F.lit("up"))
+        .when(ra > rb, F.lit("down"))
+        .otherwise(F.lit("same"))
+    )
+    return a.join(b, key, "full").select(
+        *key, "rank_before", "rank_after", (rb - ra).alias("rank_change"), "score_before", "score_after",
+        status.alias("status"),
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from creatorscope import config, session
 from creatorscope.operators import activity, analytics, approx, discovery, latest, linking, ranking, search
-from creatorscope.plans import incremental, pipelines
+from creatorscope.plans import full_run, incremental, pipelines
 from creatorscope.sources import csv_io, responses
 from creatorscope.sources.tables import Tables, table_path
 from creatorscope.streaming import jobs as streams
@@ -573,3 +573,18 @@ def incremental_discovery_refresh(spark: SparkSession, data_dir: str) -> DataFra
     root = session.work_folder(spark, "incremental_discovery_refresh")
     paths = {n: table_path(data_dir, n) for n in ("video_search_log", "channel_stat_log", "videos", "video_stats")}
     return incremental.refresh_discovery(spark, paths, root)
+
+
+def rank_creators_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All four stages written as tables (resumable); returns the final ranking."""
+    out = session.work_folder(spark, "rank_creators_full_run")
+    return full_run.rank_creators(spark, Tables(spark, data_dir), out)["final_ranked_candidates"]
+
+
+def candidate_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shortlist on 2026-01-01 against the current one: entered, left, up, down, same."""
+    instant = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    inputs = _inputs(Tables(spark, data_dir))
+    before = pipelines.discover_channels(pipelines.visible_before(inputs, instant), as_of=instant.date())
+    after = pipelines.discover_channels(inputs)
+    return ranking.rank_changes(before, after)

@@ -53,10 +53,17 @@ def visible_before(inputs: DiscoveryInputs, instant: dt.datetime) -> DiscoveryIn
 
 
 def enriched_candidates(
-    inputs: DiscoveryInputs, as_of: dt.date = config.AS_OF, k: int | None = config.SHORTLIST_SIZE
+    inputs: DiscoveryInputs,
+    as_of: dt.date = config.AS_OF,
+    k: int | None = config.SHORTLIST_SIZE,
+    hits: DataFrame | None = None,
 ) -> DataFrame:
-    """Shortlisted (or, with ``k=None``, all) channel roll-up rows with features."""
-    hits = responses.video_search_hits(inputs.video_search_log)
+    """Shortlisted (or, with ``k=None``, all) channel roll-up rows with features.
+
+    ``hits`` may be given when the search log was already parsed.
+    """
+    if hits is None:
+        hits = responses.video_search_hits(inputs.video_search_log)
     shortlist = ranking.shortlist_channels(discovery.channel_appearances(hits), k)
     stat_log = inputs.channel_stat_log
     if k is not None:
@@ -73,6 +80,7 @@ def discover_channels(
     as_of: dt.date = config.AS_OF,
     k: int | None = config.SHORTLIST_SIZE,
     weights: tuple[float, float, float, float] = config.SCORE_WEIGHTS,
+    hits: DataFrame | None = None,
 ) -> DataFrame:
     """Stage 1: the ranked channel candidates table.
 
@@ -80,7 +88,7 @@ def discover_channels(
     normalised over the shortlist. Rows are ordered by final score
     descending, then channel name and id.
     """
-    return ranking.rank_channels(ranking.score_channels(enriched_candidates(inputs, as_of, k), weights))
+    return ranking.rank_channels(ranking.score_channels(enriched_candidates(inputs, as_of, k, hits), weights))
 
 
 def bridge_profiles(
@@ -88,12 +96,14 @@ def bridge_profiles(
     web_requests: DataFrame,
     web_results: DataFrame,
     k: int | None = config.BRIDGE_SIZE,
+    keep_rank: bool = False,
 ) -> DataFrame:
     """Stage 2: one profile lookup result per bridged candidate row.
 
     The ``k`` best-scoring names, neither trimmed nor deduplicated, each get
     the first profile link among the top results of their latest profile
-    search, or a NULL link and empty snippet.
+    search, or a NULL link and empty snippet. ``keep_rank`` adds the
+    candidate's 1-based rank, so the order survives a write.
     """
     names = ranking.bridge_candidates(candidates, k)
     requests = web_requests
@@ -101,7 +111,8 @@ def bridge_profiles(
         requests = requests.join(names.select("name").distinct(), "name", "left_semi")
     matches = linking.first_profile_match(requests, web_results)
     found = linking.attach_profiles(names, matches)
-    return found.orderBy("rank").select("name", "linkedin_url", "snippet")
+    cols = ["rank", "name", "linkedin_url", "snippet"] if keep_rank else ["name", "linkedin_url", "snippet"]
+    return found.orderBy("rank").select(*cols)
 
 
 def discover_authors(web_results: DataFrame) -> tuple[DataFrame, DataFrame]:
