@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from creatorscope import config, session
 from creatorscope.operators import activity, analytics, approx, discovery, latest, linking, ranking, search
-from creatorscope.plans import full_run, incremental, pipelines
+from creatorscope.plans import backfill, full_run, incremental, pipelines
 from creatorscope.sources import csv_io, responses
 from creatorscope.sources.tables import Tables, table_path
 from creatorscope.streaming import jobs as streams
@@ -588,3 +588,9 @@ def candidate_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     before = pipelines.discover_channels(pipelines.visible_before(inputs, instant), as_of=instant.date())
     after = pipelines.discover_channels(inputs)
     return ranking.rank_changes(before, after)
+
+
+def discovery_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shortlist and rank of each channel as of the first day of every month, 2024-04 to 2026-07."""
+    inputs = _inputs(Tables(spark, data_dir))
+    return backfill.rank_history(inputs, dt.date(2024, 4, 1), dt.date(2026, 7, 1))
