@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creatorscope import config, session
-from creatorscope.operators import activity, analytics, approx, discovery, latest, linking, ranking, search
+from creatorscope.operators import activity, analytics, approx, discovery, graph, latest, linking, ranking, search
 from creatorscope.plans import backfill, full_run, incremental, pipelines
 from creatorscope.sources import csv_io, responses
 from creatorscope.sources.tables import Tables, table_path
@@ -386,6 +386,14 @@ def name_match_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.name_match_keys(t.videos, t.web_search_log, posts)
 
 
+def creator_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channel ids and profile links grouped into creators by the names they share."""
+    t = Tables(spark, data_dir)
+    requests, results = _web(t)
+    edges = linking.identity_edges(t.videos, linking.first_profile_match(requests, results))
+    return linking.creator_identity_clusters(graph.connected_components(edges))
+
+
 def channel_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channel ids with several titles and name keys with several ids."""
     return analytics.channel_name_conflicts(Tables(spark, data_dir).videos)
