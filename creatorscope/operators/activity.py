@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creatorscope import config
+from creatorscope.session import materialise
 from creatorscope.functions.text import utc_date
 from creatorscope.operators.latest import upsert_video_stats
 
@@ -134,6 +135,29 @@ def catalogue_activity(
     return channel_activity(recent, upsert_video_stats(video_stats), as_of)
 
 
+def shortlist_activity(
+    videos: DataFrame,
+    video_stats: DataFrame,
+    channel_ids: list[str],
+    as_of: dt.date = config.AS_OF,
+    n: int = config.RECENT_UPLOADS,
+) -> DataFrame:
+    """Activity features of a few known channels, reading only their rows.
+
+    ``channel_ids`` is a short list (a shortlist's ids). It becomes an ``IN``
+    filter that reaches the catalogue scan, so Parquet skips row groups
+    whose id range misses every channel. The newest uploads (at most
+    ``n`` per channel) are computed once and stored, and their video ids
+    filter the snapshot scan the same way.
+    """
+    ids = [c for c in channel_ids if c is not None]
+    mine = videos.where(F.col("channel_id").isin(ids))
+    recent = materialise(recent_uploads(uploads(mine), n), "recent_uploads")
+    video_ids = [r.video_id for r in recent.select("video_id").distinct().collect()]
+    snapshots = video_stats.where(F.col("video_id").isin(video_ids))
+    return channel_activity(recent, upsert_video_stats(snapshots), as_of)
+
+
 def enrich_channels(candidates: DataFrame, channel_stats: DataFrame, activity: DataFrame) -> DataFrame:
     """Attach audience and activity features to channel roll-up rows.
 

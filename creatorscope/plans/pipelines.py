@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from creatorscope import config
 from creatorscope.functions.text import name_norm
 from creatorscope.operators import activity, discovery, linking, ranking
+from creatorscope.session import materialise
 from creatorscope.sources import responses
 
 
@@ -65,13 +66,20 @@ def enriched_candidates(
     if hits is None:
         hits = responses.video_search_hits(inputs.video_search_log)
     shortlist = ranking.shortlist_channels(discovery.channel_appearances(hits), k)
-    stat_log = inputs.channel_stat_log
-    if k is not None:
-        stat_log = stat_log.join(shortlist.select("channel_id"), "channel_id", "left_semi")
+    if k is None:
+        stats = responses.latest_channel_stats(
+            responses.channel_stat_responses(inputs.channel_stat_log, dedupe=False)
+        )
+        act = activity.catalogue_activity(inputs.videos, inputs.video_stats, as_of)
+        return activity.enrich_channels(shortlist, stats, act)
+    # A bounded shortlist (at most k rows) is computed once; its ids filter
+    # the statistics and catalogue scans, so only those channels' rows are
+    # parsed and aggregated.
+    shortlist = materialise(shortlist, "shortlist")
+    ids = [r.channel_id for r in shortlist.select("channel_id").distinct().collect() if r.channel_id is not None]
+    stat_log = inputs.channel_stat_log.where(F.col("channel_id").isin(ids))
     stats = responses.latest_channel_stats(responses.channel_stat_responses(stat_log, dedupe=False))
-    act = activity.catalogue_activity(
-        inputs.videos, inputs.video_stats, as_of, channels=shortlist if k is not None else None
-    )
+    act = activity.shortlist_activity(inputs.videos, inputs.video_stats, ids, as_of)
     return activity.enrich_channels(shortlist, stats, act)
 
 
@@ -88,7 +96,10 @@ def discover_channels(
     normalised over the shortlist. Rows are ordered by final score
     descending, then channel name and id.
     """
-    return ranking.rank_channels(ranking.score_channels(enriched_candidates(inputs, as_of, k, hits), weights))
+    ranked = ranking.rank_channels(ranking.score_channels(enriched_candidates(inputs, as_of, k, hits), weights))
+    # At most k rows: stored once, so the stages that read the candidates
+    # (bridge, merge) do not each recompute discovery.
+    return ranked if k is None else ranking.rank_channels(materialise(ranked, "channel_candidates"))
 
 
 def bridge_profiles(
@@ -108,7 +119,9 @@ def bridge_profiles(
     names = ranking.bridge_candidates(candidates, k)
     requests = web_requests
     if k is not None:
-        requests = requests.join(names.select("name").distinct(), "name", "left_semi")
+        # At most k names: an IN filter on the requests, not a join.
+        wanted = [r.name for r in names.select("name").distinct().collect() if r.name is not None]
+        requests = requests.where(F.col("name").isin(wanted))
     matches = linking.first_profile_match(requests, web_results)
     found = linking.attach_profiles(names, matches)
     cols = ["rank", "name", "linkedin_url", "snippet"] if keep_rank else ["name", "linkedin_url", "snippet"]

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -60,3 +60,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialise(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Compute ``df`` once into a new table under the shared folder and read it back.
+
+    For small intermediate results that several later plans use: they read
+    the stored rows instead of each recomputing them, and the lineage ends
+    there. One job writes the table (a reliable ``checkpoint`` would compute
+    its input a second time to write it). Row order is not kept.
+    """
+    path = work_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
