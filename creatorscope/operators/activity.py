@@ -152,7 +152,8 @@ def shortlist_activity(
     """
     ids = [c for c in channel_ids if c is not None]
     mine = videos.where(F.col("channel_id").isin(ids))
-    recent = materialise(recent_uploads(uploads(mine), n), "recent_uploads")
+    bound = len(ids) * n
+    recent = materialise(recent_uploads(uploads(mine), n), "recent_uploads", bound=bound)
     video_ids = [r.video_id for r in recent.select("video_id").distinct().collect()]
     snapshots = video_stats.where(F.col("video_id").isin(video_ids))
     return channel_activity(recent, upsert_video_stats(snapshots), as_of)

@@ -75,7 +75,7 @@ def enriched_candidates(
     # A bounded shortlist (at most k rows) is computed once; its ids filter
     # the statistics and catalogue scans, so only those channels' rows are
     # parsed and aggregated.
-    shortlist = materialise(shortlist, "shortlist")
+    shortlist = materialise(shortlist, "shortlist", bound=k)
     ids = [r.channel_id for r in shortlist.select("channel_id").distinct().collect() if r.channel_id is not None]
     stat_log = inputs.channel_stat_log.where(F.col("channel_id").isin(ids))
     stats = responses.latest_channel_stats(responses.channel_stat_responses(stat_log, dedupe=False))
@@ -99,7 +99,7 @@ def discover_channels(
     ranked = ranking.rank_channels(ranking.score_channels(enriched_candidates(inputs, as_of, k, hits), weights))
     # At most k rows: stored once, so the stages that read the candidates
     # (bridge, merge) do not each recompute discovery.
-    return ranked if k is None else ranking.rank_channels(materialise(ranked, "channel_candidates"))
+    return ranked if k is None else ranking.rank_channels(materialise(ranked, "channel_candidates", bound=k))
 
 
 def bridge_profiles(
