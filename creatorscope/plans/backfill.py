@@ -12,9 +12,10 @@ most ``m``. Every month is then computed from bucket-level partial results:
 - shortlist: the best ``k`` channels per month, planned as a
   ``WindowGroupLimit`` that also runs before the shuffle.
 - statistics, uploads and snapshots are read only for the shortlisted
-  channels (at most ``k`` per month, a fixed bound, so those key sets are
-  broadcast), reduced per bucket first, and only then matched with the
-  months in which they are visible.
+  channels (at most ``k`` per month, a fixed bound, so the shortlist and
+  the newest uploads are stored once and their key sets broadcast),
+  reduced per bucket first, and only then matched with the months in which
+  they are visible.
 
 Uploads: a video's date at month ``m`` is its greatest visible
 ``published_at``. Any of a channel's newest ``n`` videos at ``m`` is among
@@ -33,6 +34,7 @@ from creatorscope import config
 from creatorscope.functions import scoring
 from creatorscope.functions.text import utc_date, utc_month
 from creatorscope.plans.pipelines import DiscoveryInputs
+from creatorscope.session import materialise
 from creatorscope.sources import responses
 
 HISTORY_COLUMNS = ["as_of", "rank", "channel_name", "channel_id", "appearances", "final_score"]
@@ -194,10 +196,17 @@ def rank_history(
         return df.where(F.col(col) < F.lit(end))
 
     hits = responses.video_search_hits(before_end(inputs.video_search_log, "requested_at"))
-    shortlist = monthly_shortlist(monthly_appearances(hits, first, months), k)
+    # At most k rows per month, and n uploads per shortlisted channel and
+    # month: both are stored once, so the statistics, catalogue and snapshot
+    # branches read them instead of each recomputing the monthly roll-up.
+    shortlist = materialise(monthly_shortlist(monthly_appearances(hits, first, months), k), "shortlist", k * months)
     pairs = shortlist.select("m", "channel_id").distinct()
     stats = monthly_channel_stats(before_end(inputs.channel_stat_log, "requested_at"), pairs, first)
-    recent = monthly_recent_uploads(before_end(inputs.videos, "ingested_at"), pairs, first, n)
+    recent = materialise(
+        monthly_recent_uploads(before_end(inputs.videos, "ingested_at"), pairs, first, n),
+        "recent_uploads",
+        k * months * n,
+    )
     views = monthly_video_views(before_end(inputs.video_stats, "captured_at"), recent, first)
     act = monthly_activity(recent, views, first)
     enriched = shortlist.join(stats, ["m", "channel_id"], "left").join(act, ["m", "channel_id"], "left").select(
