@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from creatorscope import config
 from creatorscope.functions import scoring
+from creatorscope.session import materialise
 
 SCORED_COLUMNS = [
     "channel_name",
@@ -91,8 +92,8 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank", base: in
     the rows are range-partitioned and sorted within partitions; each row's
     position is its partition's offset (the row counts of the partitions
     before it, a table with one row per partition) plus its place inside the
-    partition. The tagged rows are checkpointed so the counts and the rows
-    come from the same partitioning.
+    partition. The tagged rows are stored once, so the counts and the rows
+    come from the same partition ids even if a task is recomputed.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tagged = (
@@ -100,8 +101,8 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank", base: in
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint()
     )
+    tagged = materialise(tagged, "ranked")
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         tagged.groupBy("_pid")

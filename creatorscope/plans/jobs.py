@@ -394,6 +394,13 @@ def creator_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return linking.creator_identity_clusters(graph.connected_components(edges))
 
 
+def creator_cluster_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search appearances per creator cluster, so a creator's channels count once."""
+    t = Tables(spark, data_dir)
+    hits = responses.video_search_hits(t.video_search_log)
+    return linking.cluster_appearances(creator_identity_clusters(spark, data_dir), hits)
+
+
 def channel_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channel ids with several titles and name keys with several ids."""
     return analytics.channel_name_conflicts(Tables(spark, data_dir).videos)

@@ -114,3 +114,33 @@ def test_creator_identity_clusters_match_union_find(spark, data_root, folder):
     assert got.columns == ["node_type", "node", "cluster_id", "cluster_size"]
     want = _brute_force_clusters(data_dir)
     assert diff_rows(got.collect(), want) is None, diff_rows(got.collect(), want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_cluster_appearances_add_up_the_clusters_channels(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    clusters = _brute_force_clusters(data_dir)
+    cluster_of = {node: cid for kind, node, cid, _ in clusters if kind == "channel"}
+    profiles: dict = {}
+    for kind, node, cid, _ in clusters:
+        if kind == "profile":
+            profiles.setdefault(cid, []).append(node)
+    hits = duck(data_dir).execute(
+        f"""
+        WITH h AS ({reference_sql.compose("ingest_video_search_log")})
+        SELECT channel_id, count(video_id) FROM h WHERE channel_id IS NOT NULL GROUP BY channel_id
+        """
+    ).fetchall()
+    totals: dict = {}
+    for cid, n in hits:
+        key = cluster_of.get(cid, cid)
+        channels, apps = totals.get(key, (0, 0))
+        totals[key] = (channels + 1, apps + n)
+    order = sorted(totals, key=lambda c: (-totals[c][1], c.encode()))
+    want = []
+    for rank, key in enumerate(order, start=1):
+        urls = sorted(profiles.get(key, []), key=lambda s: s.encode())
+        want.append((key, totals[key][0], totals[key][1], len(urls), urls[0] if urls else None, rank))
+    got = jobs.creator_cluster_appearances(spark, data_dir)
+    assert got.columns == ["cluster_id", "channels", "appearances", "profiles", "profile_url", "rank"]
+    assert diff_rows(got.collect(), want) is None, diff_rows(got.collect(), want)
