@@ -204,7 +204,12 @@ def rank_changes(before: DataFrame, after: DataFrame, k: int | None = config.SHO
         .when(ra > rb, F.lit("down"))
         .otherwise(F.lit("same"))
     )
-    return a.join(b, key, "full").select(
-        *key, "rank_before", "rank_after", (rb - ra).alias("rank_change"), "score_before", "score_after",
+    # Null-safe keys: a channel whose title is NULL is still one channel.
+    b = b.withColumnRenamed("channel_name", "_name").withColumnRenamed("channel_id", "_id")
+    same = a["channel_name"].eqNullSafe(b["_name"]) & a["channel_id"].eqNullSafe(b["_id"])
+    return a.join(b, same, "full").select(
+        F.coalesce("channel_name", "_name").alias("channel_name"),
+        F.coalesce("channel_id", "_id").alias("channel_id"),
+        "rank_before", "rank_after", (rb - ra).alias("rank_change"), "score_before", "score_after",
         status.alias("status"),
     )
