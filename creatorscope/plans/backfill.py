@@ -6,9 +6,10 @@ every log once per month. Here each stored row is tagged with its
 collected, so a row is visible at month ``m`` exactly when its bucket is at
 most ``m``. Every month is then computed from bucket-level partial results:
 
-- appearances: one aggregation per channel yields its hit count per bucket
-  (map-side combined, so the busiest channel never gathers); running sums
-  give the count at every month from the channel's first visible one.
+- appearances: hits are counted per (channel, bucket), map-side combined,
+  so the busiest channel never gathers; each channel then holds at most
+  one entry per month, and running sums give the count at every month from
+  the channel's first visible one.
 - shortlist: the best ``k`` channels per month, planned as a
   ``WindowGroupLimit`` that also runs before the shuffle.
 - statistics, uploads and snapshots are read only for the shortlisted
@@ -63,23 +64,33 @@ def _as_of_date(m: Column, first: dt.date) -> Column:
 def monthly_appearances(hits: DataFrame, first: dt.date, months: int) -> DataFrame:
     """Per channel row and month at which it is visible: its running appearances.
 
+    Hits are counted per (channel, bucket) first, a map-side combined
+    aggregation, so each channel then holds at most one entry per month
+    however many hits it has; running sums over those entries give the
+    count at every month from the channel's first visible one.
+
     Columns: ``m`` (month index), ``channel_name``, ``channel_id``,
     ``appearances``.
     """
     keyed = hits.where(F.col("channel_name").isNotNull() & F.col("channel_id").isNotNull()).withColumn(
         "_b", _bucket("requested_at", first)
     )
-    per_bucket = F.array(*[F.count(F.when(F.col("_b") == i, F.col("video_id"))) for i in range(months)])
-    rolled = keyed.groupBy("channel_name", "channel_id").agg(
-        per_bucket.alias("_c"), F.min("_b").alias("_first")
+    per_bucket = keyed.groupBy("channel_name", "channel_id", "_b").agg(F.count("video_id").alias("_n"))
+    per_channel = per_bucket.groupBy("channel_name", "channel_id").agg(
+        F.collect_list(F.struct("_b", "_n")).alias("_c"), F.min("_b").alias("_first")
     )
     running = F.transform(
-        F.sequence(F.lit(0), F.lit(months - 1)),
-        lambda i: F.aggregate(F.slice("_c", F.lit(1), i + 1), F.lit(0).cast("long"), lambda acc, x: acc + x),
+        F.sequence(F.col("_first"), F.lit(months - 1)),
+        lambda m: F.struct(
+            m.alias("m"),
+            F.aggregate(
+                F.filter("_c", lambda e: e["_b"] <= m), F.lit(0).cast("long"), lambda acc, e: acc + e["_n"]
+            ).alias("appearances"),
+        ),
     )
     return (
-        rolled.select("channel_name", "channel_id", "_first", F.posexplode(running).alias("m", "appearances"))
-        .where(F.col("m") >= F.col("_first"))
+        per_channel.where(F.col("_first") <= F.lit(months - 1))
+        .select("channel_name", "channel_id", F.inline(running))
         .select(F.col("m").cast("int").alias("m"), "channel_name", "channel_id", "appearances")
     )
 
