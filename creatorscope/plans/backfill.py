@@ -256,3 +256,30 @@ def rank_history(
         F.col("appearances").cast("long").alias("appearances"),
         "final_score",
     )
+
+
+def shortlist_churn(history: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Month-over-month change of the shortlist in a rank history.
+
+    For every month start after ``first`` up to ``last``: how many channels
+    are shortlisted, how many of them were shortlisted the month before
+    (``stayed``), how many are new (``entered``) and how many of the month
+    before are gone (``left``). Each month's rows meet the previous month's
+    rows shifted one month on, in one aggregation by (month, channel), so
+    no join is needed.
+    """
+    key = ["channel_name", "channel_id"]
+    now = history.where(F.col("as_of") > F.lit(first)).select(
+        "as_of", *key, F.lit(1).alias("_now"), F.lit(0).alias("_prev")
+    )
+    prev = history.where(F.col("as_of") < F.lit(last)).select(
+        F.add_months("as_of", 1).alias("as_of"), *key, F.lit(0).alias("_now"), F.lit(1).alias("_prev")
+    )
+    flags = now.unionByName(prev).groupBy("as_of", *key).agg(F.max("_now").alias("n"), F.max("_prev").alias("p"))
+    n, p = F.col("n") == 1, F.col("p") == 1
+    return flags.groupBy("as_of").agg(
+        F.count(F.when(n, True)).alias("shortlisted"),
+        F.count(F.when(n & p, True)).alias("stayed"),
+        F.count(F.when(n & ~p, True)).alias("entered"),
+        F.count(F.when(~n & p, True)).alias("left"),
+    )

@@ -605,7 +605,15 @@ def candidate_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.rank_changes(before, after)
 
 
+HISTORY_FIRST, HISTORY_LAST = dt.date(2024, 4, 1), dt.date(2026, 7, 1)
+
+
 def discovery_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shortlist and rank of each channel as of the first day of every month, 2024-04 to 2026-07."""
     inputs = _inputs(Tables(spark, data_dir))
-    return backfill.rank_history(inputs, dt.date(2024, 4, 1), dt.date(2026, 7, 1))
+    return backfill.rank_history(inputs, HISTORY_FIRST, HISTORY_LAST)
+
+
+def shortlist_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, shortlisted channels that stayed, entered or left since the month before."""
+    return backfill.shortlist_churn(discovery_rank_history(spark, data_dir), HISTORY_FIRST, HISTORY_LAST)
