@@ -155,21 +155,26 @@ class PieceCodec:
                 base, lengths, state = base + boundary, lengths[boundary:], state[boundary:]
 
     def _at_once(self, text: str) -> list[int]:
-        """``path`` for a text no longer than the window, without commits on the way."""
-        ids, edges, compatible = self.ids, self.edges, self.compatible
-        if text in ids and edges[text] is not None:
-            return [ids[text]]
-        last = [""]
-        for end in range(1, len(text) + 1):
+        """``path`` for a text no longer than the window: only the positions its own path may pass are solved."""
+        ids, edges, compatible, solved = self.ids, self.edges, self.compatible, {}
+
+        def last_piece(end: int) -> str:
             for start in range(end):
                 piece = text[start:end]
-                if piece in ids and (compatible[last[start], piece] if start else edges[piece] is not None):
-                    break
-            last.append(piece)
+                if piece in ids:
+                    if not start:
+                        if edges[piece] is not None:
+                            break
+                    elif compatible[solved.get(start) or last_piece(start), piece]:
+                        break
+            solved[end] = piece
+            return piece
+
         out, end = [], len(text)
         while end:
-            out.append(last[end])
-            end -= len(last[end])
+            piece = solved.get(end) or last_piece(end)
+            out.append(piece)
+            end -= len(piece)
         return [i for piece in reversed(out) for i in self._ids_of(piece)]
 
     def _best_start(self, text: str, base: int, end: int, scores: list[float]) -> tuple[int, float]:
