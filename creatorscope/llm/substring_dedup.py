@@ -25,7 +25,7 @@ from pyspark.sql.functions import arrow_udf
 from creatorscope.llm import hashing, packing
 
 #: Windows that a task settles on its own before it sends the rest.
-BLOCK_WINDOWS = 2_000_000
+BLOCK_WINDOWS = 500_000
 RESULT = "n_words long, n_removed long, removed array<struct<start:long,end:long>>, kept_text string"
 
 
