@@ -26,6 +26,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -36,23 +37,31 @@ from sentencepiece import sentencepiece_model_pb2
 
 #: The character that stands for a space in pieces.
 SPACE = "▁"
-#: Stretches (and neighbouring pieces) remembered per task; when full, all are forgotten.
-REMEMBERED = 400_000
+#: Stretches (and neighbouring pieces) remembered per task.
+REMEMBERED = 600_000
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
 
 
 class _Memory(dict):
-    """A bounded cache that computes what it lacks."""
+    """A bounded cache that computes what it lacks.
+
+    When half full it starts afresh and keeps what it had as the older half,
+    from which entries return when they are used again.
+    """
 
     def __init__(self, compute):
         super().__init__()
-        self.compute = compute
+        self.compute, self.older = compute, {}
 
     def __missing__(self, key):
-        if len(self) >= REMEMBERED:
+        if len(self) >= REMEMBERED // 2:
+            self.older = dict(self)
             self.clear()
-        self[key] = value = self.compute(key)
+        value = self.older.pop(key, None)
+        if value is None:
+            value = self.compute(key)
+        self[key] = value
         return value
 
 
@@ -81,7 +90,7 @@ class PieceCodec:
         self.edges = _Memory(self._edges)
         self.compatible = _Memory(self._compatible)
         self.encoded = _Memory(self._encode_stretch)
-        self.inner = _Memory(lambda text: array("i", self._at_once(text) if self.kind == BPE and len(text) <= self.longest else self.path(text)).tobytes())
+        self.inner = _Memory(self._encode_part)
         self.surfaces = [
             bytes([self.bytes.index(i)]) if p.type == BYTE else b"" if p.type == CONTROL else " ⁇ ".encode() if p.type == UNKNOWN else p.piece.replace(SPACE, " ").encode()
             for i, p in enumerate(proto.pieces)
@@ -133,8 +142,15 @@ class PieceCodec:
 
     def _encode_stretch(self, text: str) -> bytes:
         """Encode the parts between characters that stand side by side in no piece."""
-        cuts = [0, *(i for i in range(1, len(text)) if text[i - 1 : i + 1] not in self.bigrams), len(text)]
-        return b"".join([self.inner[text[a:b]] for a, b in zip(cuts, cuts[1:], strict=False)])
+        bigrams = self.bigrams
+        cuts = [i for i, pair in enumerate(map(add, text, text[1:]), 1) if pair not in bigrams]
+        if not cuts:
+            return self._encode_part(text)
+        return b"".join([self.inner[text[a:b]] for a, b in zip([0, *cuts], [*cuts, len(text)], strict=True)])
+
+    def _encode_part(self, text: str) -> bytes:
+        short = self.kind == BPE and len(text) <= self.longest
+        return array("i", self._at_once(text) if short else self.path(text)).tobytes()
 
     def _ids_of(self, piece: str) -> list[int]:
         if piece in self.ids:
