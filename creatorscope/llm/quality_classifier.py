@@ -19,10 +19,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, IntegerType, StructField, StructType
 
 from creatorscope import session
-from creatorscope.llm import hashing, packing, quality_rules
+from creatorscope.llm import hashing, packing
 
 #: About how many documents the scorer is fitted on, at most.
 SAMPLE_DOCS = 5_000
@@ -32,13 +32,14 @@ SAMPLE_DOCS = 5_000
 FALSE_ALARMS = 0.001
 #: Hashed slots of the byte trigrams.
 SLOTS = 2048
-#: Each labeller's conditions for the votes bad and good; if neither holds it has no opinion.
+#: Each labeller's conditions for the votes bad and good, given a text's measurements;
+#: if neither holds it has no opinion.
 LABELLERS = {
-    "symbols": ("n_symbols > 0.04 * word_chars", "n_symbols < 0.01 * word_chars"),
-    "capitals": ("n_words >= 20 and n_capitals > 0.2 * word_chars", "n_capitals < 0.1 * word_chars"),
-    "exclamations": ("n_marks > 0.2 * n_words", "n_marks < 0.05 * n_words"),
-    "stutters": ("n_stutters > 0.2 * n_words", "n_stutters < 0.05 * n_words"),
-    "lines": ("n_dup_lines >= 3 and n_dup_lines > 0.3 * n_lines", "n_lines > 1 and n_dup_lines < 0.1 * n_lines"),
+    "symbols": (lambda m: m["symbols"] > 0.04 * m["chars"], lambda m: m["symbols"] < 0.01 * m["chars"]),
+    "capitals": (lambda m: (m["words"] >= 20) & (m["capitals"] > 0.2 * m["chars"]), lambda m: m["capitals"] < 0.1 * m["chars"]),
+    "exclamations": (lambda m: m["marks"] > 0.2 * m["words"], lambda m: m["marks"] < 0.05 * m["words"]),
+    "stutters": (lambda m: m["stutters"] > 0.2 * m["words"], lambda m: m["stutters"] < 0.05 * m["words"]),
+    "lines": (lambda m: (m["repeated_lines"] >= 3) & (m["repeated_lines"] > 0.3 * m["lines"]), lambda m: (m["lines"] > 1) & (m["repeated_lines"] < 0.1 * m["lines"])),
 }
 
 
@@ -51,12 +52,57 @@ class Classifier:
     bias: float
 
 
-def vote(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``votes``, one per labeller: 1 good, -1 bad, 0 no opinion."""
-    measured = docs.select("*", F.struct(*[v.alias(k) for k, v in quality_rules.measurements(text).items() if k != "n_repeat_words"]).alias("_m"))
-    named = lambda rule: F.expr(" ".join(f"_m.{x}" if x.startswith(("n_", "word_")) else x for x in rule.split()))
-    ballots = [F.when(named(bad), -1).when(named(good), 1).otherwise(0) for bad, good in LABELLERS.values()]
-    return measured.withColumn("votes", F.array(*ballots)).drop("_m")
+def measure(texts: pa.Array) -> dict[str, np.ndarray]:
+    """Counts that the labellers judge by, for each text.
+
+    ``chars`` are the characters of words, ``capitals`` the capital letters up
+    to U+00DE, ``stutters`` the words equal to the one before, and
+    ``repeated_lines`` the lines whose words an earlier line of the text has.
+    """
+    words = hashing.words_of(texts)
+    data, owner = words.data, words.texts()
+    per_text = lambda mask: np.diff(np.r_[0, np.cumsum(mask)][words.offsets])
+    after_c3 = np.r_[False, data[:-1] == 0xC3][: len(data)]
+    latin = after_c3 & (data >= 0x80) & (data <= 0x9E) & (data != 0x97)
+    same = np.flatnonzero((words.hashes[1:] == words.hashes[:-1]) & (owner[1:] == owner[:-1]))
+    # A line is named by the sum of its words' hashes, each turned by its place in the line.
+    breaks = np.cumsum(data == 10)[words.starts] if len(data) else words.starts
+    heads = np.flatnonzero(packing.run_heads(breaks, owner))
+    place = np.arange(len(owner)) - np.repeat(heads, np.diff(np.r_[heads, len(owner)]))
+    turned = hashing.mixed(words.hashes + place.astype(np.uint64))
+    lines = np.add.reduceat(turned, heads) if len(heads) else turned
+    order = np.lexsort((lines, owner[heads]))
+    fresh = packing.run_heads(lines[order], owner[heads][order]) if len(heads) else np.zeros(0, bool)
+    n = len(texts)
+    return {
+        "words": words.counts,
+        "chars": per_text((data & 0xC0 != 0x80) & (data != 32) & ((data < 9) | (data > 13))),
+        "symbols": per_text(np.isin(data, np.frombuffer(b"#*$%&|<>", np.uint8))),
+        "capitals": per_text(((data >= 65) & (data <= 90)) | latin),
+        "marks": per_text(data == ord("!")),
+        "stutters": np.bincount(owner[same], minlength=n),
+        "lines": np.bincount(owner[heads], minlength=n),
+        "repeated_lines": np.bincount(owner[heads][order][~fresh], minlength=n),
+    }
+
+
+def ballots(texts: pa.Array) -> np.ndarray:
+    """The labellers' votes on each text: 1 good, -1 bad, 0 no opinion."""
+    measured = measure(texts)
+    return np.stack([np.where(bad(measured), -1, np.where(good(measured), 1, 0)) for bad, good in LABELLERS.values()], 1).astype(np.int32)
+
+
+def _in_slices(texts: pa.Array) -> list[pa.Array]:
+    return [part.column("text") for part in packing.slices(iter([pa.record_batch([texts], ["text"])]))]
+
+
+def _lists(values: np.ndarray) -> pa.Array:
+    return pa.FixedSizeListArray.from_arrays(pa.array(values.ravel()), values.shape[1]).cast(pa.list_(pa.int32()))
+
+
+@arrow_udf(ArrayType(IntegerType()))
+def vote(texts: pa.Array) -> pa.Array:
+    return _lists(np.concatenate([ballots(x) for x in _in_slices(texts)]))
 
 
 def posteriors(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> np.ndarray:
@@ -99,34 +145,34 @@ def _shares(texts: pa.Array) -> np.ndarray:
 
 @arrow_udf(BinaryType())
 def _features(texts: pa.Array) -> pa.Array:
-    return pa.array([x.tobytes() for part in packing.slices(iter([pa.record_batch([texts], ["text"])])) for x in _shares(part.column("text"))], pa.binary())
+    return pa.array([x.tobytes() for part in _in_slices(texts) for x in _shares(part)], pa.binary())
 
 
-def _ballots(votes: np.ndarray) -> np.ndarray:
+def _sides(votes: np.ndarray) -> np.ndarray:
     return np.concatenate([votes > 0, votes < 0], 1).astype(np.float32)
 
 
-def fit(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sample: int = SAMPLE_DOCS, steps: int = 400) -> Classifier:
+def fit(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sample: int = SAMPLE_DOCS, steps: int = 200) -> Classifier:
     """Learn a classifier from unlabelled documents.
 
     Vote patterns are counted over all documents. The scorer is fitted on
     those whose hashed id falls under a bound chosen to take about ``sample``.
     """
-    voted = session.materialise(vote(docs.select(doc_id, text), text).select(F.xxhash64(doc_id).alias("key"), "votes"), "votes")
-    rows = voted.groupBy("votes").agg(F.count("*").alias("n")).collect()
+    voted = session.materialise(docs.select(vote(text).alias("votes")).groupBy("votes").agg(F.count("*").alias("n")), "votes")
+    rows = voted.collect()
     if not rows:
         return Classifier(np.zeros(SLOTS, np.float32), np.zeros(2 * len(LABELLERS), np.float32), 0.0)
     patterns, counts = np.array([r.votes for r in rows]), np.array([r.n for r in rows], float)
     good = dict(zip(map(tuple, patterns.tolist()), posteriors(patterns, counts), strict=True))
     part = min(1.0, sample / counts.sum())
     chosen = docs.where(F.pmod(F.xxhash64(doc_id), F.lit(1 << 40)) < int(part * (1 << 40)))
-    table = vote(chosen.select(text), text).select(_features(text).alias("x"), "votes").toArrow()
+    table = chosen.select(_features(text).alias("x"), vote(text).alias("votes")).toArrow()
     if not len(table):
         return Classifier(np.zeros(SLOTS, np.float32), np.zeros(2 * len(LABELLERS), np.float32), 0.0)
-    ballots = np.array(table["votes"].to_pylist())
-    x = np.concatenate([packing.unpacked(table["x"], np.float32).reshape(len(table), SLOTS), _ballots(ballots)], 1)
-    y = np.array([good[tuple(v)] for v in ballots.tolist()])
-    weights, bias, speed, momentum = np.zeros(x.shape[1]), 0.0, 0.5, np.zeros(x.shape[1])
+    votes = np.array(table["votes"].to_pylist())
+    x = np.concatenate([packing.unpacked(table["x"], np.float32).reshape(len(table), SLOTS), _sides(votes)], 1)
+    y = np.array([good[tuple(v)] for v in votes.tolist()], np.float32)
+    weights, bias, speed, momentum = np.zeros(x.shape[1], np.float32), 0.0, 0.5, np.zeros(x.shape[1], np.float32)
     balance = np.where(y > 0.5, 0.5 / max(y.mean(), 0.01), 0.5 / max(1 - y.mean(), 0.01))
     for _ in range(steps):
         error = (1 / (1 + np.exp(-(x @ weights + bias))) - y) * balance / len(y)
@@ -136,17 +182,21 @@ def fit(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sample: int
     return Classifier(weights[:SLOTS].astype(np.float32), weights[SLOTS:].astype(np.float32), float(bias))
 
 
-def score(model: Classifier, text: str | Column, votes: str | Column = "votes") -> Column:
-    """The probability that a document is good, from its whole text and its votes."""
+def score(model: Classifier, text: str | Column) -> Column:
+    """``votes`` and ``p_good``, the probability of being good, of each whole text."""
+    kind = StructType([StructField("votes", ArrayType(IntegerType())), StructField("p_good", DoubleType())])
 
-    @arrow_udf("double")
-    def scored(texts: pa.Array, votes: pa.Array) -> pa.Array:
-        ballots = votes.flatten().to_numpy(zero_copy_only=False).reshape(len(texts), -1)
-        out = [_shares(part.column("text")) @ model.slots for part in packing.slices(iter([pa.record_batch([texts], ["text"])]))]
-        return pa.array(1 / (1 + np.exp(-(np.concatenate(out) + _ballots(ballots) @ model.votes + model.bias).astype(np.float64))))
+    @arrow_udf(kind)
+    def scored(texts: pa.Array) -> pa.Array:
+        parts = []
+        for part in _in_slices(texts):
+            votes = ballots(part)
+            total = (_shares(part) @ model.slots + _sides(votes) @ model.votes + model.bias).astype(np.float64)
+            parts.append(pa.StructArray.from_arrays([_lists(votes), pa.array(1 / (1 + np.exp(-total)))], ["votes", "p_good"]))
+        return pa.concat_arrays(parts)
 
     # Marked so that a filter on the score reads its column instead of calling the scorer again.
-    return scored.asNondeterministic()(text, votes)
+    return scored.asNondeterministic()(text)
 
 
 def classify(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least: float = 0.5) -> DataFrame:
@@ -158,5 +208,5 @@ def classify(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least:
     no words, and are judged by the bias. Repeated rows are judged alike.
     """
     model = fit(docs, doc_id, text)
-    judged = vote(docs.drop("votes", "p_good", "good"), text).withColumn("p_good", score(model, text))
-    return judged.withColumn("good", F.col("p_good") >= least)
+    judged = docs.drop("votes", "p_good", "good").withColumn("_judged", score(model, text))
+    return judged.select("*", "_judged.*").drop("_judged").withColumn("good", F.col("p_good") >= least)
