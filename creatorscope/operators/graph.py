@@ -13,8 +13,8 @@ Both steps keep the components and shrink them to stars, in
 ``O(log^2 n)`` rounds. The per-node minimum is a map-side combined
 aggregation, and it is joined back to the edges on the node, so a node with
 a third of all edges is never gathered into one task's memory (adaptive
-execution splits the skewed join side). Each round ends in a reliable
-checkpoint, so the plan stays short and a lost executor recomputes at most
+execution splits the skewed join side). Each round ends in a stored
+table, so the plan stays short and a lost executor recomputes at most
 one round.
 
 The loop stops when the edges form stars: every node points at exactly one
@@ -30,8 +30,6 @@ from pyspark.sql import functions as F
 
 from creatorscope import session
 
-MAX_ROUNDS = 200
-
 
 def _oriented(edges: DataFrame) -> DataFrame:
     """Distinct ``(u, v)`` with ``v < u``; self loops dropped."""
@@ -61,20 +59,16 @@ def _is_star_forest(e: DataFrame) -> bool:
     return many_parents.isEmpty() and parents_pointing.isEmpty()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Component label of every node that has an edge.
 
     ``edges`` has string (or otherwise ordered) columns ``src`` and ``dst``.
     Returns ``node`` and ``component``, the least node of its component.
     """
-    session.checkpoint_root(edges.sparkSession)
+    edges = session.materialise(edges.select("src", "dst"), "edges")
     nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
-    e = _oriented(edges).checkpoint()
-    for _ in range(max_rounds):
-        if _is_star_forest(e):
-            break
-        e = _small_star(_large_star(e)).checkpoint()
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    e = session.materialise(_oriented(edges), "stars")
+    while not _is_star_forest(e):
+        e = session.materialise(_small_star(_large_star(e)), "stars")
     parent = e.select(F.col("u").alias("node"), F.col("v").alias("component"))
     return nodes.join(parent, "node", "left").select("node", F.coalesce("component", "node").alias("component"))

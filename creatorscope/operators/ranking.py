@@ -177,6 +177,11 @@ def stage_report(
     return top_k(scored, score_order(), k).select(*columns)
 
 
+FINAL_REPORT_COLUMNS = [
+    "channel_name", "combined_score", "final_score", "appearances", "li_post_appearances", "linkedin_url", "latest_video"
+]
+
+
 def final_top_k(merged: DataFrame, k: int | None = config.FINAL_SIZE) -> DataFrame:
     """Best ``k`` merged rows by combined score, with the full tie-break."""
     return top_k(merged, combined_order(), k)

@@ -105,13 +105,13 @@ def monthly_shortlist(appearances: DataFrame, k: int) -> DataFrame:
 
 def _visible_months(per_bucket: DataFrame, pairs: DataFrame, key: str) -> DataFrame:
     """Each bucket-level row once per shortlisted month that can see it (bucket <= m)."""
-    return per_bucket.join(F.broadcast(pairs), key).where(F.col("_b") <= F.col("m"))
+    return per_bucket.join(pairs, key).where(F.col("_b") <= F.col("m"))
 
 
 def monthly_channel_stats(stat_log: DataFrame, pairs: DataFrame, first: dt.date) -> DataFrame:
     """Latest parsed statistics per (month, channel) among the responses visible then."""
     ids = pairs.select("channel_id").distinct()
-    log = stat_log.join(F.broadcast(ids), "channel_id", "left_semi")
+    log = stat_log.join(ids, "channel_id", "left_semi")
     parsed = responses.channel_stat_responses(log, dedupe=False).withColumn("_b", _bucket("requested_at", first))
     latest = F.max(F.struct("requested_at", "request_id", "subscriber_count", "video_count"))
     per_bucket = parsed.groupBy("channel_id", "_b").agg(latest.alias("_s"))
@@ -131,7 +131,7 @@ def monthly_channel_stats(stat_log: DataFrame, pairs: DataFrame, first: dt.date)
 def monthly_recent_uploads(videos: DataFrame, pairs: DataFrame, first: dt.date, n: int) -> DataFrame:
     """Newest ``n`` uploads per (month, channel), seeing only rows ingested before the month."""
     ids = pairs.select("channel_id").distinct()
-    cat = videos.join(F.broadcast(ids), "channel_id", "left_semi").withColumn("_b", _bucket("ingested_at", first))
+    cat = videos.join(ids, "channel_id", "left_semi").withColumn("_b", _bucket("ingested_at", first))
     per_bucket = cat.groupBy("channel_id", "video_id", "_b").agg(utc_date(F.max("published_at")).alias("upload_date"))
     newest = Window.partitionBy("channel_id", "_b").orderBy(F.col("upload_date").desc(), F.col("video_id").asc())
     kept = per_bucket.withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") <= n).drop("_rn")
@@ -152,7 +152,7 @@ def monthly_video_views(video_stats: DataFrame, recent: DataFrame, first: dt.dat
     """
     wanted = recent.select("m", "video_id")
     ids = wanted.select("video_id").distinct()
-    stats = video_stats.join(F.broadcast(ids), "video_id", "left_semi").withColumn("_b", _bucket("captured_at", first))
+    stats = video_stats.join(ids, "video_id", "left_semi").withColumn("_b", _bucket("captured_at", first))
     snap = F.max(F.struct("captured_at", "view_count", "like_count", "comment_count"))
     per_bucket = stats.groupBy("video_id", "_b").agg(snap.alias("_s"))
     return (
@@ -210,13 +210,12 @@ def rank_history(
     # At most k rows per month, and n uploads per shortlisted channel and
     # month: both are stored once, so the statistics, catalogue and snapshot
     # branches read them instead of each recomputing the monthly roll-up.
-    shortlist = materialise(monthly_shortlist(monthly_appearances(hits, first, months), k), "shortlist", k * months)
+    shortlist = materialise(monthly_shortlist(monthly_appearances(hits, first, months), k), "shortlist")
     pairs = shortlist.select("m", "channel_id").distinct()
     stats = monthly_channel_stats(before_end(inputs.channel_stat_log, "requested_at"), pairs, first)
     recent = materialise(
         monthly_recent_uploads(before_end(inputs.videos, "ingested_at"), pairs, first, n),
         "recent_uploads",
-        k * months * n,
     )
     views = monthly_video_views(before_end(inputs.video_stats, "captured_at"), recent, first)
     act = monthly_activity(recent, views, first)

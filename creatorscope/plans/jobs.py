@@ -197,10 +197,17 @@ def post_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discover_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage 3: ranked post authors."""
-    _, authors = pipelines.discover_authors(responses.web_search_hits(Tables(spark, data_dir).web_search_log))
+    # Filtered before parsing, so the bodies of profile searches are never read.
+    posts = Tables(spark, data_dir).web_search_log.where(F.col("kind") == "posts")
+    _, authors = pipelines.discover_authors(responses.web_search_hits(posts))
     return authors
 
 
+def author_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The authors with the most post search results, each with sample titles."""
+    return discover_authors(spark, data_dir).limit(config.AUTHOR_REPORT_SIZE)
+
+
 # ---------------------------------------------------------------- stage 4
 
 
@@ -230,6 +237,11 @@ def merge_and_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipelines.merge_and_rank(candidates, profiles, authors)
 
 
+def final_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final ranking with only the columns of a report: scores and evidence."""
+    return merge_and_rank(spark, data_dir).select(*ranking.FINAL_REPORT_COLUMNS)
+
+
 def merge_and_rank_unlimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage 4 with every limit off."""
     t = Tables(spark, data_dir)

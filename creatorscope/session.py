@@ -62,26 +62,15 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-# Largest row bound of a result that is kept in the driver rather than
-# written to the shared folder.
-LOCAL_ROWS_LIMIT = 10_000
-
-
-def materialise(df: DataFrame, name: str = "stage", bound: int | None = None) -> DataFrame:
+def materialise(df: DataFrame, name: str = "stage") -> DataFrame:
     """Compute ``df`` once and return a DataFrame over the stored rows.
 
-    For small intermediate results that several later plans use: they read
-    the stored rows instead of each recomputing them, and the lineage ends
-    there. ``bound`` is a proven upper bound on the row count (a top-k
-    limit). Up to ``LOCAL_ROWS_LIMIT`` rows are collected once as Arrow
-    batches (which keep timestamps as exact instants) and become a local
-    relation; a larger or unknown bound writes a table under the
-    shared folder in one job (a reliable ``checkpoint`` would compute its
-    input a second time to write it). Row order is not kept.
+    For intermediate results that several later plans use: they read the
+    stored rows instead of each recomputing them, and the lineage ends there.
+    The rows are written as a table under the shared folder in one job (a
+    reliable ``checkpoint`` would compute its input a second time to write
+    it). Row order is not kept.
     """
-    spark = df.sparkSession
-    if bound is not None and bound <= LOCAL_ROWS_LIMIT:
-        return spark.createDataFrame(df.toArrow())
-    path = work_folder(spark, name)
+    path = work_folder(df.sparkSession, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -135,14 +135,26 @@ CHANNEL_STATS_COLUMNS = [
 def parse_body(log: DataFrame, schema: T.StructType) -> DataFrame:
     """Add ``parsed`` (the body as a struct) and ``parsed_ok``.
 
-    ``parsed_ok`` is true for status 200 with a body that is a JSON object;
-    a truncated or non-object body lands in the corrupt-record field.
+    ``parsed_ok`` is true for status 200 with a body that is a JSON object. A
+    blank, truncated or non-object body is not. If some part of an object has
+    another shape than ``schema``, its list is read item by item, so that an
+    odd item spoils only itself.
     """
-    parsed = F.from_json(F.col("body"), schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
-    ok = (F.col("status_code") == 200) & F.col("body").isNotNull() & F.col(f"parsed.{CORRUPT}").isNull()
-    return log.withColumn("parsed", F.when(F.col("status_code") == 200, parsed)).withColumn(
-        "parsed_ok", F.coalesce(ok, F.lit(False))
+    options = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
+    items = next(f for f in schema if isinstance(f.dataType, T.ArrayType))
+    body = F.when((F.col("status_code") == 200) & F.col("body").rlike(r"^\s*\{"), F.col("body"))
+    whole = F.from_json(body, schema, options)
+    loose = F.from_json(
+        body, T.StructType([T.StructField(items.name, T.StringType()), T.StructField(CORRUPT, T.StringType())]), options
     )
+    each = F.transform(
+        F.from_json(loose[items.name], T.ArrayType(T.StringType())), lambda x: F.from_json(x, items.dataType.elementType)
+    )
+    by_item = F.struct(*[(each if f.name == items.name else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema])
+    parsed = F.when(whole.isNotNull() & whole[CORRUPT].isNull(), whole).when(
+        loose.isNotNull() & loose[CORRUPT].isNull(), by_item
+    )
+    return log.withColumn("parsed", parsed).withColumn("parsed_ok", F.col("parsed").isNotNull())
 
 
 def quarantine_reason(array_field: str) -> Column:
