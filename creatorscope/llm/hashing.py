@@ -18,7 +18,7 @@ import pyarrow as pa
 BYTE_BASE = 0x9E3779B97F4A7C15
 WORD_BASE = 0xD6E8FEB86659FD93
 #: Bytes hashed at once; bounds the memory of the prefix sums.
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 20
 
 
 @dataclass

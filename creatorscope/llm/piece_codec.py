@@ -38,7 +38,7 @@ from sentencepiece import sentencepiece_model_pb2
 #: The character that stands for a space in pieces.
 SPACE = "▁"
 #: Stretches (and neighbouring pieces) remembered per task.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
 
