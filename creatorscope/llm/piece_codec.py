@@ -229,6 +229,12 @@ class PieceCodec:
         for piece in reversed(pieces):
             yield from self._ids_of(piece)
 
+    def forget(self) -> None:
+        """Drop all remembered stretches."""
+        for memory in (self.encoded, self.inner, self.compatible):
+            memory.clear()
+            memory.older.clear()
+
     def encode(self, text: str) -> bytes:
         """The ids of a text as packed 32-bit integers."""
         return b"".join(map(self.encoded.__getitem__, self.stretches.findall(self.processor.Normalize(text))))
@@ -253,11 +259,14 @@ def encode(text: str | Column, model: bytes) -> Column:
     """The piece ids of each text, an empty list for an empty text and null for null."""
 
     @arrow_udf("array<int>")
-    def encoded(texts: pa.Array) -> pa.Array:
-        parts = [None if x is None else codec(model).encode(x) for x in texts.to_pylist()]
-        offsets = np.r_[0, np.cumsum([len(x or b"") // 4 for x in parts])].astype(np.int32)
-        values = pa.array(np.frombuffer(b"".join(x or b"" for x in parts), np.int32))
-        return pa.ListArray.from_arrays(pa.array(offsets), values, mask=pa.array([x is None for x in parts], pa.bool_()))
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            parts = [codec(model).encode(x.as_py()) if x.is_valid else None for x in texts]
+            offsets = np.r_[0, np.cumsum([len(x or b"") // 4 for x in parts])].astype(np.int32)
+            values = pa.array(np.frombuffer(b"".join(x or b"" for x in parts), np.int32))
+            yield pa.ListArray.from_arrays(pa.array(offsets), values, mask=pa.array([x is None for x in parts], pa.bool_()))
+        # The worker process lives on for other tasks, which need the memory.
+        codec(model).forget()
 
     return encoded(text)
 
