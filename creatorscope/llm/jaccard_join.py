@@ -270,7 +270,8 @@ def similar_documents(docs: DataFrame, words: int = 5, least: Fraction = Fractio
     are linked. Other columns are ignored; an empty table gives an empty result.
     """
     spark = docs.sparkSession
-    bits = packing.bucket_bits(spark)
+    # Four buckets for each one needed, as a bucket is sorted whole in a task's memory.
+    bits = packing.bucket_bits(spark) + 2
     texts = docs.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text"))
     met = session.materialise(
         texts.mapInArrow(_to_regions(words, least, bits), _SCHEMA)

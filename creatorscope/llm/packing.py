@@ -35,6 +35,8 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa
             to = max(at + 1, int(np.searchsorted(sizes, low + SLICE_BYTES, side="right")))
             yield batch.slice(at, to - at)
             at = to
+    # The worker process lives on for other tasks; give back what Arrow keeps for itself.
+    pa.default_memory_pool().release_unused()
 
 
 def binary_runs(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
