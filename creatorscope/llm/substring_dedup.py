@@ -88,19 +88,18 @@ def _count(bits: int):
     def run(bucket: pa.Table) -> pa.Table:
         known = bucket.filter(bucket["doc"].is_valid())
         sent = bucket.filter(bucket["doc"].is_null())
-        out = [known.select(["doc", "hashes"])]
-        if len(sent):
-            ids = packing.unpacked(sent["ids"], np.int64)
-            raw = packing.unpacked(sent["hashes"], np.uint8).reshape(len(ids), -1)
-            full = np.zeros((len(ids), 8), np.uint8)
-            full[:, : raw.shape[1]] = raw
-            hashes = full.view(np.uint64).ravel()
-            if raw.shape[1] == 7:
-                hashes = hashes | np.uint64(bucket["bucket"][0].as_py() << (64 - bits))
-            repeated = _earliest(hashes, ids)[1]
-            doc, found = _repeats_by_document(hashes[repeated], ids[repeated])
-            out.append(pa.table([doc, found], ["doc", "hashes"]))
-        return pa.concat_tables(out)
+        ids = packing.unpacked(sent["ids"], np.int64)
+        raw = packing.unpacked(sent["hashes"], np.uint8).reshape(len(ids), 7 if bits <= 8 else 8)
+        full = np.zeros((len(ids), 8), np.uint8)
+        full[:, : raw.shape[1]] = raw
+        hashes = full.view(np.uint64).ravel()
+        if raw.shape[1] == 7:
+            hashes = hashes | np.uint64(bucket["bucket"][0].as_py() << (64 - bits))
+        repeated = _earliest(hashes, ids)[1]
+        sizes = [len(x.as_buffer()) // 8 for x in known["hashes"]]
+        docs = np.r_[np.repeat(known["doc"].to_numpy(), sizes).astype(np.int64), ids[repeated]]
+        found = np.r_[packing.unpacked(known["hashes"], np.uint64), hashes[repeated]]
+        return pa.table({"doc": docs, "hash": found.view(np.int64)})
 
     return run
 
@@ -137,7 +136,7 @@ def _cut(size: int, bits: int):
         spans, kept = [[]] * len(texts), texts.fill_null("").to_pylist()
         for i, t in enumerate(hit.tolist()):
             own = slice(edges[i], edges[i + 1])
-            found = np.concatenate([np.frombuffer(x, np.uint64) for x in repeats[t].as_py()])
+            found = repeats[t].values.to_numpy().view(np.uint64)
             spans[t], kept[t] = _cut_one(words, i, starts[own][np.isin(hashes[own], found)], size)
         removed = [sum(x["end"] - x["start"] for x in s) for s in spans]
         columns = [pa.array(hashing.word_counts(texts)), pa.array(removed, pa.int64()), pa.array(spans, spans_type), pa.array(kept, pa.string())]
@@ -170,9 +169,9 @@ def remove_repeated_passages(docs: DataFrame, size: int = 50, doc_id: str = "doc
     )
     repeats = (
         sent.groupBy("bucket")
-        .applyInArrow(_count(bits), "doc long, hashes binary")
+        .applyInArrow(_count(bits), "doc long, hash long")
         .groupBy(F.col("doc").alias("_doc"))
-        .agg(F.collect_list("hashes").alias("_repeats"))
+        .agg(F.collect_list("hash").alias("_repeats"))
     )
     joined = docs.join(repeats, F.col(doc_id).cast("long") == F.col("_doc"), "left")
     cut = joined.withColumn("_cut", _cut(size, bits)(F.col(text), F.col("_repeats")))
