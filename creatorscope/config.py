@@ -45,7 +45,8 @@ NO_CADENCE_DAYS = 999.0
 CHANNEL_URL_PREFIX = "https://youtube.com/channel/"
 PROFILE_MARKER = "prolink.example/in/"
 POST_MARKER = "prolink.example/posts/"
-PROFILE_SITE = "site:prolink.example/in"
+PROFILE_PAGE_SITE = "prolink.example/in"
+PROFILE_SITE = f"site:{PROFILE_PAGE_SITE}"
 TOPIC_HINT = "fermentation food content"
 
 # Characters that count as whitespace when names are normalised: the same

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from creatorscope import config
 from creatorscope.functions.text import name_norm, post_slug, profile_slug, utc_date, utc_month
-from creatorscope.operators.ranking import global_rank, with_rank
+from creatorscope.operators.ranking import with_rank
 from creatorscope.sources import responses
 
 _MICROS_PER_DAY = 86_400_000_000
@@ -161,7 +161,7 @@ def channel_catalog_share(videos: DataFrame, k: int | None = 100) -> DataFrame:
     total = videos.select(F.count_distinct("video_id")).scalar()
     per_channel = videos.groupBy("channel_id").agg(F.count_distinct("video_id").alias("videos"))
     order = [F.col("videos").desc(), F.col("channel_id").asc()]
-    ranked = with_rank(per_channel, order, k) if k is not None else global_rank(per_channel, order)
+    ranked = with_rank(per_channel, order, k)
     return ranked.select(
         "rank", "channel_id", "videos", (F.col("videos").cast("double") / total.cast("double")).alias("share")
     )

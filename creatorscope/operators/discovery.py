@@ -62,15 +62,14 @@ def channel_appearances(hits: DataFrame, sample_n: int | None = config.SAMPLE_TI
     return counts.join(samples, CHANNEL_KEY, "left").select(*APPEARANCE_COLUMNS)
 
 
-def post_hits(results: DataFrame) -> DataFrame:
+def post_hits(results: DataFrame, *more: str) -> DataFrame:
     """The raw posts table: every post-search result with its derived author.
 
     Nothing is dropped, not even an empty URL. ``query_idx``, ``request_id``
-    and ``position`` record arrival order.
+    and ``position`` record arrival order. ``more`` names further columns to keep.
     """
-    return results.where(F.col("kind") == "posts").select(
-        extract_author("url").alias("author"), "url", "title", "snippet", "query", "query_idx", "request_id", "position"
-    )
+    columns = ["url", "title", "snippet", "query", "query_idx", "request_id", "position", *more]
+    return results.where(F.col("kind") == "posts").select(extract_author("url").alias("author"), *columns)
 
 
 def author_frequency(posts: DataFrame, sample_n: int | None = config.AUTHOR_SAMPLE_TITLES) -> DataFrame:

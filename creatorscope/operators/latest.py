@@ -52,13 +52,17 @@ def _orderable(df: DataFrame, column: str) -> bool:
     return df.schema[column].dataType.typeName() not in ("map",)
 
 
-def upsert_video_catalog(videos: DataFrame) -> DataFrame:
+def upsert_video_catalog(videos: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Deduplicated catalogue: per video the latest ingested version.
 
+    With ``columns``, only those are read and shuffled besides the key and
+    the columns that choose the version.
+
     Ties on ``ingested_at`` go to the greatest title, then channel title.
     Late rows are applied like any other: only ``ingested_at`` decides.
     """
-    return latest_per_key(videos, ["video_id"], VIDEO_CATALOG_ORDER, VIDEO_CATALOG_COLUMNS)
+    wanted = VIDEO_CATALOG_COLUMNS if columns is None else ["video_id", *VIDEO_CATALOG_ORDER, *columns]
+    return latest_per_key(videos, ["video_id"], VIDEO_CATALOG_ORDER, list(dict.fromkeys(wanted)))
 
 
 def upsert_video_stats(video_stats: DataFrame) -> DataFrame:

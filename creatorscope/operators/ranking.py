@@ -75,12 +75,14 @@ def top_k(df: DataFrame, order: list[Column], k: int | None) -> DataFrame:
     return ordered if k is None else ordered.limit(k)
 
 
-def with_rank(df: DataFrame, order: list[Column], k: int, name: str = "rank", base: int = 1) -> DataFrame:
+def with_rank(df: DataFrame, order: list[Column], k: int | None, name: str = "rank", base: int = 1) -> DataFrame:
     """Top ``k`` rows in ``order`` with their position (counted from ``base``).
 
     Ranking happens after the bounded top-k, so the window sees at most
-    ``k`` rows.
+    ``k`` rows. ``None`` ranks every row, in parallel.
     """
+    if k is None:
+        return global_rank(df, order, name, base)
     cut = top_k(df, order, k)
     return cut.withColumn(name, (F.row_number().over(Window.orderBy(*order)) - 1 + base).cast("long"))
 

@@ -15,11 +15,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creatorscope import config
 from creatorscope.functions.text import phrase_in_tokens, term_count, tokenize, utc_date
+from creatorscope.operators.latest import upsert_web_pages
 
 
 def published_after(catalog: DataFrame, since: dt.date = config.PUBLISHED_SINCE) -> DataFrame:
@@ -52,8 +53,8 @@ def _match(docs: DataFrame, queries: DataFrame) -> DataFrame:
     return joined.where(all_phrases).withColumn("relevance", term_count(F.col("terms"), F.col("tokens")))
 
 
-def _top_per_query(matches: DataFrame, order: list, k: int | None) -> DataFrame:
-    w = Window.partitionBy("query_idx").orderBy(*order)
+def _top_per_query(matches: DataFrame, order: list, k: int | None, key: str = "query_idx") -> DataFrame:
+    w = Window.partitionBy(key).orderBy(*order)
     ranked = matches.withColumn("_rn", F.row_number().over(w))
     if k is not None:
         ranked = ranked.where(F.col("_rn") <= k)
@@ -99,6 +100,10 @@ def keyword_video_search(
     )
 
 
+def _page_tokens() -> Column:
+    return tokenize(F.concat(F.coalesce("title", F.lit("")), F.lit(" "), F.coalesce("snippet", F.lit(""))))
+
+
 def site_phrase_search(pages: DataFrame, topic_queries: DataFrame, k: int | None = config.PAGE_SEARCH_TOP_K) -> DataFrame:
     """Top ``k`` crawled pages per post query.
 
@@ -110,8 +115,49 @@ def site_phrase_search(pages: DataFrame, topic_queries: DataFrame, k: int | None
     queries = prepare_queries(topic_queries.where(F.col("platform") == "posts")).select(
         "query_idx", "query", "site", "phrase_tokens", "anchor", "terms"
     )
-    text = F.concat(F.coalesce("title", F.lit("")), F.lit(" "), F.coalesce("snippet", F.lit("")))
-    docs = pages.select("page_id", "url", "title", "snippet", tokenize(text).alias("tokens"))
+    docs = pages.select("page_id", "url", "title", "snippet", _page_tokens().alias("tokens"))
     matches = _match(docs, queries).where(F.col("site").isNull() | (F.instr("url", F.col("site")) > 0))
     top = _top_per_query(matches, [F.col("relevance").desc(), F.col("url").asc(), F.col("page_id").asc()], k)
     return top.select("query_idx", "query", "position", "page_id", "url", "title", "snippet", "relevance")
+
+
+def profile_page_search(
+    names: DataFrame,
+    pages: DataFrame,
+    k: int = config.PROFILE_RESULTS,
+    site: str = config.PROFILE_PAGE_SITE,
+    terms: str = config.TOPIC_HINT,
+) -> DataFrame:
+    """Top ``k`` crawled profile pages per ``name``, which must occur in the page as a phrase.
+
+    Each URL counts with its latest crawl. Pages are ranked by how many of
+    the ``terms`` they hold, ties to the lower URL. Names without tokens, or
+    without a page, are absent.
+
+    The number of names grows with the catalogue, so they are not tested
+    against the pages one by one: a page is listed under each of its phrases
+    that is as long as some name, once per phrase, and those are equi-joined
+    to the names' phrases. Names with equal tokens share one ranking.
+    """
+    phrases = names.select("name", tokenize("name").alias("_t")).distinct()
+    phrases = phrases.select("name", F.array_join("_t", " ").alias("phrase"), F.size("_t").alias("n")).where("n > 0")
+    lengths = phrases.select(F.collect_set("n").alias("n")).scalar()
+    wanted = upsert_web_pages(pages.where(F.col("url").contains(site)))
+    tokens = F.col("tokens")
+    runs = F.transform(
+        F.sequence(F.lit(1), F.size(tokens) - F.col("n") + 1), lambda i: F.array_join(F.slice(tokens, i, F.col("n")), " ")
+    )
+    listed = (
+        wanted.select("url", _page_tokens().alias("tokens"))
+        .withColumn("relevance", term_count(F.array(*map(F.lit, terms.split())), tokens))
+        .withColumn("n", F.explode(lengths))
+        .where(F.col("n") <= F.size(tokens))
+        .select("url", "relevance", F.explode(F.array_distinct(runs)).alias("phrase"))
+        .join(phrases.select("phrase").distinct(), "phrase", "left_semi")
+    )
+    top = _top_per_query(listed, [F.col("relevance").desc(), F.col("url").asc()], k, key="phrase")
+    return (
+        phrases.join(top, "phrase")
+        .join(wanted.select("url", "page_id", "title", "snippet"), "url")
+        .select("name", "position", "page_id", "url", "title", "snippet", "relevance")
+    )

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from creatorscope import config, session
+from creatorscope.operators import ranking
 
 # Score components in the order of the weights tuple, with their report names.
 COMPONENTS = ("freq_norm", "recency", "cadence_score", "engagement_score")
@@ -63,6 +64,55 @@ def labelled_components(scored: DataFrame, judgements: DataFrame) -> DataFrame:
     return scored.select("channel_id", *COMPONENTS, "final_score").join(judged, "channel_id")
 
 
+def latest_judgements(judgements: DataFrame) -> DataFrame:
+    """Each judged channel's ``judgement`` (1 approved, 0 rejected): the latest one.
+
+    Ties on ``judged_at`` go to the larger ``judgement_id``; rows with another
+    or no judgement do not count.
+    """
+    latest = F.max(F.struct("judged_at", "judgement_id", "judgement")).alias("_latest")
+    valid = judgements.where(F.col("judgement").isin(0, 1) & F.col("channel_id").isNotNull())
+    return valid.groupBy("channel_id").agg(latest).select("channel_id", "_latest.judgement")
+
+
+def evaluate_channel_scores(scored: DataFrame, judgements: DataFrame) -> DataFrame:
+    """How well each score measure separates approved from rejected channels.
+
+    ``agreement`` is the share of pairs of an approved and a rejected channel
+    in which the approved one has the higher value; equal values count one
+    half. It follows from the ranks of the approved channels, so no pair is
+    formed. It is NULL when there is no pair. A channel scored under several
+    names counts once, with its greatest value.
+    """
+    measures = [*COMPONENTS, "final_score"]
+    channels = scored.groupBy("channel_id").agg(*[F.max(m).alias(m) for m in measures])
+    judged = channels.join(latest_judgements(judgements), "channel_id")
+    values = judged.unpivot(["channel_id", "judgement"], measures, "measure", "value")
+    placed = ranking.global_rank(values, [F.col("measure"), F.col("value"), F.col("channel_id")], "place")
+    # Equal values share the mean of their places.
+    ties = placed.groupBy("measure", "value").agg(
+        F.sum("judgement").alias("approved"),
+        F.count("*").alias("channels"),
+        F.min("place").alias("start"),
+        ((F.min("place") + F.max("place")) / 2).alias("place"),
+    )
+    totals = ties.groupBy("measure").agg(
+        F.sum("approved").alias("approved"),
+        F.sum(F.col("channels") - F.col("approved")).alias("rejected"),
+        F.sum(F.col("approved") * F.col("place")).alias("places"),
+        F.min("start").alias("start"),
+    )
+    a, r = F.col("approved"), F.col("rejected")
+    wins = F.col("places") - a * (F.col("start") - 1) - a * (a + 1) / 2
+    every = scored.sparkSession.createDataFrame([(m,) for m in measures], "measure string")
+    return every.join(totals, "measure", "left").select(
+        "measure",
+        F.coalesce(a, F.lit(0)).cast("long").alias("approved"),
+        F.coalesce(r, F.lit(0)).cast("long").alias("rejected"),
+        F.when((a > 0) & (r > 0), wins / (a * r)).alias("agreement"),
+    )
+
+
 def _auc(df: DataFrame, score: str) -> float | None:
     labels = df.agg(F.min("label").alias("lo"), F.max("label").alias("hi")).first()
     if labels.lo is None or labels.lo == labels.hi:

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from creatorscope import config
 from creatorscope.functions import scoring
 from creatorscope.functions.text import utc_date, utc_month
+from creatorscope.operators import discovery, ranking
 from creatorscope.plans.pipelines import DiscoveryInputs
 from creatorscope.session import materialise
 from creatorscope.sources import responses
@@ -282,3 +283,27 @@ def shortlist_churn(history: DataFrame, first: dt.date, last: dt.date) -> DataFr
         F.count(F.when(n & ~p, True)).alias("entered"),
         F.count(F.when(~n & p, True)).alias("left"),
     )
+
+
+def author_rank_history(web_results: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Every post author's rank and appearances as of the first day of each month.
+
+    A month sees the results collected before it began. New results are
+    counted per author and month first, so an author has at most one row per
+    month in the running sum, and a month's ranks come from one global
+    ranking of all months.
+    """
+    posts = discovery.post_hits(web_results, "requested_at")
+    seen_from = F.greatest(F.add_months(utc_month("requested_at"), 1), F.lit(first))
+    new = posts.groupBy("author", seen_from.alias("from")).agg(F.count("url").alias("new")).where(F.col("from") <= F.lit(last))
+    by_author = Window.partitionBy("author").orderBy("from")
+    until = F.coalesce(F.add_months(F.lead("from").over(by_author), -1), F.lit(last))
+    held = new.withColumn("appearances", F.sum("new").over(by_author)).withColumn("until", until)
+    monthly = held.select(
+        F.explode(F.sequence("from", "until", F.expr("interval 1 month"))).alias("as_of"), "author", "appearances"
+    )
+    ranked = ranking.global_rank(monthly, [F.col("as_of"), F.col("appearances").desc(), F.col("author")], "_place")
+    starts = ranked.groupBy("as_of").agg(F.min("_place").alias("_start"))
+    return ranked.join(starts, "as_of").select(
+        "as_of", (F.col("_place") - F.col("_start") + 1).alias("rank"), "author", "appearances"
+    )

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creatorscope import config
-from creatorscope.operators import ranking
+from creatorscope.operators import discovery, latest, linking, ranking, search
 from creatorscope.plans import pipelines
 from creatorscope.sources import responses
 from creatorscope.sources.tables import Tables
@@ -92,3 +92,49 @@ def rank_creators(
         "authors_ranked": authors.orderBy(F.col("appearances").desc(), F.col("author").asc()),
         "final_ranked_candidates": final.orderBy(*ranking.combined_order()),
     }
+
+
+def rank_creators_from_catalogue(
+    spark: SparkSession, tables: Tables, out_root: str, as_of: dt.date = config.AS_OF
+) -> dict[str, DataFrame]:
+    """The same run for users without collected search responses.
+
+    The topic queries search the stored catalogue and the crawled pages
+    instead; writing and resuming work as in :func:`rank_creators`.
+    """
+    w = StageWriter(spark, out_root)
+    # A local search answers each query once, so there is no request to tell apart.
+    once = F.lit(0).cast("long")
+    inputs = pipelines.DiscoveryInputs(None, tables.channel_stat_log, tables.videos, tables.video_stats)
+
+    def found_videos() -> DataFrame:
+        catalog = latest.upsert_video_catalog(tables.videos, ["channel_id", "published_at"])
+        return search.keyword_video_search(catalog, tables.topic_queries).withColumn("request_id", once)
+
+    def found_profiles() -> DataFrame:
+        names = ranking.bridge_candidates(candidates)
+        pages = search.profile_page_search(names, tables.web_pages).where(F.col("url").contains(config.PROFILE_MARKER))
+        first = pages.groupBy("name").agg(F.min(F.struct("position", "url", "snippet")).alias("_p"))
+        matches = first.select("name", F.col("_p.url").alias("linkedin_url"), F.col("_p.snippet").alias("snippet"))
+        return linking.attach_profiles(names, matches).select("rank", "name", "linkedin_url", "snippet")
+
+    def found_posts() -> DataFrame:
+        pages = search.site_phrase_search(tables.web_pages, tables.topic_queries)
+        return discovery.post_hits(pages.withColumns({"kind": F.lit("posts"), "request_id": once}))
+
+    hits = w.stage("hits", found_videos)
+    candidates = w.stage("channel_candidates", lambda: pipelines.discover_channels(inputs, as_of, hits=hits))
+    profiles = w.stage("profiles_found", found_profiles)
+    posts = w.stage("posts_raw", found_posts)
+    authors = w.stage("authors_ranked", lambda: discovery.rank_authors(discovery.author_frequency(posts)))
+    final = w.stage(
+        "final_ranked_candidates", lambda: pipelines.merge_and_rank(candidates, profiles.drop("rank"), authors)
+    )
+    return {
+        "hits": hits,
+        "channel_candidates": candidates.orderBy(*ranking.score_order()),
+        "profiles_found": profiles.orderBy("rank").drop("rank"),
+        "posts_raw": posts,
+        "authors_ranked": discovery.rank_authors(authors),
+        "final_ranked_candidates": final.orderBy(*ranking.combined_order()),
+    }

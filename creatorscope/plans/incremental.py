@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,16 +40,12 @@ def incremental_search_ingest(spark: SparkSession, log: DataFrame, root: str) ->
     runs = RunTable(spark, root)
     run_id = runs.next_run()
     seen = runs.read("requests", REQUEST_SCHEMA)
-    new = log.join(seen, "request_id", "left_anti").dropDuplicates(["request_id"]).persist()
-    try:
-        runs.write("rows", responses.video_search_hits(new, dedupe=False).select(*responses.HITS_COLUMNS), run_id)
-        runs.write(
-            "quarantine", responses.quarantine(new, responses.VIDEO_SEARCH_BODY, "items", "video_search_log"), run_id
-        )
-        runs.write("requests", new.select(F.col("request_id").cast("long")), run_id)
-        runs.commit(run_id)
-    finally:
-        new.unpersist()
+    # The new ids are settled without the bodies, and only their bodies are read.
+    runs.write("requests", log.select(F.col("request_id").cast("long")).distinct().join(seen, "request_id", "left_anti"), run_id)
+    new = log.join(runs.read_run("requests", REQUEST_SCHEMA, run_id), "request_id", "left_semi")
+    runs.write("rows", responses.video_search_hits(new).select(*responses.HITS_COLUMNS), run_id)
+    runs.write("quarantine", responses.quarantine(new, responses.VIDEO_SEARCH_BODY, "items", "video_search_log"), run_id)
+    runs.commit(run_id)
     return runs
 
 
@@ -87,15 +83,23 @@ UPLOAD_SCHEMA = T.StructType(
 
 
 def rollup_delta(hits: DataFrame, sample_n: int = config.SAMPLE_TITLES) -> DataFrame:
-    """Partial channel roll-up of new hits, in the summary's mergeable form."""
+    """Partial channel roll-up of new hits, in the summary's mergeable form.
+
+    Each channel's sample is cut before it is collected, so the busiest
+    channel's hits are never gathered.
+    """
     keyed = hits.where(F.col("channel_name").isNotNull() & F.col("channel_id").isNotNull())
-    sample = F.struct("query_idx", "request_id", "position", "video_title")
-    return keyed.groupBy("channel_name", "channel_id").agg(
+    counts = keyed.groupBy(*discovery.CHANNEL_KEY).agg(
         F.count("video_id").alias("appearances"),
         F.max("published_at").alias("latest_video"),
-        F.slice(F.array_sort(F.collect_list(sample)), 1, sample_n).alias("samples"),
         F.array_sort(F.collect_set("query")).alias("queries"),
     )
+    arrival = Window.partitionBy(*discovery.CHANNEL_KEY).orderBy(*discovery.ARRIVAL_ORDER)
+    first = keyed.withColumn("_rn", F.row_number().over(arrival)).where(F.col("_rn") <= sample_n)
+    samples = first.groupBy(*discovery.CHANNEL_KEY).agg(
+        F.array_sort(F.collect_list(F.struct(*discovery.ARRIVAL_ORDER, "video_title"))).alias("samples")
+    )
+    return counts.join(samples, discovery.CHANNEL_KEY)
 
 
 def combine_rollups(rows: DataFrame, sample_n: int = config.SAMPLE_TITLES) -> DataFrame:

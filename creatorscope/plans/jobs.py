@@ -3,6 +3,10 @@
 Every job has the signature ``job(spark, data_dir) -> DataFrame`` and builds
 a lazy plan; nothing runs until the caller acts on the result. The folder
 holds the Parquet tables described in :mod:`creatorscope.sources.tables`.
+
+Jobs that keep tables take an optional ``root`` folder. Called again with the
+same one, they resume a stopped run or add what is new; without it, each call
+starts in a new folder under ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -13,7 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creatorscope import config, session
-from creatorscope.operators import activity, analytics, approx, discovery, graph, latest, linking, ranking, search
+from creatorscope.operators import (
+    activity,
+    analytics,
+    approx,
+    backlog,
+    discovery,
+    graph,
+    latest,
+    linking,
+    ranking,
+    search,
+    weights,
+)
 from creatorscope.plans import backfill, full_run, incremental, pipelines
 from creatorscope.sources import csv_io, responses
 from creatorscope.sources.tables import Tables, table_path
@@ -125,6 +141,24 @@ def stage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.stage_report(discover_channels(spark, data_dir))
 
 
+def evaluate_channel_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each score measure separates the channels reviewers approved from those they rejected."""
+    return weights.evaluate_channel_scores(channel_scores(spark, data_dir), Tables(spark, data_dir).channel_judgements)
+
+
+def learn_score_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weights of the channel score fitted to the reviewers' latest judgements."""
+    judgements = weights.latest_judgements(Tables(spark, data_dir).channel_judgements)
+    return weights.fit_score_weights(channel_scores(spark, data_dir), judgements)
+
+
+def collection_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lookups still to be requested for found channels."""
+    t = Tables(spark, data_dir)
+    hits = responses.video_search_hits(t.video_search_log)
+    return backlog.collection_backlog(hits, t.channel_stat_log, t.videos, t.video_stats, t.web_search_log)
+
+
 # ---------------------------------------------------------------- stage 2
 
 
@@ -300,13 +334,15 @@ def recent_video_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def published_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue videos published on or after 2024-01-01 (UTC)."""
-    return search.published_after(latest.upsert_video_catalog(Tables(spark, data_dir).videos))
+    videos = Tables(spark, data_dir).videos
+    return search.published_after(latest.upsert_video_catalog(videos, ["channel_id", "published_at"]))
 
 
 def keyword_video_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 most relevant recent videos per video topic query."""
     t = Tables(spark, data_dir)
-    return search.keyword_video_search(latest.upsert_video_catalog(t.videos), t.topic_queries)
+    catalog = latest.upsert_video_catalog(t.videos, ["channel_id", "published_at"])
+    return search.keyword_video_search(catalog, t.topic_queries)
 
 
 def site_phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,6 +351,12 @@ def site_phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.site_phrase_search(t.web_pages, t.topic_queries)
 
 
+def profile_page_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most relevant crawled profile pages per channel title."""
+    t = Tables(spark, data_dir)
+    return search.profile_page_search(t.videos.select(F.col("channel_title").alias("name")).distinct(), t.web_pages)
+
+
 # ---------------------------------------------------------------- time travel
 
 
@@ -372,7 +414,8 @@ def channel_catalog_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def view_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fastest-growing video per channel by views per day of age."""
     t = Tables(spark, data_dir)
-    return analytics.view_velocity(latest.upsert_video_stats(t.video_stats), latest.upsert_video_catalog(t.videos))
+    catalog = latest.upsert_video_catalog(t.videos, ["channel_id", "published_at"])
+    return analytics.view_velocity(latest.upsert_video_stats(t.video_stats), catalog)
 
 
 def query_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -461,13 +504,9 @@ def approx_distinct_authors_per_query(spark: SparkSession, data_dir: str) -> Dat
 # ---------------------------------------------------------------- streams
 
 
-def _stream_root(spark: SparkSession, name: str) -> str:
-    return session.work_folder(spark, name)
-
-
-def stream_video_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_video_catalog_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The catalogue read as a stream and merged into a table keyed by video id."""
-    root = _stream_root(spark, "stream_video_catalog_upsert")
+    root = root or session.work_folder(spark, "stream_video_catalog_upsert")
     source = table_path(data_dir, "videos")
     schema = latest.upsert_video_catalog(spark.read.parquet(source)).schema
     table = KeyedTable(spark, f"{root}/table", ["video_id"], schema, latest.VIDEO_CATALOG_ORDER)
@@ -475,9 +514,9 @@ def stream_video_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame
     return table.read()
 
 
-def stream_video_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_video_stats_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Statistics snapshots read as a stream and merged into a table keyed by video id."""
-    root = _stream_root(spark, "stream_video_stats_upsert")
+    root = root or session.work_folder(spark, "stream_video_stats_upsert")
     source = table_path(data_dir, "video_stats")
     schema = latest.upsert_video_stats(spark.read.parquet(source)).schema
     table = KeyedTable(spark, f"{root}/table", ["video_id"], schema, latest.VIDEO_STATS_ORDER)
@@ -485,9 +524,9 @@ def stream_video_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def stream_web_pages_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_web_pages_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Crawled pages read as a stream and merged into a table keyed by URL."""
-    root = _stream_root(spark, "stream_web_pages_upsert")
+    root = root or session.work_folder(spark, "stream_web_pages_upsert")
     source = table_path(data_dir, "web_pages")
     schema = latest.upsert_web_pages(spark.read.parquet(source)).schema
     table = KeyedTable(spark, f"{root}/table", ["url"], schema, latest.WEB_PAGE_ORDER)
@@ -495,9 +534,9 @@ def stream_web_pages_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def stream_latest_channel_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_channel_stats(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Statistics responses read as a stream; each channel's latest usable one kept."""
-    root = _stream_root(spark, "stream_latest_channel_stats")
+    root = root or session.work_folder(spark, "stream_latest_channel_stats")
     source = table_path(data_dir, "channel_stat_log")
     schema = streams.channel_stats_of(spark.read.parquet(source)).schema
     table = KeyedTable(spark, f"{root}/table", ["channel_id"], schema, latest.CHANNEL_STATS_ORDER)
@@ -507,10 +546,10 @@ def stream_latest_channel_stats(spark: SparkSession, data_dir: str) -> DataFrame
     return table.read()
 
 
-def stream_video_search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_video_search_hits(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Topic-search responses ingested as a stream into the hits table."""
     streams.use_rocksdb_state(spark)
-    root = _stream_root(spark, "stream_video_search_hits")
+    root = root or session.work_folder(spark, "stream_video_search_hits")
     source = table_path(data_dir, "video_search_log")
     sink = streams.ingest_search_stream(
         streams.file_stream(spark, source),
@@ -522,10 +561,10 @@ def stream_video_search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return sink.read("rows", streams.hits_of(spark.read.parquet(source)).schema)
 
 
-def stream_web_search_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_web_search_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Web-search responses ingested as a stream into the results table."""
     streams.use_rocksdb_state(spark)
-    root = _stream_root(spark, "stream_web_search_ingest")
+    root = root or session.work_folder(spark, "stream_web_search_ingest")
     source = table_path(data_dir, "web_search_log")
     sink = streams.ingest_search_stream(
         streams.file_stream(spark, source),
@@ -537,21 +576,21 @@ def stream_web_search_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return sink.read("rows", streams.web_results_of(spark.read.parquet(source)).schema)
 
 
-def stream_daily_channel_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_channel_hits(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Per-day, per-channel hit counts kept current from the response stream."""
     streams.use_rocksdb_state(spark)
-    root = _stream_root(spark, "stream_daily_channel_hits")
+    root = root or session.work_folder(spark, "stream_daily_channel_hits")
     stream = streams.file_stream(spark, table_path(data_dir, "video_search_log"))
     table = streams.aggregate_stream(
-        streams.daily_channel_hits_stream(stream), ["day", "channel_id"], f"{root}/table", f"{root}/checkpoint"
+        streams.daily_video_hits_stream(stream), streams.DAILY_HIT_KEYS, f"{root}/table", f"{root}/checkpoint"
     )
-    return table.read().drop(streams.BATCH_COLUMN)
+    return streams.daily_channel_hits(table.read())
 
 
-def stream_channel_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_channel_appearances(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Running per-channel appearances and newest hit date from the response stream."""
     streams.use_rocksdb_state(spark)
-    root = _stream_root(spark, "stream_channel_appearances")
+    root = root or session.work_folder(spark, "stream_channel_appearances")
     stream = streams.file_stream(spark, table_path(data_dir, "video_search_log"))
     table = streams.aggregate_stream(
         streams.channel_appearances_stream(stream),
@@ -562,10 +601,10 @@ def stream_channel_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().drop(streams.BATCH_COLUMN)
 
 
-def stream_author_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_author_frequency(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Running post-author appearance counts from the web-search stream."""
     streams.use_rocksdb_state(spark)
-    root = _stream_root(spark, "stream_author_frequency")
+    root = root or session.work_folder(spark, "stream_author_frequency")
     stream = streams.file_stream(spark, table_path(data_dir, "web_search_log"))
     table = streams.aggregate_stream(
         streams.author_frequency_stream(stream), ["author"], f"{root}/table", f"{root}/checkpoint"
@@ -587,25 +626,31 @@ def export_candidates_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- incremental
 
 
-def incremental_search_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_search_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Append new topic-search requests to a hits table (one run over the current log)."""
-    root = session.work_folder(spark, "incremental_search_ingest")
+    root = root or session.work_folder(spark, "incremental_search_ingest")
     log = Tables(spark, data_dir).video_search_log
     runs = incremental.incremental_search_ingest(spark, log, root)
     return incremental.read_ingested_hits(runs, responses.video_search_hits(log).schema)
 
 
-def incremental_discovery_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_discovery_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Refresh the channel candidates table from the summaries of all input seen so far."""
-    root = session.work_folder(spark, "incremental_discovery_refresh")
+    root = root or session.work_folder(spark, "incremental_discovery_refresh")
     paths = {n: table_path(data_dir, n) for n in ("video_search_log", "channel_stat_log", "videos", "video_stats")}
     return incremental.refresh_discovery(spark, paths, root)
 
 
-def rank_creators_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_creators_full_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """All four stages written as tables (resumable); returns the final ranking."""
-    out = session.work_folder(spark, "rank_creators_full_run")
-    return full_run.rank_creators(spark, Tables(spark, data_dir), out)["final_ranked_candidates"]
+    root = root or session.work_folder(spark, "rank_creators_full_run")
+    return full_run.rank_creators(spark, Tables(spark, data_dir), root)["final_ranked_candidates"]
+
+
+def rank_creators_from_catalogue(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The full run on the catalogue and crawled pages alone, without collected searches."""
+    root = root or session.work_folder(spark, "rank_creators_from_catalogue")
+    return full_run.rank_creators_from_catalogue(spark, Tables(spark, data_dir), root)["final_ranked_candidates"]
 
 
 def candidate_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -626,6 +671,15 @@ def discovery_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill.rank_history(inputs, HISTORY_FIRST, HISTORY_LAST)
 
 
+AUTHOR_HISTORY_FIRST = dt.date(2023, 2, 1)
+
+
+def author_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every post author's rank as of the first day of each month, 2023-02 to 2026-07."""
+    results = responses.web_search_hits(Tables(spark, data_dir).web_search_log)
+    return backfill.author_rank_history(results, AUTHOR_HISTORY_FIRST, HISTORY_LAST)
+
+
 def shortlist_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, shortlisted channels that stayed, entered or left since the month before."""
     return backfill.shortlist_churn(discovery_rank_history(spark, data_dir), HISTORY_FIRST, HISTORY_LAST)

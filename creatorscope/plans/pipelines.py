@@ -33,7 +33,7 @@ from creatorscope.sources import responses
 class DiscoveryInputs:
     """Raw inputs of channel discovery."""
 
-    video_search_log: DataFrame
+    video_search_log: DataFrame | None  # not needed where the hits are given
     channel_stat_log: DataFrame
     videos: DataFrame
     video_stats: DataFrame
@@ -117,12 +117,12 @@ def bridge_profiles(
     candidate's 1-based rank, so the order survives a write.
     """
     names = ranking.bridge_candidates(candidates, k)
-    requests = web_requests
     if k is not None:
-        # At most k names: an IN filter on the requests, not a join.
+        # At most k names: an IN filter that reaches the log's scan, not a join.
         wanted = [r.name for r in names.select("name").distinct().collect() if r.name is not None]
-        requests = requests.where(F.col("name").isin(wanted))
-    matches = linking.first_profile_match(requests, web_results)
+        web_requests = web_requests.where(F.col("name").isin(wanted))
+        web_results = web_results.where(F.col("name").isin(wanted))
+    matches = linking.first_profile_match(web_requests, web_results)
     found = linking.attach_profiles(names, matches)
     cols = ["rank", "name", "linkedin_url", "snippet"] if keep_rank else ["name", "linkedin_url", "snippet"]
     return found.orderBy("rank").select(*cols)

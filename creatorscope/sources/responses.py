@@ -284,7 +284,11 @@ def latest_channel_stats(responses: DataFrame) -> DataFrame:
 
 
 def web_search_requests(log: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Parsed web-search requests (one row each), with their result arrays."""
+    """Parsed web-search requests (one row each), with their result arrays.
+
+    A replayed request repeats its kind and name too. With those among the
+    keys, a later filter on either reaches the scan, before any parsing.
+    """
     requests = (
         parse_body(
             log.select("request_id", "kind", "query_idx", "name", "query", "requested_at", "status_code", "body"),
@@ -301,7 +305,7 @@ def web_search_requests(log: DataFrame, dedupe: bool = True) -> DataFrame:
             F.col("parsed.organic_results").alias("results"),
         )
     )
-    return requests.dropDuplicates(["request_id"]) if dedupe else requests
+    return requests.dropDuplicates(["request_id", "kind", "name"]) if dedupe else requests
 
 
 def web_search_results(requests: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Access to the stored input tables of a discovery run.
 
-A run reads seven Parquet tables from one folder:
+A run reads these Parquet tables from one folder:
 
 - ``topic_queries``: the search list (video and post queries).
 - ``videos``: the video catalogue as ingested, repeats and re-ingests included.
@@ -8,6 +8,7 @@ A run reads seven Parquet tables from one folder:
 - ``channel_stat_log``, ``video_search_log``, ``web_search_log``: collected API
   responses, one row per request with the JSON text in ``body``.
 - ``web_pages``: crawled pages for local site and phrase search.
+- ``channel_judgements``: reviewers' approvals and rejections of channels.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ TABLE_NAMES = (
     "video_search_log",
     "web_search_log",
     "web_pages",
+    "channel_judgements",
 )
 
 
@@ -80,3 +82,7 @@ class Tables:
     @property
     def web_pages(self) -> DataFrame:
         return self.get("web_pages")
+
+    @property
+    def channel_judgements(self) -> DataFrame:
+        return self.get("channel_judgements")

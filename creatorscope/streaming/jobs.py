@@ -144,17 +144,28 @@ def web_results_of(log_batch: DataFrame) -> DataFrame:
     return responses.web_search_results(requests).select(*responses.WEB_RESULT_COLUMNS)
 
 
-def daily_channel_hits_stream(log_stream: DataFrame) -> DataFrame:
-    """Per UTC day and channel: hits, distinct videos and distinct queries."""
+DAILY_HIT_KEYS = ["day", "channel_id", "video_id", "query_idx"]
+
+
+def daily_video_hits_stream(log_stream: DataFrame) -> DataFrame:
+    """Hits per UTC day, channel, video and query.
+
+    A state row is a count, so it stays small however many videos a channel has.
+    """
     hits = responses.video_search_hits(distinct_requests(log_stream), dedupe=False)
     return (
         hits.where(F.col("channel_id").isNotNull())
-        .groupBy(utc_date("requested_at").alias("day"), "channel_id")
-        .agg(
-            F.count("*").alias("hits"),
-            F.size(F.collect_set("video_id")).cast("long").alias("distinct_videos"),
-            F.size(F.collect_set("query_idx")).cast("long").alias("queries"),
-        )
+        .groupBy(utc_date("requested_at").alias("day"), "channel_id", "video_id", "query_idx")
+        .agg(F.count("*").alias("hits"))
+    )
+
+
+def daily_channel_hits(video_hits: DataFrame) -> DataFrame:
+    """Per UTC day and channel: hits, distinct videos and distinct queries, from the stream's table."""
+    return video_hits.groupBy("day", "channel_id").agg(
+        F.sum("hits").alias("hits"),
+        F.count_distinct("video_id").alias("distinct_videos"),
+        F.count_distinct("query_idx").alias("queries"),
     )
 
 

@@ -3,8 +3,8 @@
 Without a transactional table format on the classpath, two small layouts
 give atomic, idempotent commits on any Hadoop-compatible file system:
 
-- :class:`KeyedTable` holds one row per key. Rows are hashed into a fixed
-  number of buckets; a merge rewrites only the buckets a batch touches, into
+- :class:`KeyedTable` holds one row per key. Rows are hashed into
+  buckets, whose number is set when the table is made; a merge rewrites only the buckets a batch touches, into
   a folder named after the batch, and then publishes a manifest that maps
   every bucket to its current folder. Readers follow the newest manifest,
   so a half-written batch is never visible, and replaying a batch id
@@ -88,6 +88,10 @@ class KeyedTable:
     ``combine`` reduces the union of current and incoming rows to one row
     per key; the default keeps the greatest row by ``order`` (then by the
     other columns), which makes every merge order- and replay-independent.
+
+    The first commit fixes the number of ``buckets`` (by default one per
+    shuffle partition); later merges take it from the manifest. Large buckets
+    are written by several tasks.
     """
 
     def __init__(
@@ -97,7 +101,7 @@ class KeyedTable:
         keys: list[str],
         schema: T.StructType,
         order: list[str] | None = None,
-        buckets: int = 16,
+        buckets: int | None = None,
         combine: Callable[[DataFrame], DataFrame] | None = None,
     ):
         self.spark = spark
@@ -105,7 +109,7 @@ class KeyedTable:
         self.keys = keys
         self.schema = schema
         self.order = order or []
-        self.buckets = buckets
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.combine = combine or (lambda df: latest_per_key(df, self.keys, self.order, self.schema.fieldNames()))
         self.fs = FileSystem(spark, self.root)
 
@@ -121,12 +125,16 @@ class KeyedTable:
         return sorted(int(n[:-5]) for n in self.fs.list_names(self._manifest_dir()) if n.endswith(".json"))
 
     def manifest(self, before: int | None = None) -> dict[str, str]:
-        """Bucket → folder map of the newest commit (older than ``before`` if given)."""
+        """Bucket → folder map of the newest commit (older than ``before`` if given).
+
+        Also takes over that commit's number of buckets.
+        """
         ids = [b for b in self.committed_batches() if before is None or b < before]
         if not ids:
             return {}
-        text = self.fs.read_text(f"{self._manifest_dir()}/{self._manifest_name(ids[-1])}")
-        return json.loads(text)["buckets"]
+        found = json.loads(self.fs.read_text(f"{self._manifest_dir()}/{self._manifest_name(ids[-1])}"))
+        self.buckets = found["bucket_count"]
+        return found["buckets"]
 
     # reading -----------------------------------------------------------
 
@@ -159,12 +167,12 @@ class KeyedTable:
                 old = self._read_paths(old_paths).withColumn(BUCKET, self.bucket_of())
                 merged = self.combine(old.unionByName(incoming).drop(BUCKET)).withColumn(BUCKET, self.bucket_of())
                 out = f"{self.root}/data/batch={batch_id}"
-                merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(out)
+                merged.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(out)
                 for b in touched:
                     current[str(b)] = f"data/batch={batch_id}/{BUCKET}={b}"
             self.fs.write_text_atomically(
                 f"{self._manifest_dir()}/{self._manifest_name(batch_id)}",
-                json.dumps({"batch_id": batch_id, "buckets": current}),
+                json.dumps({"batch_id": batch_id, "bucket_count": self.buckets, "buckets": current}),
             )
         finally:
             incoming.unpersist()
@@ -192,6 +200,10 @@ class RunTable:
     def write(self, part: str, df: DataFrame, run_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/{part}/run={run_id}")
 
+    def read_run(self, part: str, schema: T.StructType, run_id: int) -> DataFrame:
+        """What one run has written, committed or not."""
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{part}/run={run_id}")
+
     def commit(self, run_id: int) -> None:
         self.fs.write_text_atomically(f"{self.root}/_commits/{run_id}", str(run_id))
 

@@ -128,12 +128,12 @@ def test_daily_hits_stream_equals_batch(spark, odd, tmp_dir):
 
     def build(stream):
         return streams.aggregate_stream(
-            streams.daily_channel_hits_stream(stream), ["day", "channel_id"], f"{tmp_dir}/t", f"{tmp_dir}/c"
+            streams.daily_video_hits_stream(stream), streams.DAILY_HIT_KEYS, f"{tmp_dir}/t", f"{tmp_dir}/c"
         )
 
     table = _log_stream_runs(spark, tmp_dir, log, build)
     want = analytics.daily_channel_hits(responses.video_search_hits(log))
-    assert diff_rows(table.read().drop(streams.BATCH_COLUMN).collect(), want.collect()) is None
+    assert diff_rows(streams.daily_channel_hits(table.read()).collect(), want.collect()) is None
 
 
 def test_author_stream_equals_batch(spark, odd, tmp_dir):
@@ -147,3 +147,12 @@ def test_author_stream_equals_batch(spark, odd, tmp_dir):
     posts = discovery.post_hits(responses.web_search_hits(log))
     want = posts.groupBy("author").agg(F.count("url").alias("appearances"))
     assert diff_rows(table.read().drop(streams.BATCH_COLUMN).collect(), want.collect()) is None
+
+
+def test_keyed_table_keeps_its_number_of_buckets(spark, tmp_dir):
+    rows = spark.range(2_000).select("id", F.lit(1).alias("version"))
+    KeyedTable(spark, f"{tmp_dir}/t", ["id"], rows.schema, ["version"], buckets=40).merge(rows, 0)
+    again = KeyedTable(spark, f"{tmp_dir}/t", ["id"], rows.schema, ["version"], buckets=3)
+    again.merge(rows.where("id < 500").withColumn("version", F.lit(2)), 1)
+    assert again.buckets == len(again.manifest()) == 40
+    assert diff_rows(again.read().groupBy("version").count().collect(), [(1, 1_500), (2, 500)]) is None
