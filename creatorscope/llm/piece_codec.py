@@ -91,6 +91,9 @@ class PieceCodec:
         self.compatible = _Memory(self._compatible)
         self.encoded = _Memory(self._encode_stretch)
         self.inner = _Memory(self._encode_part)
+        self.last = _Memory(self._last_piece)
+        self.packed = _Memory(lambda piece: array("i", self._ids_of(piece)).tobytes())
+        self.endings = {p[i:] for p in self.ids for i in range(len(p))}
         self.surfaces = [
             bytes([self.bytes.index(i)]) if p.type == BYTE else b"" if p.type == CONTROL else " ⁇ ".encode() if p.type == UNKNOWN else p.piece.replace(SPACE, " ").encode()
             for i, p in enumerate(proto.pieces)
@@ -142,6 +145,8 @@ class PieceCodec:
 
     def _encode_stretch(self, text: str) -> bytes:
         """Encode the parts between characters that stand side by side in no piece."""
+        if self.kind == BPE and len(text) <= self.longest:
+            return self._encode_short(text)
         bigrams = self.bigrams
         cuts = [i for i, pair in enumerate(map(add, text, text[1:]), 1) if pair not in bigrams]
         if not cuts:
@@ -149,8 +154,9 @@ class PieceCodec:
         return b"".join([self.inner[text[a:b]] for a, b in zip([0, *cuts], [*cuts, len(text)], strict=True)])
 
     def _encode_part(self, text: str) -> bytes:
-        short = self.kind == BPE and len(text) <= self.longest
-        return array("i", self._at_once(text) if short else self.path(text)).tobytes()
+        if self.kind == BPE and len(text) <= self.longest:
+            return self._encode_short(text)
+        return array("i", self.path(text)).tobytes()
 
     def _ids_of(self, piece: str) -> list[int]:
         if piece in self.ids:
@@ -170,28 +176,31 @@ class PieceCodec:
                 yield from self._committed(text, base, lengths, boundary)
                 base, lengths, state = base + boundary, lengths[boundary:], state[boundary:]
 
-    def _at_once(self, text: str) -> list[int]:
-        """``path`` for a text no longer than the window: only the positions its own path may pass are solved."""
-        ids, edges, compatible, solved = self.ids, self.edges, self.compatible, {}
-
-        def last_piece(end: int) -> str:
-            for start in range(end):
-                piece = text[start:end]
-                if piece in ids:
-                    if not start:
-                        if edges[piece] is not None:
-                            break
-                    elif compatible[solved.get(start) or last_piece(start), piece]:
-                        break
-            solved[end] = piece
-            return piece
-
-        out, end = [], len(text)
-        while end:
-            piece = solved.get(end) or last_piece(end)
-            out.append(piece)
-            end -= len(piece)
-        return [i for piece in reversed(out) for i in self._ids_of(piece)]
+    def _last_piece(self, text: str) -> str:
+        """The last piece of the one valid path through a text of at most the longest piece's length.
+
+        It depends on nothing that follows, so words that begin alike share it.
+        """
+        ids, found = self.ids, []
+        for start in range(len(text) - 1, -1, -1):
+            piece = text[start:]
+            if piece not in self.endings:
+                break
+            if piece in ids:
+                found.append((start, piece))
+        for start, piece in reversed(found):
+            if self.compatible[self.last[text[:start]], piece] if start else self.edges[piece] is not None:
+                return piece
+        return text[-1]
+
+    def _encode_short(self, text: str) -> bytes:
+        """``path`` for a text within the window: only the positions its own path may pass are solved."""
+        packed, piece = self.packed, self._last_piece(text)
+        out = packed[piece]
+        while text := text[: -len(piece)]:
+            piece = self.last[text]
+            out = packed[piece] + out
+        return out
 
     def _best_start(self, text: str, base: int, end: int, scores: list[float]) -> tuple[int, float]:
         """Where the last piece of the best-scoring path to ``end`` starts, and that path's score."""
@@ -231,7 +240,7 @@ class PieceCodec:
 
     def forget(self) -> None:
         """Drop all remembered stretches."""
-        for memory in (self.encoded, self.inner, self.compatible):
+        for memory in (self.encoded, self.inner, self.last, self.compatible):
             memory.clear()
             memory.older.clear()
 
