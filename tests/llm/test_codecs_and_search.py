@@ -95,6 +95,27 @@ def test_replies_follow_what_they_quote(spark):
     ]
     got = quoted_threads.conversations(spark.createDataFrame(messages, "message_id long, role string, text string")).collect()
     assert sorted((r.conversation_id, r.position, r.message_id, r.reply_to) for r in got) == [
-        (1, 1, 1, None), (1, 2, 2, 1), (1, 3, 3, 2), (4, 1, 4, None), (4, 2, 7, 4), (5, 1, 5, None), (6, 1, 6, None), (8, 1, 8, None),
+        (1, 1, 1, None), (1, 2, 2, 1), (1, 3, 3, 2), (4, 1, 4, None), (5, 1, 5, None), (6, 1, 6, None), (6, 2, 7, 6), (8, 1, 8, None),
     ]
     assert {r.message_id: r.text.strip() for r in got}[3] == "Thanks."
+
+
+def _replies(spark, texts):
+    table = spark.createDataFrame(list(enumerate(texts, 1)), "message_id long, text string").withColumn("role", F.lit("a"))
+    return {r.message_id: (r.conversation_id, r.reply_to) for r in quoted_threads.conversations(table).collect()}
+
+
+def test_equal_messages_are_told_apart_by_their_own_quotes(spark):
+    # Invented messages; the two threads share their first and third text.
+    texts = [
+        "Hello", "Hello", "> Hello\nTea?", "> Hello\nCake?", ">> Hello\n> Tea?\nThanks", ">> Hello\n> Cake?\nThanks",
+        ">>> Hello\n>> Tea?\n> Thanks\nBye", ">> Cake?\n> Thanks\nSee you",
+    ]
+    got = _replies(spark, texts)
+    assert {k: v[1] for k, v in got.items()} == {1: None, 2: None, 3: 2, 4: 2, 5: 3, 6: 4, 7: 5, 8: 6}
+
+
+def test_deeper_quotes_lead_past_an_empty_message(spark):
+    # Invented messages: the second is empty but quotes, the fifth is empty and does not.
+    got = _replies(spark, ["Who?", "> Who?\n", "> > Who?\nNobody?", "Where?", None, "> > Where?\nHere"])
+    assert got == {1: (1, None), 2: (1, 1), 3: (1, 2), 4: (4, None), 5: (5, None), 6: (4, 4)}
