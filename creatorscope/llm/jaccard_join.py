@@ -132,7 +132,7 @@ def _to_regions(size: int, least: Fraction, bits: int):
             spread = (hashing.mixed(digests.view(np.uint64)) >> np.uint64(64 - bits)).astype(np.int32)
             empty = pa.nulls(len(n), pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(spread), empty, empty, empty, empty, batch.column("doc"), pa.array(n, pa.int64()), pa.array(digests)], _COLUMNS
+                [pa.array(spread), empty, empty, empty, empty, batch.column("doc"), batch.column("text_hash"), pa.array(n, pa.int64()), pa.array(digests)], _COLUMNS
             )
             once = np.zeros(len(n), bool)
             once[np.unique(digests, return_index=True)[1]] = True
@@ -143,13 +143,13 @@ def _to_regions(size: int, least: Fraction, bits: int):
                 keys, sketches, sets, allowed = _region_entries(shingles[used], owner[used], np.where(members, n, 0), parts, least)
                 packed = packing.by_bucket(keys, bits, {"keys": keys, "sketches": sketches, "digests": digests[sets], "allowed": allowed})
                 none = pa.nulls(len(packed), pa.int64())
-                yield pa.RecordBatch.from_arrays([*packed.columns, none, none, none], _COLUMNS)
+                yield pa.RecordBatch.from_arrays([*packed.columns, none, none, none, none], _COLUMNS)
 
     return run
 
 
-_COLUMNS = ["bucket", "keys", "sketches", "digests", "allowed", "doc", "n", "digest"]
-_SCHEMA = "bucket int, keys binary, sketches binary, digests binary, allowed binary, doc long, n long, digest long"
+_COLUMNS = ["bucket", "keys", "sketches", "digests", "allowed", "doc", "text_hash", "n", "digest"]
+_SCHEMA = "bucket int, keys binary, sketches binary, digests binary, allowed binary, doc long, text_hash long, n long, digest long"
 
 
 def _meet(bucket: pa.Table) -> pa.Table:
@@ -174,9 +174,9 @@ def _meet(bucket: pa.Table) -> pa.Table:
         links.append(at + spanning_links(n, lambda x, y, at=at: near(at + x, at + y)))
     found = np.unique(digests[np.concatenate(links)], axis=0)
     none = pa.nulls(len(found), pa.int64())
-    linked = pa.table([found[:, 0], found[:, 1], none, none, none], ["src", "dst", "doc", "n", "digest"])
+    linked = pa.table([found[:, 0], found[:, 1], none, none, none, none], ["src", "dst", "doc", "text_hash", "n", "digest"])
     none = pa.nulls(len(own), pa.int64())
-    return pa.concat_tables([linked, pa.table([none, none, own["doc"], own["n"], own["digest"]], linked.column_names)])
+    return pa.concat_tables([linked, pa.table([none, none, own["doc"], own["text_hash"], own["n"], own["digest"]], linked.column_names)])
 
 
 def _with_shingles(size: int):
@@ -272,19 +272,21 @@ def similar_documents(docs: DataFrame, words: int = 5, least: Fraction = Fractio
     spark = docs.sparkSession
     # Four buckets for each one needed, as a bucket is sorted whole in a task's memory.
     bits = packing.bucket_bits(spark) + 2
-    texts = docs.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text"))
+    texts = docs.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text")).withColumn("text_hash", F.xxhash64("text"))
     met = session.materialise(
         texts.mapInArrow(_to_regions(words, least, bits), _SCHEMA)
         .groupBy("bucket")
-        .applyInArrow(_meet, "src long, dst long, doc long, n long, digest long"),
+        .applyInArrow(_meet, "src long, dst long, doc long, text_hash long, n long, digest long"),
         "regions",
     )
-    sets = met.where("digest is not null").select("doc", "n", "digest")
+    sets = met.where("digest is not null").select("doc", "text_hash", "n", "digest")
     groups = session.materialise(connected_components(met.where("src is not null").select("src", "dst")), "groups")
     sizes = groups.groupBy("component").agg(F.count("*").alias("members"))
-    one_each = sets.where("n > 0").groupBy("digest").agg(F.min("doc").alias("doc"))
-    chosen = groups.withColumnRenamed("node", "digest").join(one_each, "digest")
-    members = texts.join(chosen, "doc").select("component", "digest", "text").mapInArrow(_with_shingles(words), "component long, digest long, shingles binary")
+    # An id may be null or shared by different texts, so a set's text is found by its id and its own hash.
+    one_each = sets.where("n > 0").groupBy("digest").agg(F.min(F.struct(F.col("doc").isNull(), "doc", "text_hash")).alias("one"))
+    chosen = groups.withColumnRenamed("node", "digest").join(one_each, "digest").select("component", "digest", F.col("one.doc").alias("_doc"), F.col("one.text_hash").alias("_text_hash"))
+    same = (F.col("text_hash") == F.col("_text_hash")) & F.col("doc").eqNullSafe(F.col("_doc"))
+    members = texts.join(chosen, same).select("component", "digest", "text").mapInArrow(_with_shingles(words), "component long, digest long, shingles binary")
     members = session.materialise(members.dropDuplicates(["digest"]).join(sizes, "component"), "members")
     links = (
         members.where(F.col("members") <= TASK_MEMBERS)

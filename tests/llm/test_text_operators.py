@@ -74,6 +74,20 @@ def test_similar_documents_are_connected(docs, rows, size, least, members, monke
     assert got == _components(rows, size, least)
 
 
+@pytest.mark.parametrize("members", [4096, 2])
+def test_similar_documents_with_null_and_shared_ids(spark, members, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TASK_MEMBERS", members)
+    # Invented texts: eight groups of four near copies; one of each has no id, and one shares its id with a lone text.
+    text = lambda g, k: " ".join(f"g{g}w{i}" for i in range(200)) + f" end{k}"
+    rows = [(None if k == g % 4 else 10 * g + k, text(g, k)) for g in range(8) for k in range(4)]
+    rows += [(10 * g + (g + 1) % 4, f"alone {g} " + " ".join(f"z{g}y{i}" for i in range(50))) for g in range(8)]
+    got = jaccard_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    least = {g: min(10 * g + k for k in range(4) if k != g % 4) for g in range(8)}
+    want = [(i, 197, None if i is None else least[i // 10]) for i, _ in rows[:32]] + [(i, 48, i) for i, _ in rows[32:]]
+    order = lambda r: (r[0] is None, r[0] or 0, r[1])
+    assert sorted(map(tuple, got), key=order) == sorted(want, key=order)
+
+
 def test_rules_measure_and_policies_judge(docs, rows):
     got = {r.doc_id: r for r in quality_rules.ledger(docs).withColumn("basic", quality_rules.passes("basic")).collect()}
     for i, text, *_ in rows:
