@@ -12,23 +12,36 @@ from pyspark.sql import functions as F
 
 from creatorscope import session
 from creatorscope.llm import jaccard_join, mixing, piece_codec, quality_classifier, substring_dedup
+from creatorscope.operators.ranking import global_rank
 from creatorscope.sources.tables import read_table
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Give each row a ``_number`` of its own, in the order of ids; rows without an id come last.
+
+    Ids may be missing, repeated or shared by different texts, so the stages
+    that compare documents tell them apart by this number.
+    """
+    placed = docs.withColumn("_place", F.monotonically_increasing_id())
+    return global_rank(placed, [F.col("doc_id").asc_nulls_last(), F.col("_place")], "_number").drop("_place")
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     return quality_classifier.classify(docs).where("good").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of documents linked by four fifths of their five-word shingles, keep the one with the smallest id."""
-    groups = jaccard_join.similar_documents(docs)
-    return docs.join(groups.where("component_id < doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Of documents linked by four fifths of their five-word shingles, keep one row, that with the smallest id."""
+    rows = numbered(docs)
+    groups = jaccard_join.similar_documents(rows, doc_id="_number")
+    later = groups.where("component_id < doc_id").select(F.col("doc_id").alias("_number"))
+    return rows.join(later, "_number", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document holds; drop what is then empty."""
-    cut = substring_dedup.remove_repeated_passages(docs).where("n_removed = 0 or n_removed < n_words")
+    cut = substring_dedup.remove_repeated_passages(numbered(docs), doc_id="_number").where("n_removed = 0 or n_removed < n_words")
     cut = cut.withColumn("text", F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
