@@ -137,13 +137,15 @@ def _to_regions(size: int, least: Fraction, bits: int):
             once = np.zeros(len(n), bool)
             once[np.unique(digests, return_index=True)[1]] = True
             owner = np.repeat(np.arange(len(n)), n)
-            partner = _parts(n * least.denominator // least.numerator)
-            for parts, members in ((_parts(n), once), (partner, once & (partner > _parts(n)))):
+            # Sets that can be linked must be cut alike once: from a set's own number of parts to that of its largest partner.
+            parts, partner = _parts(n), _parts(n * least.denominator // least.numerator)
+            while (members := once & (parts <= partner)).any():
                 used = members[owner]
                 keys, sketches, sets, allowed = _region_entries(shingles[used], owner[used], np.where(members, n, 0), parts, least)
                 packed = packing.by_bucket(keys, bits, {"keys": keys, "sketches": sketches, "digests": digests[sets], "allowed": allowed})
                 none = pa.nulls(len(packed), pa.int64())
                 yield pa.RecordBatch.from_arrays([*packed.columns, none, none, none, none], _COLUMNS)
+                parts = parts * 2
 
     return run
 

@@ -74,6 +74,14 @@ def test_similar_documents_are_connected(docs, rows, size, least, members, monke
     assert got == _components(rows, size, least)
 
 
+def test_sets_of_unlike_size_are_linked_at_a_low_threshold(spark):
+    # Invented texts: in each pair the shorter lies wholly in the longer.
+    text = lambda pair, n: " ".join(f"p{pair}w{i}" for i in range(n))
+    rows = [(2 * pair + k, text(pair, n)) for pair, sizes in enumerate([(64, 128), (150, 300), (110, 430), (110, 450)]) for k, n in enumerate(sizes)]
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), 1, Fraction(1, 4)).collect()}
+    assert got == _components(rows, 1, Fraction(1, 4))
+
+
 @pytest.mark.parametrize("members", [4096, 2])
 def test_similar_documents_with_null_and_shared_ids(spark, members, monkeypatch):
     monkeypatch.setattr(jaccard_join, "TASK_MEMBERS", members)
