@@ -125,6 +125,14 @@ def words_of(texts: pa.Array, lower: bool = False) -> Words:
     return Words(data, offsets, starts, ends, np.searchsorted(starts, offsets), mixed(hashes))
 
 
+def folded(words: Words) -> np.ndarray:
+    """The bytes of all words, one after another, with A-Z as a-z."""
+    lengths = words.ends - words.starts
+    ahead = np.cumsum(lengths) - lengths
+    data = words.data[np.arange(lengths.sum()) + np.repeat(words.starts - ahead, lengths)]
+    return np.where((data >= ord("A")) & (data <= ord("Z")), data + np.uint8(32), data)
+
+
 def windows(hashes: np.ndarray, size: int) -> np.ndarray:
     """The hash of each run of ``size`` consecutive words, by its first word."""
     n = len(hashes) - size + 1

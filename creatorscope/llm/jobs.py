@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creatorscope.llm import jaccard_join, language_model, mixing, piece_codec, quality_classifier, quality_rules, substring_dedup, vector_search
+from creatorscope.llm import jaccard_join, language_model, mixing, piece_codec, quality_classifier, quality_rules, simhash, source_divergence, substring_dedup, vector_search
 from creatorscope.sources.tables import read_table
 
 
@@ -72,3 +72,13 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probability of every document under a model trained on nine tenths of them."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return language_model.score_documents(docs, F.crc32(F.col("doc_id").cast("string")) % 10 == 0)
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far apart each language's sources are, and the terms that mark each source."""
+    return source_divergence.audit(read_table(spark, data_dir, "documents").select("lang", "source", "text"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint and the group of near duplicates that it belongs to."""
+    return simhash.similar_documents(read_table(spark, data_dir, "documents").select("doc_id", "text"))
