@@ -12,7 +12,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creatorscope.llm import jaccard_join, language_model, mixing, piece_codec, quality_classifier, quality_rules, simhash, source_divergence, substring_dedup, vector_search
+from creatorscope import session
+from creatorscope.llm import jaccard_join, language_model, mixing, piece_codec, quality_classifier, quality_rules, simhash, source_divergence, substring_dedup, token_alignment, vector_search
 from creatorscope.sources.tables import read_table
 
 
@@ -82,3 +83,16 @@ def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint and the group of near duplicates that it belongs to."""
     return simhash.similar_documents(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual that is in the corpus.
+
+    ``groups_sha256`` digests the groups; it is empty for a document without tokens.
+    """
+    models = token_alignment.read_models()
+    aligned = token_alignment.align_texts(read_table(spark, data_dir, "documents"), models)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    stored = session.materialise(aligned.select("*", digest).drop("groups"), "aligned-tokens")
+    linked = token_alignment.look_up_links(stored, token_alignment.vocabulary_size(models[1]))
+    return linked.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

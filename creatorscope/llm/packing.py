@@ -25,14 +25,14 @@ def bucket_bits(spark: SparkSession) -> int:
     return max(4, (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that one slice holds about ``SLICE_BYTES`` of text, or one long text."""
+def slices(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that one slice holds about ``size`` bytes of text, or one long text."""
     for batch in batches:
         sizes = np.cumsum(pc.binary_length(batch.column(text)).fill_null(0).to_numpy(zero_copy_only=False))
         at = 0
         while at < batch.num_rows:
             low = sizes[at - 1] if at else 0
-            to = max(at + 1, int(np.searchsorted(sizes, low + SLICE_BYTES, side="right")))
+            to = max(at + 1, int(np.searchsorted(sizes, low + size, side="right")))
             yield batch.slice(at, to - at)
             at = to
     # The worker process lives on for other tasks; give back what Arrow keeps for itself.
