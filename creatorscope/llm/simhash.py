@@ -84,38 +84,42 @@ def fingerprint(text: str | Column, size: int = 3) -> Column:
 
 
 def _segments(value: Column, bits: int) -> Column:
-    """The lower and the upper half of a value of ``2 * bits`` bits, each with its number."""
-    low, high = value.bitwiseAND((1 << bits) - 1), F.shiftrightunsigned(value, bits)
-    return F.array(F.struct(F.lit(0).alias("part"), low.alias("value"), high.alias("rest")), F.struct(F.lit(1).alias("part"), high.alias("value"), low.alias("rest")))
+    """The lower and the upper half of a value of ``2 * bits`` bits, each marked with its place above its bits."""
+    return F.array(value.bitwiseAND((1 << bits) - 1), F.shiftrightunsigned(value, bits).bitwiseOR(F.lit(1 << bits)))
 
 
 def _masks(bits: int) -> Column:
     return F.array(*[F.lit(1 << i).cast("long") for i in range(bits)])
 
 
+def _quarters(fingerprint: str) -> Column:
+    """The two quarters of the half that ``entry`` does not fix."""
+    value = F.col(fingerprint)
+    other = F.when(F.col("entry") < 1 << 32, F.shiftrightunsigned(value, 32)).otherwise(value.bitwiseAND((1 << 32) - 1))
+    return F.explode(_segments(other, 16)).alias("quarter")
+
+
 def near_pairs(prints: DataFrame, crowd: int = CROWD) -> DataFrame:
     """All pairs of the distinct ``fingerprint`` values within ``MOST_BITS`` bits, as ``src`` and ``dst``.
 
     A pair may come more than once.
     """
-    halves = prints.select("fingerprint", F.explode(_segments(F.col("fingerprint"), 32)).alias("half")).select("fingerprint", "half.*")
-    fewer = F.transform(F.filter(_masks(32), lambda m: F.col("value").bitwiseAND(m) != 0), lambda m: F.col("value") - m)
-    asked = halves.select(F.col("fingerprint").alias("asking"), "part", F.explode(F.concat(F.array("value"), fewer)).alias("value"), F.col("rest").alias("asking_rest"))
-    sizes = halves.groupBy("part", "value").agg(F.count("*").alias("size"))
-    met = asked.join(sizes, ["part", "value"])
-    near = F.bit_count(F.col("asking").bitwiseXOR(F.col("fingerprint"))) <= MOST_BITS
+    index = prints.select("fingerprint", F.explode(_segments(F.col("fingerprint"), 32)).alias("entry"))
+    sizes = index.groupBy("entry").agg(F.count("*").alias("size"))
+    own = prints.select(F.col("fingerprint").alias("asking"), F.explode(_segments(F.col("fingerprint"), 32)).alias("own"))
+    fewer = F.transform(F.filter(_masks(32), lambda m: F.col("own").bitwiseAND(m) != 0), lambda m: F.col("own") - m)
+    asked = own.select("asking", "own", F.explode(F.concat(F.array("own"), fewer)).alias("entry")).select("asking", "entry", (F.col("own") == F.col("entry")).alias("same"))
+    # Few of the values asked for are in the index, and most of these are the asking fingerprint's own.
+    met = session.materialise(asked.join(sizes, "entry").where("size > 1 or not same").drop("same"), "index-matches")
+
+    near = (F.bit_count(F.col("asking").bitwiseXOR(F.col("fingerprint"))) <= MOST_BITS) & (F.col("asking") != F.col("fingerprint"))
+    few = met.where(F.col("size") <= crowd).join(index, "entry")
+    crowded = index.join(sizes.where(F.col("size") > crowd), "entry").select("fingerprint", "entry", _quarters("fingerprint"))
+    asking = met.where(F.col("size") > crowd).select("asking", "entry", _quarters("asking"))
+    around = F.concat(F.array("quarter"), F.transform(_masks(16), lambda m: F.col("quarter").bitwiseXOR(m)))
+    many = asking.select("asking", "entry", F.explode(around).alias("quarter")).join(crowded, ["entry", "quarter"])
     pair = [F.col("asking").alias("src"), F.col("fingerprint").alias("dst")]
-    few = met.where(F.col("size") <= crowd).join(halves, ["part", "value"])
-
-    crowded = halves.join(sizes.where(F.col("size") > crowd), ["part", "value"])
-    quarters = crowded.select("fingerprint", "part", "value", F.explode(_segments(F.col("rest"), 16)).alias("q"))
-    quarters = quarters.select("fingerprint", "part", "value", F.col("q.part").alias("quarter"), F.col("q.value").alias("quarter_value"))
-    asking = met.where(F.col("size") > crowd).select("asking", "part", "value", F.explode(_segments(F.col("asking_rest"), 16)).alias("q"))
-    around = F.concat(F.array("q.value"), F.transform(_masks(16), lambda m: F.col("q.value").bitwiseXOR(m)))
-    asking = asking.select("asking", "part", "value", F.col("q.part").alias("quarter"), F.explode(around).alias("quarter_value"))
-    many = asking.join(quarters, ["part", "value", "quarter", "quarter_value"])
-    differ = F.col("asking") != F.col("fingerprint")
-    return few.where(near & differ).select(*pair).unionByName(many.where(near & differ).select(*pair))
+    return few.where(near).select(*pair).unionByName(many.where(near).select(*pair))
 
 
 def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
