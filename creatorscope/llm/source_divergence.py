@@ -2,13 +2,14 @@
 
 Words repeat far more often than texts, so the texts are never tokenised whole:
 
-1. **Chunks.** Each task counts the runs between white space per document and
-   packs the counts into one row for each language and chunk: its occurrences by
-   source, how many documents hold it and, if these are fewer than the threshold,
-   which.
-2. **Terms.** Each distinct chunk is cut into terms once and these are joined back
-   to the counts. A chunk that enough documents hold settles that its terms are
-   kept; only for rarer chunks are the distinct documents of a term counted.
+1. **Chunks.** Each task counts the runs between white space per document, with A-Z
+   as a-z, and packs the counts into one row for each language and chunk: its
+   occurrences by source, how many documents hold it and, if these are fewer than the
+   threshold, which.
+2. **Terms.** Each distinct chunk of a language is cut into terms once and these
+   are joined back to the counts. The documents that hold its chunks bound how many
+   hold a term; only where the threshold lies between the bounds are the distinct
+   documents counted.
 3. **Shares.** Every source and every language gives each kept term a smoothed
    share. Terms that a source lacks all have the same share, so two sources are
    compared by the terms they hold, and the rest is added by number.
@@ -30,16 +31,13 @@ from creatorscope.llm import packing
 
 #: Runs of letters; every character beyond ASCII counts as one.
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Shares are whole numbers of billionths; so many occurrences are added to each term's.
 UNIT, ADDED = 1_000_000_000, 5
 #: Counts that a task gathers before it passes them on, rows passed on at a time, and bytes of text split at a time.
 HELD_COUNTS, BATCH_ROWS, PIECE_BYTES = 1 << 21, 1 << 15, 1 << 20
-#: Map tasks whose lists of documents are united before those of other tasks.
-TASKS_TOGETHER = 1000
 
 _SPACE = re.compile(rb"[\x09-\x0D\x20]")
-_COUNTS = "lang string, chunk binary, part int, held long, docs array<long>, sources array<long>, times array<long>"
+_COUNTS = "lang string, chunk binary, held long, docs array<long>, sources array<long>, times array<long>"
 
 
 def _pieces(text: bytes) -> Iterator[bytes]:
@@ -62,14 +60,14 @@ class _Gathered:
 
     def add(self, doc: tuple[str, int, int], text: bytes) -> None:
         counts = Counter()
-        for piece in _pieces(text):
+        for piece in _pieces(text.lower()):
             counts.update(piece.split())
         self.ids.append(np.fromiter(map(self.chunks.__getitem__, counts), np.int64, len(counts)))
         self.times.append(np.fromiter(counts.values(), np.int64, len(counts)))
         self.docs.append(doc)
         self.size += len(counts)
 
-    def rows(self, part: int, least: int) -> Iterator[pa.RecordBatch]:
+    def rows(self, least: int) -> Iterator[pa.RecordBatch]:
         """One row for each language and chunk."""
         if not self.size:
             return
@@ -90,13 +88,12 @@ class _Gathered:
             [
                 pa.array(langs[row[heads] % len(langs)], pa.string()),
                 pa.array(list(self.chunks), pa.binary()).take(pa.array(row[heads] // len(langs))),
-                pa.array(np.full(len(heads), part, np.int32)),
                 pa.array(held),
                 lists(np.cumsum(held * few), np.array(docs, np.int64)[doc[np.repeat(few, held)]]),
                 lists(per_source, sources[source[doc[shared]]]),
                 lists(per_source, np.add.reduceat(times, shared)),
             ],
-            ["lang", "chunk", "part", "held", "docs", "sources", "times"],
+            ["lang", "chunk", "held", "docs", "sources", "times"],
         )
         for at in range(0, len(batch), BATCH_ROWS):
             yield batch.slice(at, BATCH_ROWS)
@@ -104,23 +101,22 @@ class _Gathered:
 
 def _count_chunks(least: int, most: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gathered, part = _Gathered(), 0
+        gathered = _Gathered()
         for batch in packing.slices(batches):
-            part = batch.column("part")[0].as_py()
             docs = zip(*(batch.column(c).to_pylist() for c in ("lang", "source", "doc")), strict=True)
             for doc, text in zip(docs, batch.column("text").cast(pa.binary()), strict=True):
                 gathered.add(doc, text.as_py() or b"")
                 if gathered.size > most:
-                    yield from gathered.rows(part, least)
+                    yield from gathered.rows(least)
                     gathered = _Gathered()
-        yield from gathered.rows(part, least)
+        yield from gathered.rows(least)
 
     return run
 
 
 def terms_of(chunk: str | Column) -> Column:
-    """The terms of a text in order, repeats included, with A-Z as a-z."""
-    return F.regexp_extract_all(F.translate(chunk, UPPER, LOWER), F.lit(TERM), F.lit(0))
+    """The terms of a chunk in order, repeats included."""
+    return F.regexp_extract_all(chunk, F.lit(TERM), F.lit(0))
 
 
 def term_counts(docs: DataFrame, least: int) -> DataFrame:
@@ -128,19 +124,20 @@ def term_counts(docs: DataFrame, least: int) -> DataFrame:
 
     ``docs`` has ``lang`` and ``text``, and ``source`` as a number.
     """
-    rows = docs.select("lang", "source", "text", F.monotonically_increasing_id().alias("doc"), (F.spark_partition_id() / TASKS_TOGETHER).cast("int").alias("part"))
+    rows = docs.select("lang", "source", "text", F.monotonically_increasing_id().alias("doc"))
     counted = session.materialise(rows.mapInArrow(_count_chunks(least, HELD_COUNTS), _COUNTS), "chunk-counts")
-    # Both groupings follow one shuffle by chunk; the first keeps the lists that meet in the second short.
-    united = [F.sum("held").alias("held"), F.slice(F.flatten(F.collect_list("docs")), 1, least).alias("docs")]
-    chunks = counted.select("lang", "chunk", "part", "held", "docs").repartition("chunk").groupBy("lang", "chunk", "part").agg(*united).groupBy("lang", "chunk").agg(*united)
-    chunks = session.materialise(chunks, "chunks")
-    cut = chunks.select("chunk").distinct().select("chunk", F.explode(terms_of(F.col("chunk").cast("string"))).alias("term"))
-    terms = session.materialise(chunks.join(cut, "chunk"), "chunk-terms")
-
-    settled = terms.where(F.col("held") >= least).select("lang", "term").distinct()
-    rarer = terms.where(F.col("held") < least).join(settled, ["lang", "term"], "left_anti").select("lang", "term", F.explode("docs").alias("doc"))
-    counts = rarer.groupBy("lang", "term").agg(F.count_distinct("doc").alias("docs")).where(F.col("docs") >= least)
-    kept = terms.select("lang", "chunk", "term").join(settled.unionByName(counts.select("lang", "term")), ["lang", "term"], "left_semi")
+    chunks = counted.groupBy("lang", "chunk").agg(F.sum("held").alias("held"))
+    terms = session.materialise(chunks.select("*", F.explode(terms_of(F.col("chunk").cast("string"))).alias("term")), "chunk-terms")
+
+    # Between the most documents that hold one of a term's chunks and the sum over all of them lies the number that hold the term.
+    bounds = terms.groupBy("lang", "term").agg(F.max("held").alias("low"), F.sum("held").alias("high")).where(F.col("high") >= least)
+    bounds = session.materialise(bounds, "term-bounds")
+    doubtful = terms.join(bounds.where(F.col("low") < least), ["lang", "term"]).select("lang", "chunk", "term").distinct()
+    holders = counted.select("lang", "chunk", F.explode("docs").alias("doc")).join(doubtful, ["lang", "chunk"])
+    settled = holders.groupBy("lang", "term").agg(F.count_distinct("doc").alias("docs")).where(F.col("docs") >= least)
+    kept = bounds.where(F.col("low") >= least).select("lang", "term").unionByName(settled.select("lang", "term"))
+
+    kept = terms.select("lang", "chunk", "term").join(kept, ["lang", "term"], "left_semi")
     found = counted.select("lang", "chunk", F.arrays_zip("sources", "times").alias("by_source")).join(kept, ["lang", "chunk"])
     found = found.select("lang", "term", F.explode("by_source").alias("by"))
     return found.groupBy("lang", F.col("by.sources").alias("source"), "term").agg(F.sum("by.times").alias("n"))
