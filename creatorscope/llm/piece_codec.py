@@ -27,6 +27,7 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from operator import add
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -35,32 +36,48 @@ from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
 from sentencepiece import sentencepiece_model_pb2
 
+from creatorscope.llm import packing
+
 #: The character that stands for a space in pieces.
 SPACE = "▁"
-#: Stretches (and neighbouring pieces) remembered per task.
-REMEMBERED = 300_000
+#: Bytes that a worker process remembers of solved stretches, all kinds together, and what an entry takes beside its key and value.
+REMEMBERED_BYTES, ENTRY_BYTES = 64 << 20, 120
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
 
 
-class _Memory(dict):
-    """A bounded cache that computes what it lacks.
+class _Budget:
+    """The memory that several caches share.
 
-    When half full it starts afresh and keeps what it had as the older half,
-    from which entries return when they are used again.
+    When half of it is used, all of them start afresh and keep what they had as
+    their older half, from which entries return when they are used again.
     """
 
-    def __init__(self, compute):
+    def __init__(self, most: int):
+        self.most, self.used, self.caches = most, 0, []
+
+    def spend(self, size: int) -> None:
+        self.used += size
+        if 2 * self.used > self.most:
+            self.used = 0
+            for cache in self.caches:
+                cache.older = dict(cache)
+                cache.clear()
+
+
+class _Memory(dict):
+    """A cache that computes what it lacks, within a budget."""
+
+    def __init__(self, compute, budget: _Budget):
         super().__init__()
-        self.compute, self.older = compute, {}
+        self.compute, self.older, self.budget = compute, {}, budget
+        budget.caches.append(self)
 
     def __missing__(self, key):
-        if len(self) >= REMEMBERED // 2:
-            self.older = dict(self)
-            self.clear()
         value = self.older.pop(key, None)
         if value is None:
             value = self.compute(key)
+        self.budget.spend(getsizeof(key) + getsizeof(value) + ENTRY_BYTES)
         self[key] = value
         return value
 
@@ -87,12 +104,13 @@ class PieceCodec:
         inner = "" if crossing else SPACE
         self.stretches = re.compile(f"[{foreign}]|{SPACE}*[^{inner}{foreign}]+|{SPACE}+" if foreign or inner else "(?s).+")
         self.bigrams = {p[i : i + 2] for p in self.ids for i in range(len(p) - 1)}
-        self.edges = _Memory(self._edges)
-        self.compatible = _Memory(self._compatible)
-        self.encoded = _Memory(self._encode_stretch)
-        self.inner = _Memory(self._encode_part)
-        self.last = _Memory(self._last_piece)
-        self.packed = _Memory(lambda piece: array("i", self._ids_of(piece)).tobytes())
+        budget = _Budget(REMEMBERED_BYTES)
+        self.edges = _Memory(self._edges, budget)
+        self.compatible = _Memory(self._compatible, budget)
+        self.encoded = _Memory(self._encode_stretch, budget)
+        self.inner = _Memory(self._encode_part, budget)
+        self.last = _Memory(self._last_piece, budget)
+        self.packed = _Memory(lambda piece: array("i", self._ids_of(piece)).tobytes(), budget)
         self.endings = {p[i:] for p in self.ids for i in range(len(p))}
         self.surfaces = [
             bytes([self.bytes.index(i)]) if p.type == BYTE else b"" if p.type == CONTROL else " ⁇ ".encode() if p.type == UNKNOWN else p.piece.replace(SPACE, " ").encode()
@@ -238,12 +256,6 @@ class PieceCodec:
         for piece in reversed(pieces):
             yield from self._ids_of(piece)
 
-    def forget(self) -> None:
-        """Drop all remembered stretches."""
-        for memory in (self.encoded, self.inner, self.last, self.compatible):
-            memory.clear()
-            memory.older.clear()
-
     def encode(self, text: str) -> bytes:
         """The ids of a text as packed 32-bit integers."""
         return b"".join(map(self.encoded.__getitem__, self.stretches.findall(self.processor.Normalize(text))))
@@ -264,18 +276,22 @@ def read_model(path: str | None = None) -> bytes:
         return f.read()
 
 
+def _encoded(texts: pa.Array, codec: PieceCodec) -> pa.Array:
+    parts = [codec.encode(x.as_py()) if x.is_valid else None for x in texts]
+    offsets = np.r_[0, np.cumsum([len(x or b"") // 4 for x in parts])].astype(np.int32)
+    values = pa.array(np.frombuffer(b"".join(x or b"" for x in parts), np.int32))
+    return pa.ListArray.from_arrays(pa.array(offsets), values, mask=pa.array([x is None for x in parts], pa.bool_()))
+
+
 def encode(text: str | Column, model: bytes) -> Column:
     """The piece ids of each text, an empty list for an empty text and null for null."""
 
     @arrow_udf("array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            parts = [codec(model).encode(x.as_py()) if x.is_valid else None for x in texts]
-            offsets = np.r_[0, np.cumsum([len(x or b"") // 4 for x in parts])].astype(np.int32)
-            values = pa.array(np.frombuffer(b"".join(x or b"" for x in parts), np.int32))
-            yield pa.ListArray.from_arrays(pa.array(offsets), values, mask=pa.array([x is None for x in parts], pa.bool_()))
-        # The worker process lives on for other tasks, which need the memory.
-        codec(model).forget()
+            # A slice at a time, as the ids of a whole batch take several times its memory while they are put together.
+            slices = packing.slices(iter([pa.record_batch([texts], ["text"])]))
+            yield pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *(_encoded(part.column("text"), codec(model)) for part in slices)])
 
     return encoded(text)
 
