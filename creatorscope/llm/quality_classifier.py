@@ -26,10 +26,10 @@ from creatorscope.llm import hashing, packing
 
 #: About how many documents the scorer is fitted on, at most.
 SAMPLE_DOCS = 5_000
-#: The labellers' thresholds are set so that at most this share of good documents gets a
-#: bad vote from any one of them. Without the bound, two labellers that fire together
-#: would make up a class of their own and leave the other faults to the good one.
-FALSE_ALARMS = 0.001
+#: The estimate of how a labeller errs on good documents starts from so many votes, half a one of
+#: them wrong. Votes on thousands of documents outweigh them; on few, they tell a fault that only
+#: one labeller sees from a labeller that errs.
+GOOD_VOTES = 50
 #: Hashed slots of the byte trigrams.
 SLOTS = 2048
 #: Each labeller's conditions for the votes bad and good, given a text's measurements;
@@ -105,25 +105,61 @@ def vote(texts: pa.Array) -> pa.Array:
     return _lists(np.concatenate([ballots(x) for x in _in_slices(texts)]))
 
 
-def posteriors(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> np.ndarray:
-    """Probability of being good for each distinct vote pattern, by expectation-maximisation.
+@dataclass
+class Labellers:
+    """What expectation-maximisation finds out about the labellers.
 
-    A labeller without an opinion tells nothing about a document. Starts from
-    the view that one bad vote makes a document bad, which also fixes which of
-    the two classes is the good one.
+    ``good`` is the probability of being good for each vote pattern; ``on_good`` and
+    ``on_bad`` are how often each labeller is right about documents of that class
+    on which it has an opinion.
     """
-    good = np.where((patterns < 0).any(1), 0.1, 0.9)
+
+    good: np.ndarray
+    on_good: np.ndarray
+    on_bad: np.ndarray
+
+
+def _maximise(patterns: np.ndarray, counts: np.ndarray, faults: int, rounds: int) -> tuple[float, np.ndarray, np.ndarray]:
+    """Fit one class of good documents and ``faults`` classes of bad ones.
+
+    Returns the log-likelihood, each pattern's probability by class, and the
+    chance of a bad vote by class and labeller. Starts from the view that one bad
+    vote makes a document bad, which also fixes which class is the good one; the
+    labellers with the most bad votes start with a class of their own.
+    """
+    bad, voted = patterns < 0, patterns != 0
+    kind = np.empty(patterns.shape[1], np.int64)
+    kind[np.argsort(-(counts @ bad), kind="stable")] = np.minimum(np.arange(patterns.shape[1]), faults - 1)
+    claims = np.stack([bad[:, kind == k].sum(1) for k in range(faults)], 1)
+    by_class = np.where(bad.any(1)[:, None], 0.9 * claims / np.maximum(1, claims.sum(1, keepdims=True)), 0.1 / faults)
+    by_class = np.concatenate([1 - by_class.sum(1, keepdims=True), by_class], 1)
+    believed = np.where(np.arange(faults + 1) > 0, 1, GOOD_VOTES)[:, None]
     for _ in range(rounds):
-        share = (counts @ good + 1) / (counts.sum() + 2)
-        odds = np.full(len(patterns), np.log(share / (1 - share)))
-        for column in patterns.T:
-            voted = column != 0
-            for v in (-1, 1):
-                chance = [((counts * p)[column == v].sum() + 0.5) / ((counts * p)[voted].sum() + 1) for p in (good, 1 - good)]
-                alarm = min(chance[0] if v < 0 else 1 - chance[0], FALSE_ALARMS)
-                odds[column == v] += np.log((alarm if v < 0 else 1 - alarm) / chance[1])
-        good = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-    return good
+        held = by_class * counts[:, None]
+        shares = (held.sum(0) + 1) / (counts.sum() + faults + 1)
+        chance = (held.T @ bad + 0.5) / (held.T @ voted + believed)
+        odds = np.log(shares) + bad @ np.log(chance).T + (voted & ~bad) @ np.log(1 - chance).T
+        top = odds.max(1, keepdims=True)
+        total = top + np.log(np.exp(odds - top).sum(1, keepdims=True))
+        by_class = np.exp(odds - total)
+    return float(counts @ total[:, 0]), by_class, chance
+
+
+def judge_labellers(patterns: np.ndarray, counts: np.ndarray, rounds: int = 500) -> Labellers:
+    """Estimate the labellers' accuracies from how many documents have each distinct vote pattern.
+
+    Labellers are taken to err independently within a class, and one without an
+    opinion tells nothing about a document. Bad documents may have faults of several
+    kinds, each seen by other labellers, so they may form several classes; how many
+    is decided by the Akaike information criterion.
+    """
+    labellers = patterns.shape[1]
+    fits = [_maximise(patterns, counts, faults, rounds) for faults in range(1, labellers + 1)]
+    sizes = [(faults + 1) * (labellers + 1) - 1 for faults in range(1, labellers + 1)]
+    _, by_class, _ = max(zip(fits, sizes, strict=True), key=lambda x: x[0][0] - x[1])[0]
+    good = by_class[:, 0]
+    rate = lambda weights, votes: (weights @ votes) / np.maximum(1e-9, weights @ (patterns != 0))
+    return Labellers(good, rate(counts * good, patterns > 0), rate(counts * (1 - good), patterns < 0))
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -152,20 +188,21 @@ def _sides(votes: np.ndarray) -> np.ndarray:
     return np.concatenate([votes > 0, votes < 0], 1).astype(np.float32)
 
 
-def fit(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sample: int = SAMPLE_DOCS, steps: int = 200) -> Classifier:
+def fit(docs: DataFrame, text: str = "text", sample: int = SAMPLE_DOCS, steps: int = 200) -> Classifier:
     """Learn a classifier from unlabelled documents.
 
     Vote patterns are counted over all documents. The scorer is fitted on
-    those whose hashed id falls under a bound chosen to take about ``sample``.
+    about ``sample`` rows, drawn by their place in the table, so equal rows and
+    rows without an id are drawn apart.
     """
     voted = session.materialise(docs.select(vote(text).alias("votes")).groupBy("votes").agg(F.count("*").alias("n")), "votes")
     rows = voted.collect()
     if not rows:
         return Classifier(np.zeros(SLOTS, np.float32), np.zeros(2 * len(LABELLERS), np.float32), 0.0)
     patterns, counts = np.array([r.votes for r in rows]), np.array([r.n for r in rows], float)
-    good = dict(zip(map(tuple, patterns.tolist()), posteriors(patterns, counts), strict=True))
+    good = dict(zip(map(tuple, patterns.tolist()), judge_labellers(patterns, counts).good, strict=True))
     part = min(1.0, sample / counts.sum())
-    chosen = docs.where(F.pmod(F.xxhash64(doc_id), F.lit(1 << 40)) < int(part * (1 << 40)))
+    chosen = docs.where(F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(1 << 40)) < int(part * (1 << 40)))
     table = chosen.select(_features(text).alias("x"), vote(text).alias("votes")).toArrow()
     if not len(table):
         return Classifier(np.zeros(SLOTS, np.float32), np.zeros(2 * len(LABELLERS), np.float32), 0.0)
@@ -199,14 +236,15 @@ def score(model: Classifier, text: str | Column) -> Column:
     return scored.asNondeterministic()(text)
 
 
-def classify(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least: float = 0.5) -> DataFrame:
+def classify(docs: DataFrame, text: str = "text", least: float = 0.5) -> DataFrame:
     """Judge every document.
 
     Returns the rows and columns of ``docs`` with ``votes``, ``p_good`` and
     ``good`` (whether ``p_good`` reaches ``least``), which replace columns of
     the same name. Empty and null texts get no votes but those that hold for
-    no words, and are judged by the bias. Repeated rows are judged alike.
+    no words, and are judged by the bias. Repeated rows are judged alike, and ids
+    are not looked at, so they may be null or repeat.
     """
-    model = fit(docs, doc_id, text)
+    model = fit(docs, text)
     judged = docs.drop("votes", "p_good", "good").withColumn("_judged", score(model, text))
     return judged.select("*", "_judged.*").drop("_judged").withColumn("good", F.col("p_good") >= least)

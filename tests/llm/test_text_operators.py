@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import zlib
 from collections import Counter
 from fractions import Fraction
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -138,10 +140,6 @@ def test_language_model_counts_and_beats_single_words(docs, rows):
 
 
 def test_forward_recursion_sums_over_all_state_paths():
-    import itertools
-
-    import numpy as np
-
     model = language_model.first_model(np.ones(language_model.CLASSES), np.ones(language_model.CLASSES), 1)
     classes = np.array([3, 7, 3, 9], np.int32)
     total = sum(
@@ -158,6 +156,28 @@ def test_classifier_agrees_with_labels_it_never_saw(spark, data_root):
     assert sum(r.good == bool(r.quality) for r in rows) >= 0.97 * len(rows)
 
 
+def test_accuracies_of_simulated_labellers_are_recovered():
+    rng = np.random.default_rng(1)
+    good = rng.random(50_000) < 0.7
+    on_good, on_bad = [0.95, 0.9, 0.85, 0.97, 0.8], [0.9, 0.7, 0.8, 0.6, 0.85]
+    right = rng.random((len(good), 5)) < np.where(good[:, None], on_good, on_bad)
+    votes = np.where(right == good[:, None], 1, -1) * (rng.random(right.shape) < 0.8)
+    patterns, counts = np.unique(votes, axis=0, return_counts=True)
+    found = quality_classifier.judge_labellers(patterns, counts.astype(float))
+    assert found.on_good == pytest.approx(on_good, abs=0.02) and found.on_bad == pytest.approx(on_bad, abs=0.02)
+
+
+def test_the_sample_is_bounded_when_rows_have_no_ids(spark, monkeypatch):
+    # Invented rows without ids, most of them equal.
+    rows = spark.range(20_000).select(F.lit(None).cast("long").alias("doc_id"), F.when(F.col("id") % 3 > 0, "the same text").otherwise(F.concat(F.lit("text "), "id")).alias("text"))
+    sizes = []
+    unpacked = quality_classifier.packing.unpacked
+    monkeypatch.setattr(quality_classifier.packing, "unpacked", lambda column, kind: sizes.append(len(column)) or unpacked(column, kind))
+    assert quality_classifier.classify(rows).count() == 20_000
+    quality_classifier.fit(rows, sample=200)
+    assert len(sizes) == 2 and 0 < sizes[1] < 400
+
+
 def test_classifier_judges_odd_rows(docs, rows):
     assert quality_classifier.classify(docs).where(F.col("good").isNotNull()).count() == len(rows)
 
