@@ -24,3 +24,18 @@ def test_passages_are_cut_from_rows_with_any_id(spark):
     kept = corpus_pipeline.cut_repeated_passages(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
     assert sum(passage in r.text for r in kept) == 1
     assert sorted(r.text.split()[-1] for r in kept) == ["one", "three", "two"]
+
+
+def test_columns_with_the_operators_own_names_come_back_unchanged(spark, tmp_dir):
+    # Invented rows: good prose, a copy, and columns named like those that the stages add.
+    sentence = "The quiet river turns north at {} and the old mill beside it has ground rye for {} years . "
+    text = lambda k: "".join(sentence.format(f"place{k}x{i}", 7 * k + i) for i in range(12))
+    rows = [(k, text(k if k != 9 else 3), "ab"[k % 2], f"size{k}", f"good{k}", f"words{k}", f"c{k}") for k in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size string, good string, n_words string, _copy string")
+    docs.write.parquet(f"{tmp_dir}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, tmp_dir)
+        assert docs.columns == ["doc_id", "text", "source", "size", "good", "n_words", "_copy"]
+    for r in corpus_pipeline.run(spark, tmp_dir).collect():
+        assert (r.size, r.good, r.n_words, r._copy) == (f"size{r.doc_id}", f"good{r.doc_id}", f"words{r.doc_id}", f"c{r.doc_id}")
+        assert r.doc_id != 9 and r.n_ids == len(r.ids) > 100
