@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from creatorscope import config
 from creatorscope.functions.text import phrase_in_tokens, term_count, tokenize, utc_date
 from creatorscope.operators.latest import upsert_web_pages
+from creatorscope.session import materialise
 
 
 def published_after(catalog: DataFrame, since: dt.date = config.PUBLISHED_SINCE) -> DataFrame:
@@ -161,3 +162,31 @@ def profile_page_search(
         .join(wanted.select("url", "page_id", "title", "snippet"), "url")
         .select("name", "position", "page_id", "url", "title", "snippet", "relevance")
     )
+
+
+def weighted_page_search(pages: DataFrame, topic_queries: DataFrame, k: int | None = config.PAGE_SEARCH_TOP_K) -> DataFrame:
+    """Top ``k`` crawled pages per topic query by BM25.
+
+    A word counts the more the rarer it is among the pages, and repeats count
+    less and less, the less the longer the page. The words of a query are those
+    of its phrases and terms; a page needs one of them, and the query's site in
+    its URL. Each URL counts with its latest crawl. Ties go to the lower page id.
+
+    The tokenised pages are stored once: the number of pages and their mean
+    length are needed before any page can be scored. Only the words that some
+    query has are counted.
+    """
+    docs = materialise(upsert_web_pages(pages).select("page_id", "url", _page_tokens().alias("tokens")), "page-tokens")
+    n, mean = docs.agg(F.count("*"), F.avg(F.size("tokens"))).first()
+    texts = F.concat(F.coalesce("phrases", F.array().cast("array<string>")), F.coalesce("terms", F.array().cast("array<string>")))
+    words = topic_queries.select("query_idx", "site", F.explode(F.array_distinct(F.flatten(F.transform(texts, lambda t: tokenize(t))))).alias("word"))
+    held = docs.withColumn("word", F.explode(F.array_distinct("tokens"))).join(words.select("word").distinct(), "word")
+    times = F.size(F.filter("tokens", lambda t: t == F.col("word")))
+    held = materialise(held.select("page_id", "url", "word", times.alias("times"), F.size("tokens").alias("length")), "query-words")
+    pages_with = held.groupBy("word").agg(F.count("*").alias("pages"))
+    rarity = F.log(1 + (F.lit(n) - F.col("pages") + 0.5) / (F.col("pages") + 0.5))
+    weight = rarity * 2.2 * F.col("times") / (F.col("times") + 1.2 * (0.25 + 0.75 * F.col("length") / F.lit(mean)))
+    on_site = F.col("site").isNull() | (F.instr("url", F.col("site")) > 0)
+    scored = held.join(pages_with, "word").join(words, "word").where(on_site).groupBy("query_idx", "page_id", "url").agg(F.round(F.sum(weight), 6).alias("score"))
+    top = _top_per_query(scored, [F.col("score").desc(), F.col("page_id").asc()], k)
+    return top.select("query_idx", "position", "page_id", "url", "score")

@@ -74,10 +74,10 @@ def rank_creators(
     candidates = w.stage("channel_candidates", lambda: pipelines.discover_channels(inputs, as_of, hits=hits))
     profiles = w.stage(
         "profiles_found",
-        lambda: pipelines.bridge_profiles(candidates, requests, results, keep_rank=True),
+        lambda: pipelines.bridge_profiles(candidates, requests, keep_rank=True),
     )
-    posts = w.stage("posts_raw", lambda: pipelines.discover_authors(results)[0])
-    authors = w.stage("authors_ranked", lambda: pipelines.discover_authors(results)[1])
+    posts = w.stage("posts_raw", lambda: discovery.post_hits(results))
+    authors = w.stage("authors_ranked", lambda: discovery.rank_authors(discovery.author_frequency(posts)))
     final = w.stage(
         "final_ranked_candidates",
         lambda: pipelines.merge_and_rank(candidates, profiles.drop("rank"), authors),

@@ -14,6 +14,7 @@ and is idempotent: rerunning after a stop redoes the unfinished run only.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,13 +30,16 @@ from creatorscope.streaming.tables import KeyedTable, RunTable
 REQUEST_SCHEMA = T.StructType([T.StructField("request_id", T.LongType())])
 
 
-def incremental_search_ingest(spark: SparkSession, log: DataFrame, root: str) -> RunTable:
-    """Append the hits of requests not ingested by an earlier run.
+def ingest_requests(
+    spark: SparkSession, log: DataFrame, root: str, parse: Callable[[DataFrame], DataFrame], bad: Callable[[DataFrame], DataFrame]
+) -> RunTable:
+    """Append what requests not ingested by an earlier run hold.
 
-    The record of ingested request ids and the new hits are written under
-    the same run id and published by one commit marker, so a stopped run
-    leaves nothing visible and its rerun rewrites the same folders.
-    Requests replayed later, with a newer arrival, are recognised by id.
+    The record of ingested request ids, the parsed ``rows`` and the
+    ``quarantine`` of unusable requests are written under the same run id and
+    published by one commit marker, so a stopped run leaves nothing visible and
+    its rerun rewrites the same folders. Requests replayed later, with a newer
+    arrival, are recognised by id.
     """
     runs = RunTable(spark, root)
     run_id = runs.next_run()
@@ -43,12 +47,23 @@ def incremental_search_ingest(spark: SparkSession, log: DataFrame, root: str) ->
     # The new ids are settled without the bodies, and only their bodies are read.
     runs.write("requests", log.select(F.col("request_id").cast("long")).distinct().join(seen, "request_id", "left_anti"), run_id)
     new = log.join(runs.read_run("requests", REQUEST_SCHEMA, run_id), "request_id", "left_semi")
-    runs.write("rows", responses.video_search_hits(new).select(*responses.HITS_COLUMNS), run_id)
-    runs.write("quarantine", responses.quarantine(new, responses.VIDEO_SEARCH_BODY, "items", "video_search_log"), run_id)
+    runs.write("rows", parse(new), run_id)
+    runs.write("quarantine", bad(new), run_id)
     runs.commit(run_id)
     return runs
 
 
+def incremental_search_ingest(spark: SparkSession, log: DataFrame, root: str) -> RunTable:
+    """Append the topic-search hits of requests not ingested by an earlier run."""
+    return ingest_requests(
+        spark,
+        log,
+        root,
+        parse=lambda new: responses.video_search_hits(new).select(*responses.HITS_COLUMNS),
+        bad=lambda new: responses.quarantine(new, responses.VIDEO_SEARCH_BODY, "items", "video_search_log"),
+    )
+
+
 def read_ingested_hits(runs: RunTable, schema: T.StructType) -> DataFrame:
     return runs.read("rows", schema)
 

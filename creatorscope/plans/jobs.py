@@ -5,29 +5,37 @@ a lazy plan; nothing runs until the caller acts on the result. The folder
 holds the Parquet tables described in :mod:`creatorscope.sources.tables`.
 
 Jobs that keep tables take an optional ``root`` folder. Called again with the
-same one, they resume a stopped run or add what is new; without it, each call
-starts in a new folder under ``spark.checkpoint.dir``.
+same one, they resume a stopped run or add what is new. Without it, the full runs,
+streams and incremental jobs start in a new folder under
+``spark.checkpoint.dir``, and the ingest, upsert and stage jobs only return their
+rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from creatorscope import config, session
 from creatorscope.operators import (
     activity,
     analytics,
     approx,
+    asof,
     backlog,
     discovery,
     graph,
+    growth,
     latest,
     linking,
+    matching,
     ranking,
     search,
+    standing,
     weights,
 )
 from creatorscope.plans import backfill, full_run, incremental, pipelines
@@ -41,28 +49,60 @@ def _inputs(t: Tables) -> pipelines.DiscoveryInputs:
     return pipelines.DiscoveryInputs(t.video_search_log, t.channel_stat_log, t.videos, t.video_stats)
 
 
-def _web(t: Tables) -> tuple[DataFrame, DataFrame]:
-    requests = responses.web_search_requests(t.web_search_log)
-    return requests, responses.web_search_results(requests)
+def _profile_requests(t: Tables) -> DataFrame:
+    """The parsed profile searches. Replays are kept; the matching ignores them."""
+    return responses.web_search_requests(t.web_search_log.where(F.col("kind") == "profile"), dedupe=False)
+
+
+def _post_results(t: Tables) -> DataFrame:
+    """The results of post searches; the bodies of profile searches are not read."""
+    return responses.web_search_hits(t.web_search_log.where(F.col("kind") == "posts"))
+
+
+def _stage(spark: SparkSession, root: str | None, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """A stage's rows, written as table ``name`` under ``root`` unless it is there already."""
+    return full_run.StageWriter(spark, root).stage(name, build) if root else build()
+
+
+def _merged(spark: SparkSession, root: str | None, rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """``rows``, merged into the keyed table under ``root`` if there is one."""
+    if not root:
+        return rows
+    table = KeyedTable(spark, root, keys, rows.schema, order)
+    table.merge(rows, max(table.committed_batches(), default=-1) + 1)
+    return table.read()
 
 
 # ---------------------------------------------------------------- ingestion
 
 
-def ingest_video_search_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def _ingested(
+    spark: SparkSession, root: str | None, log: DataFrame, parse: Callable[[DataFrame], DataFrame], bad: tuple[T.StructType, str, str]
+) -> DataFrame:
+    """The parsed ``log``; with a ``root``, its new requests are appended there, unusable ones to ``quarantine``."""
+    if not root:
+        return parse(log)
+    runs = incremental.ingest_requests(spark, log, root, parse, lambda new: responses.quarantine(new, *bad))
+    return runs.read("rows", parse(log).schema)
+
+
+def ingest_video_search_log(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Topic-search hits: one row per returned video of each usable request."""
-    return responses.video_search_hits(Tables(spark, data_dir).video_search_log).select(*responses.HITS_COLUMNS)
+    parse = lambda log: responses.video_search_hits(log).select(*responses.HITS_COLUMNS)
+    return _ingested(spark, root, Tables(spark, data_dir).video_search_log, parse, (responses.VIDEO_SEARCH_BODY, "items", "video_search_log"))
 
 
-def ingest_channel_stat_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_channel_stat_log(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Latest usable statistics per channel, absent counters read as 0."""
+    parse = lambda log: responses.channel_stat_responses(log, dedupe=False)
     log = Tables(spark, data_dir).channel_stat_log
-    return responses.latest_channel_stats(responses.channel_stat_responses(log, dedupe=False))
+    return responses.latest_channel_stats(_ingested(spark, root, log, parse, (responses.CHANNEL_STATS_BODY, "items", "channel_stat_log")))
 
 
-def ingest_web_search_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_web_search_log(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """One row per organic result of every usable web search."""
-    return responses.web_search_hits(Tables(spark, data_dir).web_search_log).select(*responses.WEB_RESULT_COLUMNS)
+    parse = lambda log: responses.web_search_hits(log).select(*responses.WEB_RESULT_COLUMNS)
+    return _ingested(spark, root, Tables(spark, data_dir).web_search_log, parse, (responses.WEB_SEARCH_BODY, "organic_results", "web_search_log"))
 
 
 def quarantine_bad_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,19 +127,22 @@ def channel_stat_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def upsert_video_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_video_stats(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Latest statistics snapshot per video."""
-    return latest.upsert_video_stats(Tables(spark, data_dir).video_stats)
+    rows = latest.upsert_video_stats(Tables(spark, data_dir).video_stats)
+    return _merged(spark, root, rows, ["video_id"], latest.VIDEO_STATS_ORDER)
 
 
-def upsert_video_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_video_catalog(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Latest ingested version of every video."""
-    return latest.upsert_video_catalog(Tables(spark, data_dir).videos)
+    rows = latest.upsert_video_catalog(Tables(spark, data_dir).videos)
+    return _merged(spark, root, rows, ["video_id"], latest.VIDEO_CATALOG_ORDER)
 
 
-def upsert_web_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_web_pages(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Latest crawl of each URL."""
-    return latest.upsert_web_pages(Tables(spark, data_dir).web_pages)
+    rows = latest.upsert_web_pages(Tables(spark, data_dir).web_pages)
+    return _merged(spark, root, rows, ["url"], latest.WEB_PAGE_ORDER)
 
 
 # ---------------------------------------------------------------- stage 1
@@ -107,7 +150,8 @@ def upsert_web_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-channel roll-up of topic-search hits."""
-    hits = responses.video_search_hits(Tables(spark, data_dir).video_search_log)
+    # Counts and samples both read the hits, so they are stored and the log is parsed once.
+    hits = session.materialise(responses.video_search_hits(Tables(spark, data_dir).video_search_log), "hits")
     return discovery.channel_appearances(hits)
 
 
@@ -126,9 +170,10 @@ def channel_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.score_channels(enrich_channels(spark, data_dir))
 
 
-def discover_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+def discover_channels(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stage 1: shortlist 30 channels, enrich, score, rank."""
-    return pipelines.discover_channels(_inputs(Tables(spark, data_dir)))
+    found = _stage(spark, root, "channel_candidates", lambda: pipelines.discover_channels(_inputs(Tables(spark, data_dir))))
+    return found.orderBy(*ranking.score_order())
 
 
 def discover_channels_unlimited(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,24 +225,22 @@ def profile_link_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_profile_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """First profile link among the latest top-3 results of every searched name."""
-    requests, results = _web(Tables(spark, data_dir))
-    return linking.first_profile_match(requests, results)
+    return linking.first_profile_match(_profile_requests(Tables(spark, data_dir)))
 
 
-def bridge_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def bridge_profiles(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stage 2: a profile link (or a miss) for each of the 25 best names."""
-    t = Tables(spark, data_dir)
-    requests, results = _web(t)
-    return pipelines.bridge_profiles(pipelines.discover_channels(_inputs(t)), requests, results)
+    requests = _profile_requests(Tables(spark, data_dir))
+    build = lambda: pipelines.bridge_profiles(discover_channels(spark, data_dir, root), requests, keep_rank=True)
+    return _stage(spark, root, "profiles_found", build).orderBy("rank").drop("rank")
 
 
 def attach_profiles_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile match for every row of the full scored list."""
     t = Tables(spark, data_dir)
-    requests, results = _web(t)
     scored = pipelines.discover_channels(_inputs(t), k=None)
     ranked = ranking.global_rank(scored, ranking.score_order(), base=0).withColumnRenamed("channel_name", "name")
-    found = linking.attach_profiles(ranked, linking.first_profile_match(requests, results))
+    found = linking.attach_profiles(ranked, linking.first_profile_match(_profile_requests(t)))
     return found.select("rank", "name", "linkedin_url", "snippet")
 
 
@@ -229,12 +272,13 @@ def post_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return discovery.post_hits(responses.web_search_hits(Tables(spark, data_dir).web_search_log))
 
 
-def discover_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage 3: ranked post authors."""
-    # Filtered before parsing, so the bodies of profile searches are never read.
-    posts = Tables(spark, data_dir).web_search_log.where(F.col("kind") == "posts")
-    _, authors = pipelines.discover_authors(responses.web_search_hits(posts))
-    return authors
+def discover_authors(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stage 3: ranked post authors. With a ``root``, the raw posts are written there too."""
+    results = _post_results(Tables(spark, data_dir))
+    if not root:
+        return pipelines.discover_authors(results)[1]
+    posts = _stage(spark, root, "posts_raw", lambda: discovery.post_hits(results))
+    return discovery.rank_authors(_stage(spark, root, "authors_ranked", lambda: discovery.rank_authors(discovery.author_frequency(posts))))
 
 
 def author_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,27 +292,30 @@ def author_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates left-joined to the bridged profile links by normalised name."""
     t = Tables(spark, data_dir)
-    requests, results = _web(t)
     candidates = pipelines.discover_channels(_inputs(t))
-    return linking.join_profiles(candidates, pipelines.bridge_profiles(candidates, requests, results))
+    return linking.join_profiles(candidates, pipelines.bridge_profiles(candidates, _profile_requests(t)))
 
 
 def join_post_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile-joined candidates with their post-author appearance counts."""
-    t = Tables(spark, data_dir)
-    _, results = _web(t)
-    _, authors = pipelines.discover_authors(results)
-    return linking.join_post_counts(join_profiles(spark, data_dir), authors)
+    return linking.join_post_counts(join_profiles(spark, data_dir), discover_authors(spark, data_dir))
 
 
-def merge_and_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage 4, the flagship: the 15 best candidates after the cross-source bonus."""
-    t = Tables(spark, data_dir)
-    requests, results = _web(t)
-    candidates = pipelines.discover_channels(_inputs(t))
-    profiles = pipelines.bridge_profiles(candidates, requests, results)
-    _, authors = pipelines.discover_authors(results)
-    return pipelines.merge_and_rank(candidates, profiles, authors)
+def merge_and_rank(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stage 4, the flagship: the 15 best candidates after the cross-source bonus.
+
+    With a ``root``, the tables of all stages are written there or taken from it.
+    """
+
+    def build() -> DataFrame:
+        candidates = discover_channels(spark, data_dir, root)
+        if root:
+            profiles = bridge_profiles(spark, data_dir, root)
+        else:
+            profiles = pipelines.bridge_profiles(candidates, _profile_requests(Tables(spark, data_dir)))
+        return pipelines.merge_and_rank(candidates, profiles, discover_authors(spark, data_dir, root))
+
+    return _stage(spark, root, "final_ranked_candidates", build).orderBy(*ranking.combined_order())
 
 
 def final_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,10 +326,9 @@ def final_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_and_rank_unlimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage 4 with every limit off."""
     t = Tables(spark, data_dir)
-    requests, results = _web(t)
     candidates = pipelines.discover_channels(_inputs(t), k=None)
-    profiles = linking.first_profile_match(requests, results)
-    _, authors = pipelines.discover_authors(results)
+    profiles = linking.first_profile_match(_profile_requests(t))
+    authors = discover_authors(spark, data_dir)
     merged = pipelines.merge_candidates(candidates, profiles, authors, bounded=False)
     return ranking.final_top_k(merged, None).select(
         "channel_name",
@@ -444,8 +490,7 @@ def name_match_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def creator_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channel ids and profile links grouped into creators by the names they share."""
     t = Tables(spark, data_dir)
-    requests, results = _web(t)
-    edges = linking.identity_edges(t.videos, linking.first_profile_match(requests, results))
+    edges = linking.identity_edges(t.videos, linking.first_profile_match(_profile_requests(t)))
     return linking.creator_identity_clusters(graph.connected_components(edges))
 
 
@@ -463,9 +508,7 @@ def channel_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def author_channel_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post authors whose normalised name equals a channel's normalised title."""
-    t = Tables(spark, data_dir)
-    _, authors = pipelines.discover_authors(responses.web_search_hits(t.web_search_log))
-    return analytics.author_channel_matches(authors, t.videos)
+    return analytics.author_channel_matches(discover_authors(spark, data_dir), Tables(spark, data_dir).videos)
 
 
 def post_author_profile_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -683,3 +726,52 @@ def author_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def shortlist_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, shortlisted channels that stayed, entered or left since the month before."""
     return backfill.shortlist_churn(discovery_rank_history(spark, data_dir), HISTORY_FIRST, HISTORY_LAST)
+
+
+# ---------------------------------------------------------------- evidence
+
+
+def fuzzy_creator_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post authors and channel names that are spelt alike."""
+    return matching.fuzzy_creator_match(discover_authors(spark, data_dir), Tables(spark, data_dir).videos)
+
+
+def profile_owner_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each profile link found belongs to the name searched for."""
+    t = Tables(spark, data_dir)
+    results = responses.web_search_results(_profile_requests(t))
+    return matching.profile_owner_check(results, latest.upsert_web_pages(t.web_pages))
+
+
+def weighted_page_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 crawled pages most relevant to each topic query, rare words counting more."""
+    t = Tables(spark, data_dir)
+    return search.weighted_page_search(t.web_pages, t.topic_queries)
+
+
+def hit_time_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every topic-search hit with the statistics known when it was found."""
+    t = Tables(spark, data_dir)
+    stats = responses.channel_stat_responses(t.channel_stat_log, dedupe=False)
+    return asof.hit_time_statistics(responses.video_search_hits(t.video_search_log), stats, t.video_stats)
+
+
+def shortlist_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How firm each channel's place in the shortlist is."""
+    return standing.shortlist_uncertainty(responses.video_search_hits(Tables(spark, data_dir).video_search_log))
+
+
+def covering_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to 30 channels that together cover the most subtopics."""
+    hits = session.materialise(responses.video_search_hits(Tables(spark, data_dir).video_search_log), "hits")
+    return standing.covering_shortlist(hits)
+
+
+def channel_authority(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channels weighed by a random walk between queries and channels."""
+    return standing.channel_authority(responses.video_search_hits(Tables(spark, data_dir).video_search_log))
+
+
+def view_growth_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a tracked video's daily views rose or fell for good."""
+    return growth.view_growth_breaks(Tables(spark, data_dir).video_view_readings)

@@ -61,12 +61,15 @@ def enriched_candidates(
 ) -> DataFrame:
     """Shortlisted (or, with ``k=None``, all) channel roll-up rows with features.
 
-    ``hits`` may be given when the search log was already parsed.
+    ``hits`` may be given when the search log was already parsed. Otherwise it
+    is parsed once and the hits are stored, as counts and samples both read them.
     """
     if hits is None:
-        hits = responses.video_search_hits(inputs.video_search_log)
+        hits = materialise(responses.video_search_hits(inputs.video_search_log), "hits")
     shortlist = ranking.shortlist_channels(discovery.channel_appearances(hits), k)
     if k is None:
+        # Scoring takes its bounds from the roll-up before it scores each row.
+        shortlist = materialise(shortlist, "channel_appearances")
         stats = responses.latest_channel_stats(
             responses.channel_stat_responses(inputs.channel_stat_log, dedupe=False)
         )
@@ -105,7 +108,6 @@ def discover_channels(
 def bridge_profiles(
     candidates: DataFrame,
     web_requests: DataFrame,
-    web_results: DataFrame,
     k: int | None = config.BRIDGE_SIZE,
     keep_rank: bool = False,
 ) -> DataFrame:
@@ -121,16 +123,18 @@ def bridge_profiles(
         # At most k names: an IN filter that reaches the log's scan, not a join.
         wanted = [r.name for r in names.select("name").distinct().collect() if r.name is not None]
         web_requests = web_requests.where(F.col("name").isin(wanted))
-        web_results = web_results.where(F.col("name").isin(wanted))
-    matches = linking.first_profile_match(web_requests, web_results)
+    matches = linking.first_profile_match(web_requests)
     found = linking.attach_profiles(names, matches)
     cols = ["rank", "name", "linkedin_url", "snippet"] if keep_rank else ["name", "linkedin_url", "snippet"]
     return found.orderBy("rank").select(*cols)
 
 
 def discover_authors(web_results: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Stage 3: the raw posts table and the ranked authors table."""
-    posts = discovery.post_hits(web_results)
+    """Stage 3: the raw posts table and the ranked authors table.
+
+    The posts are stored, as the authors' counts and samples both read them.
+    """
+    posts = materialise(discovery.post_hits(web_results), "posts")
     authors = discovery.rank_authors(discovery.author_frequency(posts))
     return posts, authors
 

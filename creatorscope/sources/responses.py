@@ -20,7 +20,8 @@ from pyspark.sql import types as T
 
 from creatorscope.functions.text import iso_date
 
-CORRUPT = "_corrupt"
+#: A field of the item that :func:`parse_body` puts after each body.
+AFTER_BODY = "after_body"
 
 _S = T.StringType()
 
@@ -47,7 +48,6 @@ VIDEO_SEARCH_BODY = T.StructType(
                 )
             ),
         ),
-        T.StructField(CORRUPT, _S),
     ]
 )
 
@@ -73,7 +73,6 @@ CHANNEL_STATS_BODY = T.StructType(
                 )
             ),
         ),
-        T.StructField(CORRUPT, _S),
     ]
 )
 
@@ -91,7 +90,6 @@ WEB_SEARCH_BODY = T.StructType(
                 )
             ),
         ),
-        T.StructField(CORRUPT, _S),
     ]
 )
 
@@ -132,28 +130,32 @@ CHANNEL_STATS_COLUMNS = [
 ]
 
 
+def _read_object(body: Column, schema: T.StructType) -> Column:
+    """``body`` as a struct if it is one valid JSON object and nothing else, else NULL.
+
+    The parser stops after the first value and ignores what follows. So the
+    body is read as the first of two items, and counts if the second, which
+    is known, is found right after it.
+    """
+    both = T.ArrayType(T.StructType([*schema.fields, T.StructField(AFTER_BODY, T.BooleanType())]))
+    text = F.concat(F.lit("["), body, F.lit(f', {{"{AFTER_BODY}": true}}]'))
+    read = F.from_json(text, both, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.when((F.size(read) == 2) & F.get(read, 1)[AFTER_BODY], F.get(read, 0))
+
+
 def parse_body(log: DataFrame, schema: T.StructType) -> DataFrame:
-    """Add ``parsed`` (the body as a struct) and ``parsed_ok``.
+    """Add ``parsed`` (the body's list of items, in a struct) and ``parsed_ok``.
 
-    ``parsed_ok`` is true for status 200 with a body that is a JSON object. A
-    blank, truncated or non-object body is not. If some part of an object has
-    another shape than ``schema``, its list is read item by item, so that an
-    odd item spoils only itself.
+    ``parsed_ok`` is true for status 200 with a body that is one valid JSON
+    object. If some item has another shape than ``schema``, the list is read
+    item by item, so that an odd item spoils only itself.
     """
-    options = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
-    items = next(f for f in schema if isinstance(f.dataType, T.ArrayType))
+    (items,) = schema.fields
     body = F.when((F.col("status_code") == 200) & F.col("body").rlike(r"^\s*\{"), F.col("body"))
-    whole = F.from_json(body, schema, options)
-    loose = F.from_json(
-        body, T.StructType([T.StructField(items.name, T.StringType()), T.StructField(CORRUPT, T.StringType())]), options
-    )
-    each = F.transform(
-        F.from_json(loose[items.name], T.ArrayType(T.StringType())), lambda x: F.from_json(x, items.dataType.elementType)
-    )
-    by_item = F.struct(*[(each if f.name == items.name else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema])
-    parsed = F.when(whole.isNotNull() & whole[CORRUPT].isNull(), whole).when(
-        loose.isNotNull() & loose[CORRUPT].isNull(), by_item
-    )
+    whole = _read_object(body, schema)
+    loose = _read_object(body, T.StructType([T.StructField(items.name, T.StringType())]))[items.name]
+    each = F.transform(F.from_json(loose, T.ArrayType(T.StringType())), lambda x: F.from_json(x, items.dataType.elementType))
+    parsed = F.when(whole.isNotNull(), F.struct(F.coalesce(whole[items.name], each).alias(items.name)))
     return log.withColumn("parsed", parsed).withColumn("parsed_ok", F.col("parsed").isNotNull())
 
 

@@ -5,6 +5,7 @@ A run reads these Parquet tables from one folder:
 - ``topic_queries``: the search list (video and post queries).
 - ``videos``: the video catalogue as ingested, repeats and re-ingests included.
 - ``video_stats``: statistics snapshots per video.
+- ``video_view_readings``: daily view counters of closely tracked videos.
 - ``channel_stat_log``, ``video_search_log``, ``web_search_log``: collected API
   responses, one row per request with the JSON text in ``body``.
 - ``web_pages``: crawled pages for local site and phrase search.
@@ -21,6 +22,7 @@ TABLE_NAMES = (
     "topic_queries",
     "videos",
     "video_stats",
+    "video_view_readings",
     "channel_stat_log",
     "video_search_log",
     "web_search_log",
@@ -67,6 +69,10 @@ class Tables:
     def video_stats(self) -> DataFrame:
         return self.get("video_stats")
 
+    @property
+    def video_view_readings(self) -> DataFrame:
+        return self.get("video_view_readings")
+
     @property
     def channel_stat_log(self) -> DataFrame:
         return self.get("channel_stat_log")

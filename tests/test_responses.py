@@ -45,3 +45,23 @@ def test_blank_search_does_not_count_as_a_request(spark):
     rows = [(1, "profile", None, "A", "q", WHEN, 200, body), (2, "profile", None, "A", "q", WHEN, 200, " ")]
     schema = "request_id long, kind string, query_idx long, name string, query string, requested_at timestamp, status_code int, body string"
     assert [r.request_id for r in responses.web_search_requests(spark.createDataFrame(rows, schema)).collect()] == [1]
+
+
+VIDEO = f'{{"items": [{GOOD}]}}'
+CHANNEL = '{"items": [{"id": "c1", "statistics": {"subscriberCount": "70"}}]}'
+WEB = '{"organic_results": [{"link": "https://www.prolink.example/in/a", "title": "A"}]}'
+#: Made-up ways in which a body is more, less or other than one JSON object.
+SPOILT = ["{} x", "{}]", "{}}}", "{}{}", "{}, {}", "{}\n{}", "[{}]", '{}, "x"]', "x{}"]
+
+
+def _spoilt(good: str) -> list[str]:
+    return [form.replace("{}", good).replace("}}}}", "}}}") for form in SPOILT] + [good.replace('"', "'"), good[:-1]]
+
+
+@pytest.mark.parametrize(("good", "schema", "items"), [(VIDEO, responses.VIDEO_SEARCH_BODY, "items"), (CHANNEL, responses.CHANNEL_STATS_BODY, "items"), (WEB, responses.WEB_SEARCH_BODY, "organic_results")])
+def test_only_one_valid_object_counts_as_parsed(spark, good, schema, items):
+    bodies = [good, f" \n{good}\t ", *_spoilt(good)]
+    log = _video_log(spark, bodies)
+    assert [r.request_id for r in responses.parse_body(log, schema).where("parsed_ok").orderBy("request_id").collect()] == [0, 1]
+    found = responses.quarantine(log, schema, items, "log").collect()
+    assert {r.request_id: r.reason for r in found} == dict.fromkeys(range(2, len(bodies)), "unparsable")
