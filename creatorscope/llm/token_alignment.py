@@ -21,11 +21,12 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -38,6 +39,9 @@ COMMON_PAIRS = 1 << 19
 #: Bytes of short texts aligned together, characters of a long text aligned at a time, words encoded
 #: as one text, and products of matrix entries formed at a time.
 SLICE_BYTES, PART_CHARS, RUN_WORDS, BLOCK_ENTRIES = 1 << 22, 1 << 22, 1 << 12, 1 << 21
+#: How byte-level BPE cuts a text before it merges bytes.
+BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_SPACE = re.compile(r"\s{10000}")
 #: The spaces that part a text into words which both tokenizers encode on their own.
 WORDS = re.compile(r"(?<=\S) (?=\S)")
 
@@ -87,24 +91,42 @@ class Tokens:
 
 
 class ByteLevelTokens(Tokens):
-    """A byte-level BPE tokenizer in the JSON format of the ``tokenizers`` library."""
+    """A byte-level BPE tokenizer in the JSON format of the ``tokenizers`` library.
+
+    Its ids must follow the order of its merges. They then serve as ranks for
+    ``tiktoken``, which gives the same ids in a fraction of the time.
+    """
 
     def __init__(self, model: bytes):
-        self.tokenizer = Tokenizer.from_str(model.decode())
-        self.tokenizer.encode_special_tokens = True
+        told = json.loads(model)
+        vocabulary, before = told["model"]["vocab"], told.get("pre_tokenizer") or {}
+        merges = [vocabulary["".join(m if isinstance(m, list) else m.split(" "))] for m in told["model"]["merges"]]
+        if told.get("normalizer") or before.get("type") != "ByteLevel" or not before.get("use_regex", True) or merges != sorted(merges):
+            raise ValueError("only byte-level BPE models with ids in the order of their merges are supported")
         # Bytes that print stand for themselves, the others follow from U+0100 on.
         printing = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in printing]
         byte = {chr(b): b for b in printing} | {chr(256 + i): b for i, b in enumerate(others)}
-        vocabulary = sorted(self.tokenizer.get_vocab(with_added_tokens=True).items(), key=lambda x: x[1])
-        special = {x["id"] for x in json.loads(model).get("added_tokens", [])}
-        surfaces = [b""] * (vocabulary[-1][1] + 1)
-        for token, i in vocabulary:
-            surfaces[i] = token.encode() if i in special else bytes(byte[c] for c in token)
+        special = {x["content"]: x["id"] for x in told.get("added_tokens", [])}
+        ranks = {bytes(byte[c] for c in token): i for token, i in vocabulary.items() if token not in special}
+        surfaces = [b""] * (max(*vocabulary.values(), *special.values()) + 1)
+        for token, i in [*ranks.items(), *((token.encode(), i) for token, i in special.items())]:
+            surfaces[i] = token
         super().__init__(surfaces)
+        self.model = model
+        self.encoding = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={})
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self.model.decode())
+        tokenizer.encode_special_tokens = True
+        return tokenizer
 
     def ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(" " + text, add_special_tokens=False).ids
+        # The faster library fails on white space of a million characters.
+        if LONG_SPACE.search(text):
+            return self.tokenizer.encode(" " + text, add_special_tokens=False).ids
+        return self.encoding.encode_ordinary(" " + text)
 
 
 class PieceTokens(Tokens):

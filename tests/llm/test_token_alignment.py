@@ -100,6 +100,13 @@ def test_long_texts_are_aligned_in_parts(monkeypatch):
     assert sorted(parts.pairs) == sorted(whole.pairs)
 
 
+@pytest.mark.parametrize("text", [" " * 1_200_000, "a" + "\n \t" * 400_000 + "b", "x" * 100_000, "漢字かな" * 20_000])
+def test_long_runs_without_words_are_encoded(text):
+    a, b = (token_alignment._tokens(kind, model) for kind, model in zip((token_alignment.ByteLevelTokens, token_alignment.PieceTokens), token_alignment.read_models(), strict=True))
+    found = token_alignment._align_long(text, a, b, "bytes")
+    assert found.counts[0].tolist()[:2] == [len(a.ids(text)), len(b.ids(text))] and found.counts[0, 3] == len(found.pairs)
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     stored = session.materialise(token_alignment.align_texts(spark.createDataFrame([], SCHEMA), token_alignment.read_models()))
     assert token_alignment.look_up_links(stored, 32_000).collect() == []
