@@ -45,22 +45,32 @@ def test_texts_survive_encoding_and_decoding(spark):
     assert got == {r[0]: r[1] for r in rows}
 
 
-def test_documents_may_span_blocks(spark):
+@pytest.mark.parametrize(("separator", "part"), [(0, 1 << 20), (0, 40), (10, 64), (2570, 33), (65535, 50)])
+def test_documents_may_span_blocks_and_ranges(spark, tmp_dir, separator, part):
+    """Made-up token files whose ids hold line ends, byte order marks and halves of the separator."""
     rng = random.Random(1)
-    files = {"a": [rng.choice([0, 1, 2, 3]) for _ in range(100)], "b": [5] * 40, "c": [0], "d": [], "e": [7] * 33 + [0, 0, 8]}
-    table = spark.createDataFrame([(k, bytearray(np.array(v, "<u2").tobytes())) for k, v in files.items()], "path string, content binary")
+    ids = [separator, separator, 0, 1, 10, 13, 256, 2560, 2570, 3338, 48111, 65535]
+    files = {"a": rng.choices(ids, k=700), "b": [5] * 90, "c": [separator], "d": [], "e": [10] * 33 + [separator] * 2 + [8], "f": [48111, 191, *rng.choices(ids, k=90)], "g": [0] * 40, "h": [48111, 49087, separator, 10]}
     want = []
     for path, tokens in files.items():
+        with open(f"{tmp_dir}/{path}", "wb") as f:
+            f.write(np.array(tokens, "<u2").tobytes() + (b"x" if path == "b" else b""))
         start = document = 0
         for i, t in enumerate(tokens):
-            if t == 0:
+            if t == separator:
                 want.append((path, document, start, i - start, True))
                 start, document = i + 1, document + 1
         if start < len(tokens):
             want.append((path, document, start, len(tokens) - start, False))
-    for size in (1, 7, 64):
-        got = token_files.document_lengths(token_files.blocks_of(table, 2, size), 0, 2, size).collect()
-        assert sorted(map(tuple, got)) == sorted(want)
+    limit = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, part)
+    try:
+        for size in (1, 100):
+            got = token_files.count_tokens(spark, tmp_dir, separator, size=size).collect()
+            assert sorted((r.path.rsplit("/", 1)[1], *r[1:]) for r in got) == sorted(want)
+    finally:
+        spark.conf.set(limit, before)
 
 
 def test_search_equals_scoring_everything(spark, monkeypatch):
