@@ -9,8 +9,10 @@ counts grow with the corpus and never leave the executors.
    block's own word list. Blocks are written once and read by every later step.
 2. Word lists are exchanged in packed buckets: every word's training count is
    summed over all blocks and returned to the blocks that hold the word.
-3. Baum-Welch: tasks run the forward and backward recursions over stretches
-   of the training documents; Spark sums the expected counts by word class.
+3. Baum-Welch: tasks run the forward and backward recursions over the training
+   documents; Spark sums the expected counts by word class. Long documents are cut
+   into stretches that are solved side by side, with the exact states carried over
+   the cuts.
 4. The scaled forward recursion over each whole document gives its exact
    likelihood under the model.
 """
@@ -34,8 +36,10 @@ STATES = 6
 CLASSES = 4096
 END = CLASSES
 BLOCK_TOKENS = 1_000_000
-#: Words in a training stretch.
-STRETCH = 64
+#: Words that the recursions of training go through one after another, and stretches of so many words taken at once.
+STRETCH, STRETCHES_AT_ONCE = 64, 4096
+#: Training ends when a round makes a token less likelier than this.
+LEAST_GAIN = 0.002
 #: Added to each word's count, so that unseen words have a chance.
 EXTRA = 0.1
 
@@ -129,30 +133,90 @@ def first_model(class_tokens: np.ndarray, class_words: np.ndarray, train_docs: i
     return Model(np.full(STATES, 1 / STATES), moves, emits / emits.sum(1, keepdims=True), class_tokens, class_words, train_docs)
 
 
-def expected_counts(model: Model, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Expected starts, moves and emissions (class by state) over stretches given as columns; -1 pads their ends."""
-    emits = np.vstack([model.emits.T, np.ones(STATES)]).astype(np.float32)
-    steps, n = classes.shape
-    moves = model.moves.astype(np.float32)
-    forward, scale = np.empty((steps, n, STATES), np.float32), np.empty((steps, n, 1), np.float32)
-    state = np.broadcast_to(model.start.astype(np.float32), (n, STATES))
-    for t in range(steps):
-        state = (state @ moves if t else state) * emits[classes[t]]
-        scale[t] = state.sum(1, keepdims=True)
-        state = forward[t] = state / scale[t]
-    backward, moved, emitted = np.ones((n, STATES), np.float32), np.zeros((STATES, STATES)), np.zeros((CLASSES + 2, STATES))
-    for t in range(steps - 1, -1, -1):
-        there = forward[t] * backward
-        if t:
-            after = emits[classes[t]] * backward / scale[t]
-            inside = classes[t] >= 0
-            moved += model.moves * (forward[t - 1][inside].T @ after[inside])
-            backward = after @ moves.T
-        forward[t] = there
-    flat = classes.ravel()
-    for k in range(STATES):
-        emitted[:, k] = np.bincount(np.where(flat < 0, CLASSES + 1, flat), forward[:, :, k].ravel(), CLASSES + 2)
-    return forward[0].sum(0), moved, emitted[:-1]
+@dataclass
+class Stretches:
+    """Documents cut into stretches of ``STRETCH`` classes, as columns; -1 pads the last one of each.
+
+    ``place`` is a stretch's number within its document and ``last`` marks a document's last one.
+    """
+
+    classes: np.ndarray
+    place: np.ndarray
+    last: np.ndarray
+
+    @classmethod
+    def of(cls, classes: np.ndarray, lengths: np.ndarray) -> Stretches:
+        n = -(-lengths // STRETCH)
+        ends = np.cumsum(n)
+        place = np.arange(ends[-1] if len(n) else 0) - np.repeat(ends - n, n)
+        padded = np.full(len(place) * STRETCH, -1, np.int32)
+        before = np.cumsum(lengths) - lengths
+        padded[np.arange(len(classes)) + np.repeat((ends - n) * STRETCH - before, lengths)] = classes
+        last = np.zeros(len(place), bool)
+        last[ends - 1] = True
+        return cls(np.ascontiguousarray(padded.reshape(-1, STRETCH).T), place, last)
+
+
+def _borders(model: Model, emits: np.ndarray, part: Stretches) -> tuple[np.ndarray, np.ndarray]:
+    """The forward state before each stretch and the backward state after it.
+
+    What a stretch does to any state is one matrix, the product of its steps.
+    These are found for all stretches at once; only the matrices are then
+    followed from one end of a document to the other.
+    """
+    moves, n = model.moves.astype(np.float32), len(part.place)
+    passed = np.empty((n, STATES, STATES), np.float32)
+    for at in range(0, n, STRETCHES_AT_ONCE):
+        classes = part.classes[:, at : at + STRETCHES_AT_ONCE]
+        step = np.where(part.place[at : at + STRETCHES_AT_ONCE, None, None] == 0, np.eye(STATES, dtype=np.float32), moves) * emits[classes[0]][:, None]
+        for t in range(1, len(classes)):
+            step = (step.reshape(-1, STATES) @ moves).reshape(step.shape) * emits[classes[t]][:, None]
+            if t % 8 == 0:
+                step /= step.max((1, 2), keepdims=True)
+        passed[at : at + STRETCHES_AT_ONCE] = step / step.max((1, 2), keepdims=True)
+    before, after = np.tile(model.start.astype(np.float32), (n, 1)), np.ones((n, STATES), np.float32)
+    order = np.argsort(part.place, kind="stable")
+    cuts = np.searchsorted(part.place[order], np.arange(1, part.place.max(initial=0) + 2))
+    later = [order[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
+    for here in later:
+        state = np.einsum("ni,nij->nj", before[here - 1], passed[here - 1])
+        before[here] = state / state.sum(1, keepdims=True)
+    for here in reversed(later):
+        state = np.einsum("nij,nj->ni", passed[here], after[here])
+        after[here - 1] = state / state.sum(1, keepdims=True)
+    return before, after
+
+
+def expected_counts(model: Model, part: Stretches) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """Expected starts, moves and emissions (class by state) over whole documents, and their log-likelihood."""
+    emits, moves = np.vstack([model.emits.T, np.ones(STATES)]).astype(np.float32), model.moves.astype(np.float32)
+    before, after = _borders(model, emits, part)
+    started, moved, emitted, likelihood = np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros((CLASSES + 2, STATES)), 0.0
+    for at in range(0, len(before), STRETCHES_AT_ONCE):
+        classes, first = part.classes[:, at : at + STRETCHES_AT_ONCE], part.place[at : at + STRETCHES_AT_ONCE] == 0
+        steps, n = classes.shape
+        forward, scale = np.empty((steps + 1, n, STATES), np.float32), np.empty((steps, n, 1), np.float32)
+        state = forward[0] = before[at : at + STRETCHES_AT_ONCE]
+        for t in range(steps):
+            state = np.where(first[:, None], state, state @ moves) if t == 0 else state @ moves
+            state = state * emits[classes[t]]
+            scale[t] = state.sum(1, keepdims=True)
+            state = forward[t + 1] = state / scale[t]
+        likelihood += float(np.log(scale, dtype=np.float64).sum())
+        backward = after[at : at + STRETCHES_AT_ONCE]
+        backward = backward / (backward * state).sum(1, keepdims=True)
+        for t in range(steps - 1, -1, -1):
+            there = forward[t + 1] * backward
+            step = emits[classes[t]] * backward / scale[t]
+            inside = (classes[t] >= 0) & ~first if t == 0 else classes[t] >= 0
+            moved += model.moves * (forward[t][inside].T @ step[inside])
+            backward = step @ moves.T
+            forward[t + 1] = there
+        started += forward[1][first].sum(0)
+        flat = classes.ravel()
+        for k in range(STATES):
+            emitted[:, k] += np.bincount(np.where(flat < 0, CLASSES + 1, flat), forward[1:, :, k].ravel(), CLASSES + 2)
+    return started, moved, emitted[:-1], likelihood
 
 
 def _sequences(row: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -167,37 +231,40 @@ def _sequences(row: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
 
 def _expect(model: Model):
-    """Task side of a Baum-Welch round: one row per class and the starts and moves of each state."""
+    """Task side of a Baum-Welch round: one row per class, the starts and moves of each state, and the log-likelihood."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((CLASSES + 2 + STATES, STATES))
+        sums = np.zeros((CLASSES + 3 + STATES, STATES))
         for batch in batches:
             for row in batch.to_pylist():
                 classes, bounds, held = _sequences(row)
-                used = classes[np.repeat(~held, np.diff(bounds))]
-                padded = np.full(-(-len(used) // STRETCH) * STRETCH, -1, np.int32)
-                padded[: len(used)] = used
-                stretches = padded.reshape(-1, STRETCH)
-                for at in range(0, len(stretches), 4096):
-                    start, moved, emitted = expected_counts(model, np.ascontiguousarray(stretches[at : at + 4096].T))
-                    sums += np.vstack([emitted, start, moved])
+                lengths = np.diff(bounds)
+                started, moved, emitted, likelihood = expected_counts(model, Stretches.of(classes[np.repeat(~held, lengths)], lengths[~held]))
+                sums += np.vstack([emitted, started, moved, np.full(STATES, likelihood)])
         yield pa.record_batch([pa.array(np.arange(len(sums)), pa.int32()), *map(pa.array, sums.T)], ["row", *(f"s{k}" for k in range(STATES))])
 
     return run
 
 
-def train(blocks: DataFrame, model: Model, rounds: int) -> Model:
-    """Baum-Welch over all training documents; each round's counts are summed by class."""
-    columns = [f"s{k}" for k in range(STATES)]
+def train(blocks: DataFrame, model: Model, rounds: int, gain: float = LEAST_GAIN) -> Model:
+    """Baum-Welch over all training documents; each round's counts are summed by class.
+
+    Ends after ``rounds``, or once a round has made a token less than ``gain`` likelier (as a natural logarithm).
+    """
+    columns, before = [f"s{k}" for k in range(STATES)], -np.inf
     for _ in range(rounds):
         found = blocks.select("held", "lengths", "tokens", "classes").mapInArrow(_expect(model), "row int, " + ", ".join(f"{c} double" for c in columns))
         rows = found.groupBy("row").agg(*[F.sum(c).alias(c) for c in columns]).collect()
-        sums = np.zeros((CLASSES + 2 + STATES, STATES))
+        sums = np.zeros((CLASSES + 3 + STATES, STATES))
         for row in rows:
             sums[row[0]] = row[1:]
         emits = sums[: CLASSES + 1].T + EXTRA * (np.r_[model.class_tokens, model.train_docs] + EXTRA) / (model.class_tokens.sum() + 1)
-        start, moves = sums[CLASSES + 1] + EXTRA, sums[CLASSES + 2 :] + EXTRA
+        start, moves = sums[CLASSES + 1] + EXTRA, sums[CLASSES + 2 : -1] + EXTRA
         model = Model(start / start.sum(), moves / moves.sum(1, keepdims=True), emits / emits.sum(1, keepdims=True), model.class_tokens, model.class_words, model.train_docs)
+        likelihood = sums[-1, 0] / max(1, model.class_tokens.sum() + model.train_docs)
+        if likelihood - before < gain:
+            break
+        before = likelihood
     return model
 
 
@@ -246,7 +313,7 @@ def _score(model: Model):
     return run
 
 
-def score_documents(docs: DataFrame, held_out: Column, rounds: int = 5, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def score_documents(docs: DataFrame, held_out: Column, rounds: int = 8, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Train on the documents that are not held out and score them all.
 
     Returns per row of ``docs``: ``doc_id``, ``held_out``, ``n_tokens`` (words

@@ -149,6 +149,33 @@ def test_forward_recursion_sums_over_all_state_paths():
     assert language_model.log10_likelihoods(model, classes, np.array([0, 4]))[0] == pytest.approx(math.log10(total))
 
 
+def test_expected_counts_equal_plain_recursions_over_whole_documents():
+    rng = np.random.default_rng(3)
+    model = language_model.first_model(rng.integers(1, 9, language_model.CLASSES), np.ones(language_model.CLASSES), 5)
+    model.start[:] = rng.dirichlet(np.ones(language_model.STATES))
+    lengths = np.array([1, 2, 63, 64, 65, 128, 300, 1, 700])
+    classes = rng.integers(0, 40, lengths.sum()).astype(np.int32)
+    start, moves, emits, total = np.zeros(language_model.STATES), np.zeros_like(model.moves), np.zeros((language_model.CLASSES + 1, language_model.STATES)), 0.0
+    for doc in np.split(classes, np.cumsum(lengths)[:-1]):
+        forward, backward = [model.start * model.emits[:, doc[0]]], [np.ones(language_model.STATES)]
+        for c in doc[1:]:
+            total += np.log(forward[-1].sum())
+            forward.append(forward[-1] / forward[-1].sum() @ model.moves * model.emits[:, c])
+        total += np.log(forward[-1].sum())
+        for c in doc[:0:-1]:
+            backward.insert(0, model.moves @ (model.emits[:, c] * backward[0]) / (model.emits[:, c] * backward[0]).sum())
+        for t, c in enumerate(doc):
+            there = forward[t] * backward[t]
+            emits[c] += there / there.sum()
+            if t:
+                step = forward[t - 1][:, None] * model.moves * (model.emits[:, c] * backward[t])
+                moves += step / step.sum()
+        start += forward[0] * backward[0] / (forward[0] * backward[0]).sum()
+    found = language_model.expected_counts(model, language_model.Stretches.of(classes, lengths))
+    for got, want in zip(found, (start, moves, emits, total), strict=True):
+        assert got == pytest.approx(want, rel=1e-3, abs=1e-3)
+
+
 def test_classifier_agrees_with_labels_it_never_saw(spark, data_root):
     folder = f"{data_root}/sf0.01"
     judged = quality_classifier.classify(spark.read.parquet(f"{folder}/documents.parquet"))
