@@ -4,8 +4,10 @@ Lines that start with ``>`` quote; each further ``>`` is one level deeper. With
 one mark taken off, the quotes of a reply repeat the message it answers, that
 message's own quotes included. Each level is hashed in normalised form, and a
 reply is linked to the latest earlier message that agrees with most levels, so
-messages with the same words stay apart if they answer different ones. Chains
-of replies are conversations. All steps are DataFrame operations.
+messages with the same words stay apart if they answer different ones. Where the
+nearest quote is no whole message, as when it was trimmed, its lines are hashed one
+by one and lead to the message that most of them come from. Chains of replies are
+conversations. All steps are DataFrame operations.
 """
 
 from __future__ import annotations
@@ -53,6 +55,12 @@ def level_keys(lines: Column) -> Column:
     return F.filter(keys, lambda x: x["key"].isNotNull())
 
 
+def line_keys(lines: Column, level: int) -> Column:
+    """Hashes of the distinct lines that are quoted ``level`` times, blank ones left out."""
+    keys = F.transform(F.filter(lines, lambda x: x["level"] == level), lambda x: passage_key(x["line"]))
+    return F.array_distinct(F.filter(keys, lambda x: x.isNotNull()))
+
+
 def _contexts(levels: Column, up: Column | int, counts: Callable[[Column], Column]) -> Column:
     """Hashes of the first levels from level ``up`` on, numbered from there, for each of ``counts``.
 
@@ -90,7 +98,7 @@ def latest_earlier(held: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _by_context(parsed: DataFrame) -> DataFrame:
-    """The message that each row answers by its quoted levels: ``row`` and ``reply_to``.
+    """The message that each row answers by its quoted levels: ``row``, ``reply_to`` and ``up``, the level that led to it.
 
     If no message has the first quoted level as its own text, the next level
     names the one before it.
@@ -104,7 +112,20 @@ def _by_context(parsed: DataFrame) -> DataFrame:
     steps = quoting.select("row", "message_id", F.explode(F.array_prepend(further, F.struct(F.lit(1).alias("up"), nearest.alias("keys")))).alias("step"))
     wanted = steps.select("row", "message_id", F.col("step.up").alias("up"), F.explode("step.keys").alias("x")).select("row", "message_id", "up", "x.agrees", "x.key")
     found = latest_earlier(held, wanted).where("found is not null")
-    return found.groupBy("row").agg(F.max(F.struct(-F.col("up"), "agrees", "found"))["found"].alias("reply_to"))
+    best = found.groupBy("row").agg(F.max(F.struct((-F.col("up")).alias("up"), "agrees", "found")).alias("best"))
+    return best.select("row", F.col("best.found").alias("reply_to"), (-F.col("best.up")).alias("up"))
+
+
+def _by_lines(parsed: DataFrame, quoting: DataFrame) -> DataFrame:
+    """The message that most of the lines quoted by each row of ``quoting`` come from: ``row`` and ``part_of``.
+
+    Each line leads to the latest earlier message that has it among its own. At
+    least half of a row's lines must lead to the same message; ties go to the latest.
+    """
+    wanted = quoting.select("row", "message_id", F.size("quoted_lines").alias("lines"), F.explode("quoted_lines").alias("key"))
+    held = parsed.select("message_id", F.explode("own_lines").alias("key")).join(wanted.select("key").distinct(), "key", "left_semi")
+    shared = latest_earlier(held, wanted).where("found is not null").groupBy("row", "lines", "found").agg(F.count("*").alias("n")).where("2 * n >= lines")
+    return shared.groupBy("row").agg(F.max(F.struct("n", "found"))["found"].alias("part_of"))
 
 
 def conversations(messages: DataFrame) -> DataFrame:
@@ -119,14 +140,19 @@ def conversations(messages: DataFrame) -> DataFrame:
     with most of the deeper quotes is taken, then the latest; a message never
     answers itself or a later one. An empty message is found by what it
     quotes; if it quotes nothing, its replies go to the message that their
-    next level names. A message without quotes, or whose quotes are all
+    next level names. A reply that quotes only some lines, or lines of several
+    messages, answers the one that most of them come from. A message without quotes, or whose quotes are all
     unknown, starts a conversation. A null text is an empty message. Rows with
     a null id are left out, and rows that share an id stand side by side.
     """
-    lines = _bound(lines_of(F.col("text")), lambda x: F.struct(at_level(x, 0).alias("text"), level_keys(x).alias("levels")))
+    parts = lambda x: F.struct(at_level(x, 0).alias("text"), level_keys(x).alias("levels"), line_keys(x, 0).alias("own_lines"), line_keys(x, 1).alias("quoted_lines"))
+    lines = _bound(lines_of(F.col("text")), parts)
     parsed = messages.where(F.col("message_id").isNotNull()).select(F.col("message_id").cast("long").alias("message_id"), "role", lines.alias("parts"))
-    parsed = session.materialise(parsed.select(F.monotonically_increasing_id().alias("row"), "message_id", "role", "parts.text", "parts.levels"), "messages")
-    linked = session.materialise(parsed.join(_by_context(parsed), "row", "left").select("message_id", "reply_to", "role", "text"), "replies")
+    parsed = session.materialise(parsed.select(F.monotonically_increasing_id().alias("row"), "message_id", "role", "parts.*"), "messages")
+    answered = session.materialise(_by_context(parsed), "answered")
+    trimmed = parsed.where(F.size("quoted_lines") > 0).join(answered.where("up = 1"), "row", "left_anti")
+    found = parsed.join(answered, "row", "left").join(_by_lines(parsed, trimmed), "row", "left")
+    linked = session.materialise(found.select("message_id", F.coalesce("part_of", "reply_to").alias("reply_to"), "role", "text"), "replies")
     chains = connected_components(linked.where("reply_to is not null").select(F.col("message_id").alias("src"), F.col("reply_to").alias("dst")))
     joined = linked.join(chains, F.col("message_id") == F.col("node"), "left").withColumn("conversation_id", F.coalesce("component", "message_id"))
     ranked = global_rank(joined.drop("node", "component"), [F.col("conversation_id"), F.col("message_id")], "_rank")

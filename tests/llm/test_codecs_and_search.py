@@ -129,3 +129,12 @@ def test_deeper_quotes_lead_past_an_empty_message(spark):
     # Invented messages: the second is empty but quotes, the fifth is empty and does not.
     got = _replies(spark, ["Who?", "> Who?\n", "> > Who?\nNobody?", "Where?", None, "> > Where?\nHere"])
     assert got == {1: (1, None), 2: (1, 1), 3: (1, 2), 4: (4, None), 5: (5, None), 6: (4, 4)}
+
+
+def test_parts_of_messages_are_found_by_their_lines(spark):
+    # Invented messages: trimmed quotes, lines of two messages, and a quote of which only the greeting is known.
+    texts = [
+        "Hi all\nWho has a jar?\nOr two?", "Hi all\nWho sells salt?\nAnd pepper?", "> Or two?\nI have.", "> Who sells SALT?\n> [...]\nThe shop.",
+        "> Hi all\n> Who has a jar?\n> And pepper?\nBoth.", "> Hi all\n> never\n> written\nWhat?", ">> Or two?\n> I have.\nThanks", ">> Hi all\n>> Who has a jar?\n>> Or two?\n> I have. Not\n> I have.\nOh",
+    ]
+    assert _replies(spark, texts) == {1: (1, None), 2: (2, None), 3: (1, 1), 4: (2, 2), 5: (2, 2), 6: (6, None), 7: (1, 3), 8: (1, 3)}
