@@ -9,7 +9,8 @@ Words repeat far more often than texts, so the texts are never tokenised whole:
 2. **Terms.** Each distinct chunk of a language is cut into terms once and these
    are joined back to the counts. The documents that hold its chunks bound how many
    hold a term; only where the threshold lies between the bounds are the distinct
-   documents counted.
+   documents counted. Most chunks are rare and have no term that counts, so a bitmap
+   of fixed size keeps their rows from being shuffled.
 3. **Shares.** Every source and every language gives each kept term a smoothed
    share. Terms that a source lacks all have the same share, so two sources are
    compared by the terms they hold, and the rest is added by number.
@@ -35,6 +36,8 @@ TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 UNIT, ADDED = 1_000_000_000, 5
 #: Counts that a task gathers before it passes them on, rows passed on at a time, and bytes of text split at a time.
 HELD_COUNTS, BATCH_ROWS, PIECE_BYTES = 1 << 21, 1 << 15, 1 << 20
+#: Words of 64 bits in the bitmap of chunks that every task holds.
+BITMAP_WORDS = 1 << 18
 
 _SPACE = re.compile(rb"[\x09-\x0D\x20]")
 _COUNTS = "lang string, chunk binary, held long, docs array<long>, sources array<long>, times array<long>"
@@ -119,6 +122,19 @@ def terms_of(chunk: str | Column) -> Column:
     return F.regexp_extract_all(chunk, F.lit(TERM), F.lit(0))
 
 
+def of_chunks(counted: DataFrame, chunks: DataFrame) -> DataFrame:
+    """The rows of ``counted`` whose chunk is among ``chunks``, and a few others.
+
+    A chunk sets one bit of a bitmap. The more chunks there are, the more others pass,
+    so a join has to follow.
+    """
+    place = F.xxhash64("lang", "chunk")
+    marked = lambda rows: rows.withColumn("_word", F.pmod(place, F.lit(BITMAP_WORDS))).withColumn("_bit", F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(place, 58).cast("int")))
+    bitmap = marked(chunks.select("lang", "chunk")).groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+    # At most BITMAP_WORDS rows of two numbers.
+    return marked(counted).join(F.broadcast(bitmap), "_word").where(F.col("_bits").bitwiseAND(F.col("_bit")) != 0).select(*counted.columns)
+
+
 def term_counts(docs: DataFrame, least: int) -> DataFrame:
     """Occurrences ``n`` per ``lang``, ``source`` and ``term`` of the terms that ``least`` documents of the language hold.
 
@@ -133,13 +149,14 @@ def term_counts(docs: DataFrame, least: int) -> DataFrame:
     bounds = terms.groupBy("lang", "term").agg(F.max("held").alias("low"), F.sum("held").alias("high")).where(F.col("high") >= least)
     bounds = session.materialise(bounds, "term-bounds")
     doubtful = terms.join(bounds.where(F.col("low") < least), ["lang", "term"]).select("lang", "chunk", "term").distinct()
-    holders = counted.select("lang", "chunk", F.explode("docs").alias("doc")).join(doubtful, ["lang", "chunk"])
+    doubtful = session.materialise(doubtful, "doubtful-terms")
+    holders = of_chunks(counted.select("lang", "chunk", "docs"), doubtful).select("lang", "chunk", F.explode("docs").alias("doc")).join(doubtful, ["lang", "chunk"])
     settled = holders.groupBy("lang", "term").agg(F.count_distinct("doc").alias("docs")).where(F.col("docs") >= least)
     kept = bounds.where(F.col("low") >= least).select("lang", "term").unionByName(settled.select("lang", "term"))
 
-    kept = terms.select("lang", "chunk", "term").join(kept, ["lang", "term"], "left_semi")
-    found = counted.select("lang", "chunk", F.arrays_zip("sources", "times").alias("by_source")).join(kept, ["lang", "chunk"])
-    found = found.select("lang", "term", F.explode("by_source").alias("by"))
+    kept = session.materialise(terms.select("lang", "chunk", "term").join(kept, ["lang", "term"], "left_semi"), "kept-terms")
+    found = of_chunks(counted.select("lang", "chunk", "sources", "times"), kept).join(kept, ["lang", "chunk"])
+    found = found.select("lang", "term", F.explode(F.arrays_zip("sources", "times")).alias("by"))
     return found.groupBy("lang", F.col("by.sources").alias("source"), "term").agg(F.sum("by.times").alias("n"))
 
 
