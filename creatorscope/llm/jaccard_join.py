@@ -11,37 +11,46 @@ serve as a pivot; the first level therefore takes single shingles as pivots:
    is replicated to. In a region, documents meet only if the parity sketches
    of the part are close enough (the sketch distance never exceeds the number
    of differing shingles). Regions that share documents form a group.
-2. **Windows.** Within a group, distances tell documents apart. Every member's
-   distance to the group's pivot is computed, and by the triangle inequality
-   only members whose distances differ by at most the join radius can be
-   linked. Groups too large for a task are split again into rings of that
-   width around the pivot; a ring is replicated to the next one, and rings
-   are cut into blocks that meet pair by pair.
-3. Members that meet are compared on their whole shingle sets.
+2. **Regions of pivots.** A group that is too large for a task is split around
+   some of its documents, the pivots. Every member goes to the region of its
+   nearest pivot. By the triangle inequality, a document linked with it is at
+   most twice the join radius farther from that pivot than from its own, so
+   members within this window are replicated to the region. Regions that are
+   still too large are split again around pivots of their own.
+3. **Rings.** Members within the join radius of a pivot are linked with it, hence
+   connected, and need not be compared with each other. Where pivots do not
+   part the members, as in a dense group of near copies, rings as wide as the
+   radius around the pivot do: links lead at most to the next ring. Rings are cut
+   into blocks that fit a task, and the innermost only meets the next one.
+4. Members that meet are compared on their whole shingle sets.
 
 Equal sets are one node throughout, and each task reports only links that
 connect new nodes (a spanning forest), so a group of copies never yields its
-pairs. Both filters are necessary conditions, so no link is lost.
+pairs. All filters are necessary conditions, so no link is lost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creatorscope import session
 from creatorscope.llm import hashing, packing
+from creatorscope.llm.joins import join_by_frequency
 from creatorscope.operators.graph import connected_components
 
 #: Shingles of a document in one part of the shingle space, on average.
 PART_SHINGLES = 64
-#: Members of a group that one task compares.
-TASK_MEMBERS = 4096
+#: Members of a region that one task compares; large sets count once for each ``MEMBER_SHINGLES``.
+TASK_MEMBERS, MEMBER_SHINGLES = 4096, 512
+#: Pivots that a region is split around.
+PIVOTS = 16
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -186,80 +195,133 @@ def _with_shingles(size: int):
         for batch in packing.slices(batches):
             shingles, bounds = shingle_sets(batch.column("text"), size)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("component"), batch.column("digest"), packing.binary_runs(shingles, bounds)], ["component", "digest", "shingles"]
+                [batch.column("region"), batch.column("digest"), packing.binary_runs(shingles, bounds)], ["region", "digest", "shingles"]
             )
 
     return run
 
 
+class _Sets:
+    """The shingle sets that meet in a task."""
+
+    def __init__(self, packed: pa.ChunkedArray, least: Fraction):
+        sets = [np.frombuffer(x.as_py(), np.uint64) for x in packed]
+        self.least = least
+        self.n = np.array([len(x) for x in sets])
+        self.bounds = np.r_[0, np.cumsum(self.n)]
+        values, self.ids = np.unique(np.concatenate(sets), return_inverse=True)
+        self.marked = np.zeros(len(values), np.int64)
+
+    def compare(self, x: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distance of each of ``others`` from ``x``, and whether they are linked."""
+        own = self.ids[self.bounds[x] : self.bounds[x + 1]]
+        self.marked[own] = 1
+        n = self.n[others]
+        heads = np.cumsum(n) - n
+        rows = np.arange(n.sum()) + np.repeat(self.bounds[others] - heads, n)
+        both = np.add.reduceat(self.marked[self.ids[rows]], heads)
+        self.marked[own] = 0
+        either = self.n[x] + n - both
+        return 1 - both / either, both * self.least.denominator >= either * self.least.numerator
+
+
+def _radius(least: Fraction) -> float:
+    """The join radius, rounded up."""
+    return 1 - float(least) + 1e-9
+
+
 def _compare(least: Fraction):
     """Connect the members of a region whose whole sets are similar enough."""
-    radius = 1 - float(least) + 1e-9
 
     def run(region: pa.Table) -> pa.Table:
-        digests = region["digest"].to_numpy()
-        sets = [np.frombuffer(x.as_py(), np.uint64) for x in region["shingles"]]
-        n = np.array([len(x) for x in sets])
-        values, ids = np.unique(np.concatenate(sets), return_inverse=True)
-        bounds = np.r_[0, np.cumsum(n)]
-        marked = np.zeros(len(values), np.int64)
-
-        def shared(x: int, others: np.ndarray) -> np.ndarray:
-            own = ids[bounds[x] : bounds[x + 1]]
-            marked[own] = 1
-            ends = np.cumsum(n[others])
-            rows = np.arange(ends[-1]) + np.repeat(bounds[others] - (ends - n[others]), n[others])
-            out = np.add.reduceat(marked[ids[rows]], ends - n[others])
-            marked[own] = 0
-            return out
-
-        everyone = np.arange(len(n))
-        meet = shared(0, everyone)
-        pivot = 1 - meet / (n[0] + n - meet)
+        digests, connected = region["digest"].to_numpy(), region["ring"].to_numpy() == 0
+        sets = _Sets(region["shingles"], least)
+        apart = sets.compare(0, np.arange(len(digests)))[0]
 
         def near(x: int, others: np.ndarray) -> np.ndarray:
-            hit = np.abs(pivot[others] - pivot[x]) <= radius
-            close = others[hit]
+            hit = connected[x] & connected[others]
+            close = np.flatnonzero(~hit & (np.abs(apart[others] - apart[x]) <= _radius(least)))
             if len(close):
-                both = shared(x, close)
-                hit[hit] = both * least.denominator >= (n[x] + n[close] - both) * least.numerator
+                hit[close] = sets.compare(x, others[close])[1]
             return hit
 
-        links = digests[spanning_links(len(n), near)]
+        links = digests[spanning_links(len(digests), near)]
         return pa.table([links[:, 0], links[:, 1]], ["src", "dst"])
 
     return run
 
 
-def _ring(width: float):
-    @F.arrow_udf("int")
-    def ring(shingles: pa.Array, pivot: pa.Array) -> pa.Array:
-        out = []
-        for x, p in zip(shingles, pivot, strict=True):
-            a, b = np.frombuffer(x.as_py(), np.uint64), np.frombuffer(p.as_py(), np.uint64)
-            both = len(np.intersect1d(a, b, assume_unique=True))
-            out.append(int((1 - both / (len(a) + len(b) - both)) / width))
-        return pa.array(out, pa.int32())
+_SENT = pa.schema({"region": pa.int64(), "digest": pa.int64(), "shingles": pa.binary(), "before": pa.int64(), "pivot": pa.int64(), "ring": pa.int64()})
+
+
+def _to_pivots(least: Fraction):
+    """Send the members of one part of a region to the regions of its pivots."""
 
-    return ring
+    def run(part: pa.Table) -> pa.Table:
+        part = part.sort_by("digest")
+        digests, is_pivot = part["digest"].to_numpy(), part["is_pivot"].to_numpy()
+        pivots, members = np.flatnonzero(is_pivot), np.flatnonzero(~is_pivot)
+        if not len(members):
+            return _SENT.empty_table()
+        sets = _Sets(part["shingles"], least)
+        apart, linked = (np.stack(x) for x in zip(*(sets.compare(p, members) for p in pivots), strict=True))
+        # Two linked members meet in the region of the first of their nearest pivots.
+        meets = (apart <= apart.min(0) + 2 * _radius(least)) & (np.arange(len(pivots))[:, None] <= apart.argmin(0))
+        ring = np.where(linked, 0, np.maximum(1, apart // _radius(least))).astype(np.int64)
+        to, row = np.nonzero(meets)
+        pivot, sent = digests[pivots[to]], part.take(members[row])
+        region = hashing.mixed(sent["region"].to_numpy().view(np.uint64) + hashing.mixed(pivot.view(np.uint64))).view(np.int64)
+        return pa.table([pa.array(region), sent["digest"], sent["shingles"], sent["load"], pa.array(pivot), pa.array(ring[meets])], schema=_SENT)
+
+    return run
 
 
-def _in_rings(members: DataFrame, radius: float) -> DataFrame:
-    """Replicate the members of large groups to regions of bounded size.
+def _load(shingles: Column) -> Column:
+    """As how many members the sets of these sizes count."""
+    return F.sum(1 + F.floor(shingles / MEMBER_SHINGLES))
 
-    A ring is as wide as the join radius, so links stay within a ring or lead
-    to the next. Rings are cut into blocks; a region is a pair of blocks.
+
+def _split(members: DataFrame, least: Fraction) -> DataFrame:
+    """Split regions around pivots; members are dealt into parts, each of which meets all pivots."""
+    order = Window.partitionBy("region").orderBy(F.xxhash64("digest", "region"), "digest")
+    parts = F.ceil(F.col("load") / TASK_MEMBERS)
+    pivots = members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= PIVOTS)
+    pivots = pivots.select("region", "digest", "shingles", "load", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"), F.lit(True).alias("is_pivot"))
+    dealt = members.select("region", "digest", "shingles", "load", F.pmod(F.xxhash64("digest"), parts).alias("part"), F.lit(False).alias("is_pivot"))
+    return dealt.unionByName(pivots).groupBy("region", "part").applyInArrow(_to_pivots(least), "region long, digest long, shingles binary, before long, pivot long, ring long")
+
+
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """Cut the rings of regions into blocks and bring those together between which links may exist."""
+    rings = members.groupBy("region", "ring").agg(F.ceil(_load(F.length("shingles") / 8) * 2 / TASK_MEMBERS).alias("blocks"))
+    blocks = rings.select("region", "ring", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
+    a, b = blocks.alias("a"), blocks.alias("b")
+    met = a.join(b, "region").where("b.ring > 0 and (b.ring = a.ring + 1 or b.ring = a.ring and b.block >= a.block)")
+    sides = F.array_distinct(F.array(F.struct("a.ring", "a.block"), F.struct("b.ring", "b.block")))
+    met = met.select("region", F.xxhash64("a.ring", "a.block", "b.ring", "b.block").alias("pair"), F.explode(sides).alias("side")).select("region", "pair", "side.*")
+    placed = members.join(rings, ["region", "ring"]).withColumn("block", F.pmod(F.xxhash64("digest"), F.col("blocks")))
+    return placed.join(met, ["region", "ring", "block"]).select("region", "pair", "ring", "digest", "shingles")
+
+
+def links_within(members: DataFrame, least: Fraction) -> DataFrame:
+    """Links, as ``src`` and ``dst``, that connect the similar members of each region.
+
+    ``members`` has ``region``, ``digest``, ``shingles`` and ``load``, that of the region.
     """
-    pivots = members.where("digest = component").select("component", F.col("shingles").alias("pivot"))
-    blocks = F.ceil(F.col("members") * 2 / TASK_MEMBERS)
-    placed = members.join(pivots, "component").withColumn("ring", _ring(radius + 1e-9)("shingles", "pivot")).drop("pivot")
-    own = F.struct("ring", F.pmod(F.xxhash64("digest"), blocks).alias("block"))
-    other = F.struct((F.col("ring") + F.col("step")).cast("int").alias("ring"), F.col("with").alias("block"))
-    return (
-        placed.withColumn("step", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))))
-        .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-        .select("component", F.least(own, other).alias("a"), F.greatest(own, other).alias("b"), "digest", "shingles")
-    )
+    members = members.select("*", F.lit(1).cast("long").alias("ring"), F.lit(None).cast("long").alias("before"))
+    pair = "src long, dst long"
+    found = []
+    while True:
+        found.append(members.where(F.col("load") <= TASK_MEMBERS).groupBy("region").applyInArrow(_compare(least), pair))
+        large = members.where(F.col("load") > TASK_MEMBERS)
+        if large.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        # Pivots that leave more than half of a region together would not part it next time either.
+        dense = F.coalesce(F.col("load") * 2 > F.col("before"), F.lit(False))
+        found.append(_in_blocks(large.where(dense)).groupBy("region", "pair").applyInArrow(_compare(least), pair))
+        sent = session.materialise(_split(large.where(~dense), least), "pivot-regions")
+        found.append(sent.where("ring = 0").select(F.col("pivot").alias("src"), F.col("digest").alias("dst")))
+        members = sent.drop("pivot").join(sent.groupBy("region").agg(_load(F.length("shingles") / 8).alias("load")), "region")
 
 
 def similar_documents(docs: DataFrame, words: int = 5, least: Fraction = Fraction(4, 5), doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -283,28 +345,20 @@ def similar_documents(docs: DataFrame, words: int = 5, least: Fraction = Fractio
     )
     sets = met.where("digest is not null").select("doc", "text_hash", "n", "digest")
     groups = session.materialise(connected_components(met.where("src is not null").select("src", "dst")), "groups")
-    sizes = groups.groupBy("component").agg(F.count("*").alias("members"))
     # An id may be null or shared by different texts, so a set's text is found by its id and its own hash.
-    one_each = sets.where("n > 0").groupBy("digest").agg(F.min(F.struct(F.col("doc").isNull(), "doc", "text_hash")).alias("one"))
-    chosen = groups.withColumnRenamed("node", "digest").join(one_each, "digest").select("component", "digest", F.col("one.doc").alias("_doc"), F.col("one.text_hash").alias("_text_hash"))
+    one_each = sets.where("n > 0").groupBy("digest").agg(F.min(F.struct(F.col("doc").isNull(), "doc", "text_hash", "n")).alias("one"))
+    chosen = groups.select(F.col("node").alias("digest"), F.col("component").alias("region")).join(one_each, "digest")
+    loads = chosen.groupBy("region").agg(_load(F.col("one.n")).alias("load"))
+    chosen = chosen.select("region", "digest", F.col("one.doc").alias("_doc"), F.col("one.text_hash").alias("_text_hash"))
     same = (F.col("text_hash") == F.col("_text_hash")) & F.col("doc").eqNullSafe(F.col("_doc"))
-    members = texts.join(chosen, same).select("component", "digest", "text").mapInArrow(_with_shingles(words), "component long, digest long, shingles binary")
-    members = session.materialise(members.dropDuplicates(["digest"]).join(sizes, "component"), "members")
-    links = (
-        members.where(F.col("members") <= TASK_MEMBERS)
-        .groupBy("component")
-        .applyInArrow(_compare(least), "src long, dst long")
-        .unionByName(
-            _in_rings(members.where(F.col("members") > TASK_MEMBERS), 1 - float(least))
-            .groupBy("component", "a", "b")
-            .applyInArrow(_compare(least), "src long, dst long")
-        )
-    )
-    linked = connected_components(links).withColumnRenamed("node", "digest")
-    labelled = sets.join(linked, "digest", "left").withColumn("label", F.coalesce("component", "digest"))
-    least_id = labelled.where("n > 0").groupBy("label").agg(F.min("doc").alias("least"))
-    return labelled.join(least_id, "label", "left").select(
-        F.col("doc").alias("doc_id"),
-        F.col("n").alias("n_shingles"),
-        F.when(F.col("n") > 0, F.when(F.col("doc").isNotNull(), F.col("least"))).otherwise(F.col("doc")).alias("component_id"),
-    )
+    members = texts.join(chosen, same).select("region", "digest", "text").mapInArrow(_with_shingles(words), "region long, digest long, shingles binary")
+    members = session.materialise(members.dropDuplicates(["digest"]).join(loads, "region"), "members")
+    linked = connected_components(links_within(members, least)).withColumnRenamed("node", "digest")
+
+    distinct = sets.where("n > 0").groupBy("digest").agg(F.min("doc").alias("least"), F.count("*").alias("rows"))
+    distinct = session.materialise(distinct.join(linked, "digest", "left").withColumn("component", F.coalesce("component", "digest")), "distinct-sets")
+    labels = distinct.groupBy("component").agg(F.min("least").alias("component_id"), F.count("*").alias("sets"))
+    labels = session.materialise(join_by_frequency(distinct.drop("least"), session.materialise(labels, "labels"), "component", "sets"), "labelled-sets")
+    linked = join_by_frequency(sets.where("n > 0"), labels, "digest", "rows").select("doc", "n", F.when(F.col("doc").isNotNull(), F.col("component_id")).alias("component_id"))
+    alone = sets.where("n = 0").select("doc", "n", F.col("doc").alias("component_id"))
+    return linked.unionByName(alone).select(F.col("doc").alias("doc_id"), F.col("n").alias("n_shingles"), "component_id")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import random
 import zlib
 from collections import Counter
 from fractions import Fraction
@@ -84,6 +85,21 @@ def test_sets_of_unlike_size_are_linked_at_a_low_threshold(spark):
     assert got == _components(rows, 1, Fraction(1, 4))
 
 
+def test_large_groups_are_split_around_pivots(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TASK_MEMBERS", 24)
+    monkeypatch.setattr(jaccard_join, "PIVOTS", 4)
+    # Invented texts: a dense group of near copies, a chain in which only neighbours are alike, and loosely related texts.
+    rng = random.Random(8)
+    base = [f"b{i}" for i in range(120)]
+    dense = [" ".join(f"e{k}n{i}" if i in changed else w for i, w in enumerate(base)) for k in range(90) for changed in [rng.sample(range(120), k % 9)]]
+    chain = [" ".join(f"c{i}" for i in range(7 * k, 7 * k + 100)) for k in range(80)]
+    loose = [" ".join([*base[:60], *(f"l{k}n{i}" for i in range(50))]) for k in range(40)]
+    rows = list(enumerate([*dense, *chain, *loose]))
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), 1, Fraction(6, 7)).collect()}
+    want = _components(rows, 1, Fraction(6, 7))
+    assert got == want and len({c for _, c in want.values()}) > 40
+
+
 @pytest.mark.parametrize("members", [4096, 2])
 def test_similar_documents_with_null_and_shared_ids(spark, members, monkeypatch):
     monkeypatch.setattr(jaccard_join, "TASK_MEMBERS", members)
