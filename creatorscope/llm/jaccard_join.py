@@ -138,7 +138,8 @@ def _to_regions(size: int, least: Fraction, bits: int):
         for batch in packing.slices(batches):
             shingles, bounds = shingle_sets(batch.column("text"), size)
             n, digests = np.diff(bounds), set_digests(shingles, bounds)
-            spread = (hashing.mixed(digests.view(np.uint64)) >> np.uint64(64 - bits)).astype(np.int32)
+            # The documents themselves only pass through the buckets, so copies are dealt out evenly.
+            spread = (hashing.mixed(digests.view(np.uint64) + np.arange(len(n), dtype=np.uint64)) >> np.uint64(64 - bits)).astype(np.int32)
             empty = pa.nulls(len(n), pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(spread), empty, empty, empty, empty, batch.column("doc"), batch.column("text_hash"), pa.array(n, pa.int64()), pa.array(digests)], _COLUMNS
