@@ -124,11 +124,16 @@ class Model:
     class_words: np.ndarray
     train_docs: int
 
+    @property
+    def extra(self) -> np.ndarray:
+        """What is added to the count of each class for its words, seen and unseen, and to that of the end."""
+        return EXTRA * np.r_[self.class_words + 1, 1]
+
 
 def first_model(class_tokens: np.ndarray, class_words: np.ndarray, train_docs: int) -> Model:
     """States that tend to stay and differ at random in the classes they prefer."""
     noise = np.exp(np.random.default_rng(7).normal(0, 1, (STATES, CLASSES + 1)))
-    emits = noise * (np.r_[class_tokens, train_docs] + EXTRA)
+    emits = noise * (np.r_[class_tokens, train_docs] + EXTRA * np.r_[class_words + 1, 1])
     moves = np.full((STATES, STATES), 0.03 / (STATES - 1)) + np.eye(STATES) * (0.97 - 0.03 / (STATES - 1))
     return Model(np.full(STATES, 1 / STATES), moves, emits / emits.sum(1, keepdims=True), class_tokens, class_words, train_docs)
 
@@ -165,13 +170,15 @@ def _borders(model: Model, emits: np.ndarray, part: Stretches) -> tuple[np.ndarr
     followed from one end of a document to the other.
     """
     moves, n = model.moves.astype(np.float32), len(part.place)
+    # Only the proportions between states count here; rare classes would soon take the products to zero.
+    emits = emits / emits.max(1, keepdims=True)
     passed = np.empty((n, STATES, STATES), np.float32)
     for at in range(0, n, STRETCHES_AT_ONCE):
         classes = part.classes[:, at : at + STRETCHES_AT_ONCE]
         step = np.where(part.place[at : at + STRETCHES_AT_ONCE, None, None] == 0, np.eye(STATES, dtype=np.float32), moves) * emits[classes[0]][:, None]
         for t in range(1, len(classes)):
             step = (step.reshape(-1, STATES) @ moves).reshape(step.shape) * emits[classes[t]][:, None]
-            if t % 8 == 0:
+            if t % 2 == 0:
                 step /= step.max((1, 2), keepdims=True)
         passed[at : at + STRETCHES_AT_ONCE] = step / step.max((1, 2), keepdims=True)
     before, after = np.tile(model.start.astype(np.float32), (n, 1)), np.ones((n, STATES), np.float32)
@@ -258,7 +265,10 @@ def train(blocks: DataFrame, model: Model, rounds: int, gain: float = LEAST_GAIN
         sums = np.zeros((CLASSES + 3 + STATES, STATES))
         for row in rows:
             sums[row[0]] = row[1:]
-        emits = sums[: CLASSES + 1].T + EXTRA * (np.r_[model.class_tokens, model.train_docs] + EXTRA) / (model.class_tokens.sum() + 1)
+        # Each state takes its share of what is added for unseen words, which thus are as likely as by single word counts.
+        emits = sums[: CLASSES + 1].T
+        size = emits.sum(1, keepdims=True) + 1
+        emits = emits + size / size.sum() * model.extra
         start, moves = sums[CLASSES + 1] + EXTRA, sums[CLASSES + 2 : -1] + EXTRA
         model = Model(start / start.sum(), moves / moves.sum(1, keepdims=True), emits / emits.sum(1, keepdims=True), model.class_tokens, model.class_words, model.train_docs)
         likelihood = sums[-1, 0] / max(1, model.class_tokens.sum() + model.train_docs)

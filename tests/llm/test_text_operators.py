@@ -192,6 +192,25 @@ def test_expected_counts_equal_plain_recursions_over_whole_documents():
         assert got == pytest.approx(want, rel=1e-3, abs=1e-3)
 
 
+def test_training_takes_long_runs_of_rare_word_classes():
+    tokens = np.zeros(language_model.CLASSES)
+    tokens[0] = 1e8
+    model = language_model.first_model(tokens, (tokens > 0).astype(float), 5)
+    lengths = np.array([40, 200])
+    found = language_model.expected_counts(model, language_model.Stretches.of(np.arange(1, 241, dtype=np.int32), lengths))
+    assert all(np.isfinite(x).all() for x in found)
+    assert found[2].sum() == pytest.approx(lengths.sum(), rel=1e-3)
+
+
+def test_unseen_words_are_as_likely_as_by_single_words(spark):
+    # Made-up words; none of those held out ends like one in training.
+    rows = [(i, "the cat sat on the mat and ran " * 40, False) for i in range(50)] + [(50, "blorp quizzy vexum jykod " * 20, True)]
+    scored = language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string, held boolean"), F.col("held"))
+    unseen = scored.where("held_out").first()
+    assert unseen.n_known == 1
+    assert unseen.score > unseen.base_score - 0.2 * unseen.n_tokens
+
+
 def test_classifier_agrees_with_labels_it_never_saw(spark, data_root):
     folder = f"{data_root}/sf0.01"
     judged = quality_classifier.classify(spark.read.parquet(f"{folder}/documents.parquet"))
