@@ -4,7 +4,7 @@ Jaccard distance is a metric, so pivots can split the space into regions.
 Unrelated texts are all at distance 1 from each other, where no document can
 serve as a pivot; the first level therefore takes single shingles as pivots:
 
-1. **Regions.** The shingle space is cut into parts of about 64 shingles per
+1. **Regions.** The shingle space is cut into parts of about 32 shingles per
    document. Two linked documents differ in at most ``h`` shingles, hence in
    at most ``h / parts`` within one part, so the least few shingles of that
    part have one in common. Each of those is a pivot whose region the document
@@ -24,9 +24,9 @@ serve as a pivot; the first level therefore takes single shingles as pivots:
    into blocks that fit a task, and the innermost only meets the next one.
 4. Members that meet are compared on their whole shingle sets.
 
-Equal sets are one node throughout, and each task reports only links that
-connect new nodes (a spanning forest), so a group of copies never yields its
-pairs. All filters are necessary conditions, so no link is lost.
+Equal sets are one node throughout, and each task links what it connects to
+the least node only, so a group of copies never yields its pairs and the tasks
+that meet it mostly report the same links. All filters are necessary conditions, so no link is lost.
 """
 
 from __future__ import annotations
@@ -45,8 +45,9 @@ from creatorscope.llm import hashing, packing
 from creatorscope.llm.joins import join_by_frequency
 from creatorscope.operators.graph import connected_components
 
-#: Shingles of a document in one part of the shingle space, on average.
-PART_SHINGLES = 64
+#: Shingles of a document in one part of the shingle space, on average. With many more of them, the
+#: sketches of unrelated parts are often close, and groups grow together as documents are added.
+PART_SHINGLES = 32
 #: Members of a region that one task compares; large sets count once for each ``MEMBER_SHINGLES``.
 TASK_MEMBERS, MEMBER_SHINGLES = 4096, 512
 #: Pivots that a region is split around.
@@ -101,6 +102,20 @@ def spanning_links(n: int, near: Callable[[int, np.ndarray], np.ndarray]) -> np.
     return np.concatenate(links) if links else np.zeros((0, 2), np.int64)
 
 
+def star_links(n: int, links: np.ndarray) -> np.ndarray:
+    """Pairs of the least node that ``links`` connect a node of ``0..n-1`` with, and that node."""
+    least = np.arange(n)
+    while True:
+        lower = np.minimum(least[links[:, 0]], least[links[:, 1]])
+        new = least.copy()
+        np.minimum.at(new, links.ravel(), np.repeat(lower, 2))
+        new = new[new]
+        if (new == least).all():
+            linked = np.flatnonzero(least < np.arange(n))
+            return np.stack([least[linked], linked], 1)
+        least = new
+
+
 def _parts(n: np.ndarray) -> np.ndarray:
     """Into how many parts (a power of two) sets of these sizes are cut."""
     return (1 << np.maximum(0, np.round(np.log2(np.maximum(n, 1) / PART_SHINGLES))).astype(np.int64)).astype(np.int64)
@@ -184,7 +199,7 @@ def _meet(bucket: pa.Table) -> pa.Table:
         links.append(np.stack([x, x + step], 1))
     for at, n in zip(heads[sizes > 8], sizes[sizes > 8], strict=True):
         links.append(at + spanning_links(n, lambda x, y, at=at: near(at + x, at + y)))
-    found = np.unique(digests[np.concatenate(links)], axis=0)
+    found = np.unique(digests[star_links(len(keys), np.concatenate(links))], axis=0)
     none = pa.nulls(len(found), pa.int64())
     linked = pa.table([found[:, 0], found[:, 1], none, none, none, none], ["src", "dst", "doc", "text_hash", "n", "digest"])
     none = pa.nulls(len(own), pa.int64())
@@ -235,6 +250,7 @@ def _compare(least: Fraction):
     """Connect the members of a region whose whole sets are similar enough."""
 
     def run(region: pa.Table) -> pa.Table:
+        region = region.sort_by("digest")
         digests, connected = region["digest"].to_numpy(), region["ring"].to_numpy() == 0
         sets = _Sets(region["shingles"], least)
         apart = sets.compare(0, np.arange(len(digests)))[0]
@@ -246,7 +262,7 @@ def _compare(least: Fraction):
                 hit[close] = sets.compare(x, others[close])[1]
             return hit
 
-        links = digests[spanning_links(len(digests), near)]
+        links = digests[star_links(len(digests), spanning_links(len(digests), near))]
         return pa.table([links[:, 0], links[:, 1]], ["src", "dst"])
 
     return run

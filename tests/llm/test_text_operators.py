@@ -10,6 +10,7 @@ from collections import Counter
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -142,6 +143,20 @@ def test_sources_are_mixed_to_their_targets(spark):
     assert sorted(mixed.select("doc_id", "copies").collect()) == sorted(mixed.repartition(7).select("doc_id", "copies").collect())
 
 
+def test_unrelated_documents_with_a_common_passage_do_not_meet():
+    rng = np.random.default_rng(5)
+    common = " ".join(f"c{i}" for i in range(12))
+    texts = [" ".join(f"w{x}" for x in rng.integers(0, 10**6, 76)) + " " + common for _ in range(1000)]
+    batch = pa.record_batch([pa.array(texts), pa.array(range(1000)), pa.array(range(1000))], ["text", "doc", "text_hash"])
+    sent = pa.concat_tables([pa.Table.from_batches([x]) for x in jaccard_join._to_regions(5, Fraction(4, 5), 1)(iter([batch]))], promote_options="permissive")
+    assert jaccard_join._meet(sent)["src"].null_count == len(jaccard_join._meet(sent)) == len(texts)
+
+
+def test_links_become_stars_around_the_least_node():
+    links = np.array([[5, 9], [9, 2], [7, 8], [2, 4], [6, 5]])
+    assert jaccard_join.star_links(10, links).tolist() == [[2, 4], [2, 5], [2, 6], [7, 8], [2, 9]]
+
+
 def test_language_model_counts_and_beats_single_words(docs, rows):
     held = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     got = {r.doc_id: r for r in language_model.score_documents(docs, held).collect()}
