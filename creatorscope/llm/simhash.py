@@ -102,10 +102,11 @@ def _quarters(fingerprint: str) -> Column:
 def near_pairs(prints: DataFrame, crowd: int = CROWD) -> DataFrame:
     """All pairs of the distinct ``fingerprint`` values within ``MOST_BITS`` bits, as ``src`` and ``dst``.
 
-    A pair may come more than once.
+    A pair may come more than once. Spark takes a table whose lists are exploded
+    to be as small as before, so it is told not to broadcast the joined sides.
     """
     index = prints.select("fingerprint", F.explode(_segments(F.col("fingerprint"), 32)).alias("entry"))
-    sizes = index.groupBy("entry").agg(F.count("*").alias("size"))
+    sizes = index.groupBy("entry").agg(F.count("*").alias("size")).hint("merge")
     own = prints.select(F.col("fingerprint").alias("asking"), F.explode(_segments(F.col("fingerprint"), 32)).alias("own"))
     fewer = F.transform(F.filter(_masks(32), lambda m: F.col("own").bitwiseAND(m) != 0), lambda m: F.col("own") - m)
     asked = own.select("asking", "own", F.explode(F.concat(F.array("own"), fewer)).alias("entry")).select("asking", "entry", (F.col("own") == F.col("entry")).alias("same"))
@@ -113,11 +114,11 @@ def near_pairs(prints: DataFrame, crowd: int = CROWD) -> DataFrame:
     met = session.materialise(asked.join(sizes, "entry").where("size > 1 or not same").drop("same"), "index-matches")
 
     near = (F.bit_count(F.col("asking").bitwiseXOR(F.col("fingerprint"))) <= MOST_BITS) & (F.col("asking") != F.col("fingerprint"))
-    few = met.where(F.col("size") <= crowd).join(index, "entry")
+    few = met.where(F.col("size") <= crowd).join(index.hint("merge"), "entry")
     crowded = index.join(sizes.where(F.col("size") > crowd), "entry").select("fingerprint", "entry", _quarters("fingerprint"))
     asking = met.where(F.col("size") > crowd).select("asking", "entry", _quarters("asking"))
     around = F.concat(F.array("quarter"), F.transform(_masks(16), lambda m: F.col("quarter").bitwiseXOR(m)))
-    many = asking.select("asking", "entry", F.explode(around).alias("quarter")).join(crowded, ["entry", "quarter"])
+    many = asking.select("asking", "entry", F.explode(around).alias("quarter")).join(crowded.hint("merge"), ["entry", "quarter"])
     pair = [F.col("asking").alias("src"), F.col("fingerprint").alias("dst")]
     return few.where(near).select(*pair).unionByName(many.where(near).select(*pair))
 

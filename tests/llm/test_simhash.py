@@ -56,3 +56,9 @@ def test_no_pair_is_lost_however_crowded_the_index(spark, crowd):
     want = {frozenset(p) for p in itertools.combinations(signed, 2) if ((p[0] ^ p[1]) & ((1 << 64) - 1)).bit_count() <= 3}
     got = simhash.near_pairs(spark.createDataFrame([(v,) for v in signed], "fingerprint long"), crowd).collect()
     assert {frozenset((r.src, r.dst)) for r in got} == want
+
+
+def test_exploded_lists_are_never_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(simhash.session, "materialise", lambda df, name: df)
+    plan = simhash.near_pairs(spark.range(1000).withColumnRenamed("id", "fingerprint"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
