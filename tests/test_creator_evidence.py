@@ -240,3 +240,10 @@ def test_best_split_equals_trying_all():
                 spread = sum(((values[a:b] - values[a:b].mean()) ** 2).sum() for a, b in zip(cuts, cuts[1:], strict=False))
                 options.append((round(spread + price * (len(cuts) - 2), 9), len(cuts), cuts[1:-1]))
         assert growth.run_starts(values, 3, 1.0) == min(options)[2]
+
+
+def test_ranks_do_not_depend_on_how_channels_and_requests_are_dealt(spark, hits, monkeypatch):
+    want = {tuple(r) for r in standing.shortlist_uncertainty(hits, resamples=50).collect()}
+    monkeypatch.setattr(standing, "RANKED_AT_ONCE", 40)
+    monkeypatch.setattr(standing, "LOT", 3)
+    assert {tuple(r) for r in standing.shortlist_uncertainty(hits, resamples=50).collect()} == want
