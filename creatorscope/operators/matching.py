@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from creatorscope import config
 from creatorscope.functions.text import name_norm, phrase_in_tokens, profile_slug, tokenize
+from creatorscope.session import materialise
 
 #: Most edits between two spellings of a name, and how many characters each edit needs.
 MOST_EDITS, CHARS_PER_EDIT = 2, 5
 #: Characters at the start of a key that spellings are looked up by.
 LOOKED_UP = 24
+#: Keys whose shortened texts are looked up in one task.
+TASK_KEYS = 4096
 
 
 def spelling_key(name: Column | str) -> Column:
@@ -47,15 +50,18 @@ def near_spellings(left: DataFrame, right: DataFrame) -> DataFrame:
     ``left`` and ``right`` have a column ``key``. Returns ``left_key``,
     ``right_key`` and ``distance``. Keys meet through the shortened texts they
     have in common, so only near spellings are ever compared; the edit distance
-    then decides. Empty keys match nothing.
+    then decides. Empty keys match nothing. The number of tasks grows with that
+    of the keys, so that each holds as many shortened texts whatever the input.
     """
-    listed = lambda keys, name: (
-        keys.where(F.length("key") > 0).select("key").distinct().select(F.col("key").alias(name), F.explode(_shortened(F.col("key"))).alias("short"))
-    )
-    met = listed(left, "left_key").join(listed(right, "right_key"), "short").select("left_key", "right_key").distinct()
+    left, right = (materialise(keys.where(F.length("key") > 0).select("key").distinct(), "keys") for keys in (left, right))
+    tasks = max(int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")), (left.count() + right.count()) // TASK_KEYS)
+    # A hash shared by different texts only adds a comparison.
+    short = F.explode(F.transform(_shortened(F.col("key")), lambda text: F.xxhash64(text))).alias("short")
+    listed = lambda keys, name: keys.select(F.col("key").alias(name), short).repartition(tasks, "short")
+    met = listed(left, "left_key").join(listed(right, "right_key").hint("merge"), "short").select("left_key", "right_key")
     distance = F.levenshtein("left_key", "right_key", MOST_EDITS).cast("long")
     longer = F.greatest(F.length("left_key"), F.length("right_key"))
-    return met.withColumn("distance", distance).where((F.col("distance") >= 0) & (F.col("distance") * CHARS_PER_EDIT <= longer))
+    return met.withColumn("distance", distance).where((F.col("distance") >= 0) & (F.col("distance") * CHARS_PER_EDIT <= longer)).distinct()
 
 
 def fuzzy_creator_match(authors: DataFrame, videos: DataFrame) -> DataFrame:

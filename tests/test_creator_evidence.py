@@ -14,6 +14,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from creatorscope.functions.text import name_norm
 from creatorscope.operators import asof, growth, matching, search, standing
@@ -247,3 +248,10 @@ def test_ranks_do_not_depend_on_how_channels_and_requests_are_dealt(spark, hits,
     monkeypatch.setattr(standing, "RANKED_AT_ONCE", 40)
     monkeypatch.setattr(standing, "LOT", 3)
     assert {tuple(r) for r in standing.shortlist_uncertainty(hits, resamples=50).collect()} == want
+
+
+def test_more_keys_are_looked_up_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(matching, "TASK_KEYS", 10)
+    keys = spark.range(1000).select(F.concat(F.lit("name"), F.col("id")).alias("key"))
+    plan = matching.near_spellings(keys, keys)._jdf.queryExecution().executedPlan().toString()
+    assert ", 200), REPARTITION_BY_NUM" in plan
