@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import sys
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -37,6 +39,32 @@ def test_ids_equal_the_library(kind):
         assert np.frombuffer(codec.encode(text), np.int32).tolist() == library.encode(text), text[:40]
 
 
+@pytest.mark.parametrize("kind", ["bpe", "unigram"])
+def test_texts_encoded_together_keep_their_ids(kind, monkeypatch):
+    monkeypatch.setattr(piece_codec, "BLOCK_STRETCHES", 7)
+    model = piece_codec.read_model() if kind == "bpe" else _unigram_model()
+    rng = random.Random(6)
+    letters = "ab " if kind == "unigram" else "theandof  \n,.éß#1🙂中"
+    texts = ["".join(rng.choices(letters, k=rng.randint(0, 90))) for _ in range(100)] + (ODD if kind == "bpe" else [""])
+    got = piece_codec.PieceCodec(model).encode_all(texts)
+    assert [np.frombuffer(x, np.int32).tolist() for x in got] == sentencepiece.SentencePieceProcessor(model_proto=model).encode(texts)
+
+
+def test_new_words_are_encoded_together():
+    """The number of Python calls does not follow the number of words never seen before."""
+    rng = random.Random(7)
+    words = list({"".join(rng.choices("eta", k=10)) for _ in range(40000)})
+    codec = piece_codec.PieceCodec(piece_codec.read_model())
+    codec.encode(" ".join(words[::2]))
+    calls = Counter()
+    sys.setprofile(lambda frame, event, arg: calls.update([event]))
+    try:
+        codec.encode(" ".join(words[1::2]))
+    finally:
+        sys.setprofile(None)
+    assert calls["call"] < len(words) / 4
+
+
 def test_texts_survive_encoding_and_decoding(spark):
     rows = [*documents(), *[(5000 + i, t, None, "h", 1) for i, t in enumerate(ODD)]]
     model = piece_codec.read_model()
