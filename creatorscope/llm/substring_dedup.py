@@ -147,7 +147,8 @@ def _cut(size: int, bits: int):
         both = pa.RecordBatch.from_arrays([texts, repeats], ["text", "repeats"])
         return pa.concat_arrays([part_of(x.column("text"), x.column("repeats")) for x in packing.slices(iter([both]))])
 
-    return cut
+    # Marked so that a filter on the results reads their columns instead of cutting each text again in a second Python worker.
+    return cut.asNondeterministic()
 
 
 def remove_repeated_passages(docs: DataFrame, size: int = 50, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

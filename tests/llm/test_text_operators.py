@@ -54,6 +54,11 @@ def test_repeated_passages_are_cut(docs, rows, size):
         assert got[i].hashes == "h"
 
 
+def test_texts_are_cut_once_when_results_are_filtered(docs, capsys):
+    substring_dedup.remove_repeated_passages(docs).where("n_removed < n_words").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def _components(rows, size, least):
     sets = {}
     for i, text, *_ in rows:
