op3_quality_rules: split each text into words and lines once

Symptom: measuring the quality rules took 734 CPU seconds per GB of documents, all of it in one scan stage of the JVM.
Evidence: each text was split into words or matched word by word for three measurements, translate() built a string for every character in four more, and the three-word windows were sorted without generated code even in texts where none occurs twice.
Fix: words, lines and window hashes are columns that all measurements share, symbols and marks are counted by pattern, and windows are sorted only in texts where one occurs twice.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 549 -> 322 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 44 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4733 -> 2398 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 111 -> 73 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 230 -> 126 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACES = r"[\x20\x09-\x0D]+"
-SPACE_CHARACTERS = " \t\n\x0b\f\r"
-SYMBOLS = "#*$%&|<>"
+SYMBOL = "[#*$%&|<>]"
 WORD = r"[^\x20\x09-\x0D]+"
 
 #: Each rule's failure condition over the measurements. A rule's place in this list is its bit.
@@ -35,49 +34,46 @@ POLICIES = {
 }
 
 
-def _let(value: Column, use) -> Column:
-    """Evaluate ``value`` once and use it any number of times."""
-    return F.element_at(F.transform(F.array(value), use), 1)
+def _windows(words: str) -> Column:
+    """A hash of the three words from each place on; fewer are left at the last two places, so no other hash equals theirs."""
+    return F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)))
 
 
-def _without(text: Column, characters: str) -> Column:
-    return F.length(F.translate(text, characters, ""))
+def _ordered(windows: str) -> Column:
+    """The window hashes in order, each with its place; null, without sorting, if no window occurs twice."""
+    placed = F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i")))
+    return F.when(F.size(F.array_distinct(windows)) < F.size(windows), F.sort_array(placed))
 
 
-def _repeat_words(words: Column) -> Column:
+def _repeat_words(ordered: str) -> Column:
     """How many words lie in a three-word window that occurs twice or more.
 
-    Windows are sorted by hash, so equal ones are neighbours; the starts of
-    those are sorted again and each adds the words it covers beyond the last.
+    Equal windows are neighbours in ``ordered``; their places are sorted again
+    and each adds the words it covers beyond the last.
     """
-    window = lambda i: F.struct(F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)).alias("h"), i.alias("i"))
-    ordered = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), window))
-    starts = lambda w: F.filter(w, lambda x, j: (x["h"] == F.get(w, j - 1)["h"]) | (x["h"] == F.get(w, j + 1)["h"]))
     # A null neighbour makes the comparison null, which filter() drops unless the other one is equal.
-    covered = lambda s: F.aggregate(
-        s,
+    repeated = F.filter(ordered, lambda x, j: (x["h"] == F.get(ordered, j - 1)["h"]) | (x["h"] == F.get(ordered, j + 1)["h"]))
+    covered = F.aggregate(
+        F.sort_array(repeated["i"]),
         F.struct(F.lit(0).alias("n"), F.lit(-3).alias("last")),
         lambda a, i: F.struct((a["n"] + F.least(F.lit(3), i - a["last"])).alias("n"), i.alias("last")),
         lambda a: a["n"],
     )
-    return F.when(F.size(words) >= 3, covered(F.sort_array(F.transform(_let(ordered, starts), lambda x: x["i"])))).otherwise(0)
+    return F.coalesce(covered, F.lit(0))
 
 
-def measurements(text: str = "text") -> dict[str, Column]:
-    """Each measurement of a text; those that a query leaves out cost nothing."""
-    t = F.coalesce(F.col(text), F.lit(""))
-    words = F.filter(F.split(t, SPACES), lambda w: w != "")
-    lines = F.filter(F.split(t, "\n"), lambda x: F.length(F.translate(x, SPACE_CHARACTERS, "")) > 0)
+def measurements(text: Column, words: str, lines: str, ordered: str) -> dict[str, Column]:
+    """Each measurement of a text, given the columns of its words, lines and ordered windows."""
     values = {
-        "n_words": F.regexp_count(t, F.lit(WORD)),
-        "n_stutters": _let(words, lambda w: F.size(F.filter(w, lambda x, i: x == F.get(w, i - 1)))),
-        "word_chars": _without(t, SPACE_CHARACTERS),
-        "n_symbols": F.length(t) - _without(t, SYMBOLS),
-        "n_capitals": F.length(F.regexp_replace(t, r"\P{Lu}+", "")),
-        "n_marks": F.length(t) - _without(t, "!"),
+        "n_words": F.size(words),
+        "n_stutters": F.size(F.filter(words, lambda x, i: x == F.get(words, i - 1))),
+        "word_chars": F.length(F.array_join(words, "")),
+        "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
+        "n_capitals": F.length(F.regexp_replace(text, r"\P{Lu}+", "")),
+        "n_marks": F.regexp_count(text, F.lit("!")),
         "n_lines": F.size(lines),
-        "n_dup_lines": _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))),
-        "n_repeat_words": _let(words, _repeat_words),
+        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+        "n_repeat_words": _repeat_words(ordered),
     }
     return {name: value.cast("long") for name, value in values.items()}
 
@@ -93,7 +89,13 @@ def ledger(docs: DataFrame, text: str = "text") -> DataFrame:
     failed = bits[0]
     for bit in bits[1:]:
         failed = failed.bitwiseOR(bit)
-    return docs.withColumns(measurements(text)).withColumn("failed", failed)
+    t = F.coalesce(F.col(text), F.lit(""))
+    # Several measurements read each part of a text. As columns the parts are made once; longer names than any of ``docs`` replace none.
+    prefix = "_" * max(map(len, docs.columns))
+    words, lines, windows, ordered = parts = [prefix + part for part in ("words", "lines", "windows", "ordered")]
+    split = docs.withColumns({words: F.regexp_extract_all(t, F.lit(WORD), F.lit(0)), lines: F.filter(F.split(t, "\n"), lambda x: x.rlike(WORD))})
+    compared = split.withColumn(windows, _windows(words)).withColumn(ordered, _ordered(windows))
+    return compared.withColumns(measurements(t, words, lines, ordered)).drop(*parts).withColumn("failed", failed)
 
 
 def mask(rules: list[str]) -> int:

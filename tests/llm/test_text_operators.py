@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 import random
+import re
 import zlib
 from collections import Counter
 from fractions import Fraction
@@ -131,6 +132,39 @@ def test_rules_measure_and_policies_judge(docs, rows):
         assert got[i].basic == (len(w) >= 50 and 100 * len(repeated) <= 50 * len(w))
 
 
+def test_every_measurement_of_odd_texts(spark):
+    # Invented texts; two rows share an id and one has none. The added columns have names of parts that the ledger makes itself.
+    texts = [None, "", " \n\t ", "a", "a a", "a a a a", "a b a b a b", "x y z x y z", "#1 *b* $$ ÜBER Ab!! 🙂 🙂", " one\n\n one\n one\none \none \n \t\n", "p q r s p q r t p q", "a\u00a0a a\x0ba"]
+    rows = [(None if i == 3 else i // 2, t, i, "w", "l") for i, t in enumerate(texts)]
+    got = {r.place: r for r in quality_rules.ledger(spark.createDataFrame(rows, "doc_id long, text string, place int, words string, _____words string")).collect()}
+    assert len(got) == len(rows)
+    for doc_id, text, place, *kept in rows:
+        t, w = text or "", words(text)
+        windows = [tuple(w[j : j + 3]) for j in range(len(w) - 2)]
+        lines = [x for x in t.split("\n") if words(x)]
+        want = {
+            "n_words": len(w),
+            "n_stutters": sum(a == b for a, b in itertools.pairwise(w)),
+            "word_chars": sum(map(len, w)),
+            "n_symbols": sum(c in "#*$%&|<>" for c in t),
+            "n_capitals": sum(c.isupper() for c in t),
+            "n_marks": t.count("!"),
+            "n_lines": len(lines),
+            "n_dup_lines": len(lines) - len(set(lines)),
+            "n_repeat_words": len({k for j, x in enumerate(windows) if windows.count(x) > 1 for k in (j, j + 1, j + 2)}),
+        }
+        row = got[place].asDict()
+        assert {k: row[k] for k in want} == want, text
+        assert [row["doc_id"], row["text"], row["words"], row["_____words"]] == [doc_id, text, *kept]
+
+
+def test_texts_are_split_into_words_once(docs, capsys):
+    quality_rules.ledger(docs).explain()
+    plan = capsys.readouterr().out
+    splits = [f"regexp_extract_all(coalesce(text, ), {quality_rules.WORD}", f"split(coalesce(text, ), {quality_rules.SPACES}"]
+    assert sum(re.sub(r"#\d+", "", plan).count(x) for x in splits) == 1
+
+
 def test_ablation_counts_documents_failing_one_rule_only(spark):
     bits = [0, 1, 1, 2, 3]
     got = {r.rule: (r.failing, r.kept_without) for r in quality_rules.ablations(spark.createDataFrame([(b,) for b in bits], "failed long"), "basic").collect()}
