op7_top_k_search: raise the threshold while a shard is scored

Symptom: the nearest vectors took 1046 CPU seconds of Python per GB of vectors, nearly all in the stage that scores shards.
Evidence: for every query the code searched the whole shard again for each term's extremes, copied most of its columns, multiplied them as integers without BLAS, and completed the scores of about half of the candidates.
Fix: extremes are found once per shard, the leading candidates raise the threshold before the others are completed, and values are multiplied as floats wherever these hold every sum exactly.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 185 -> 145 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 36 -> 101 MB; at 6 GB of input CPU 4589 -> 872 s, shuffle 5.59 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 34 -> 6 s, peak JVM execution memory of a task 67 -> 172 MB; with hot keys, at 0.6 GB of input CPU 169 -> 135 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 38 -> 101 MB.

@@ -5,8 +5,9 @@ are a shard's values in that dimension. A shard knows the greatest
 contribution each query term can make. Terms are ordered by that bound; those
 whose bounds together cannot lift a candidate over the query's k-th best
 score so far are non-essential. The essential terms are scored for all
-candidates of the shard, the others are probed only for candidates that are
-still competitive. Shards return their best k per query, which are merged.
+candidates of the shard. The leading ones, scored in full, raise the k-th best
+score, and the other terms are probed only for candidates that are still
+competitive. Shards return their best k per query, which are merged.
 
 Queries are packed into blocks and each block meets every shard once, so no
 task holds more than one block of queries and one shard.
@@ -39,9 +40,12 @@ def integer_vectors(rows: DataFrame, scale: int = 256, vec_id: str = "vec_id", v
     )
 
 
-def best_in_shard(query: np.ndarray, query_id: int, shard: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and scores of the ``k`` best candidates for one query; ties to smaller ids."""
-    bound = np.maximum(query * shard.max(0), query * shard.min(0))
+def best_in_shard(query: np.ndarray, query_id: int, shard: np.ndarray, ends: tuple[np.ndarray, np.ndarray], ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and scores of the ``k`` best candidates for one query; ties to smaller ids.
+
+    ``ends`` are the greatest and least value of each term in the shard.
+    """
+    bound = np.maximum(query * ends[0], query * ends[1])
     terms = np.argsort(-bound, kind="stable")
     # rest[e]: the most that all terms after the first e can add.
     rest = np.r_[np.cumsum(bound[terms][::-1])[::-1], 0]
@@ -50,14 +54,26 @@ def best_in_shard(query: np.ndarray, query_id: int, shard: np.ndarray, ids: np.n
     some = np.flatnonzero(own)[: 8 * k]
     least = np.partition(shard[some] @ query, -k)[-k] if len(some) >= k else -np.inf
     essential = int(np.argmax(rest < least)) if (rest < least).any() else len(terms)
-    first, others = terms[:essential], terms[essential:]
-    partial = shard[:, first] @ query[first]
+    others = terms[essential:]
+    # Weighing the others 0 costs less than copying the essential terms out of the shard.
+    weights = query.copy()
+    weights[others] = 0
+    partial = shard @ weights
     close = np.flatnonzero((partial + rest[essential] >= least) & own)
+    if len(close) > 8 * k:
+        # The candidates that lead so far raise the threshold for all that are left.
+        leading = close[np.argpartition(partial[close], -8 * k)[-8 * k :]]
+        least = max(least, np.partition(shard[leading] @ query, -k)[-k])
+        close = close[partial[close] + rest[essential] >= least]
     scores = partial[close] + shard[np.ix_(close, others)] @ query[others]
     top = np.lexsort((ids[close], -scores))[:k]
     return ids[close][top], scores[top]
 
 
+def _greatest(matrix: np.ndarray) -> float:
+    return max(float(matrix.max()), -float(matrix.min()))
+
+
 def _by_length(vectors: pa.StructArray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     """Ids and matrix of the vectors of each length."""
     ids, values = pc.struct_field(vectors, "id"), pc.struct_field(vectors, "v")
@@ -76,10 +92,14 @@ def _search(k: int):
                 candidates, found = _by_length(shard.values), []
                 for n, (query_ids, matrix) in _by_length(queries.values).items():
                     if n in candidates:
-                        ids, values = candidates[n]
+                        ids, values = candidates.pop(n)
+                        # Floats are multiplied much faster than integers, and hold every sum exactly up to 2 ** 53.
+                        number = np.float64 if n * _greatest(matrix) * _greatest(values) < 2**53 else np.int64
+                        values = values.astype(number, copy=False)
+                        ends = values.max(0), values.min(0)
                         for query_id, query in zip(query_ids, matrix, strict=True):
-                            best, scores = best_in_shard(query, query_id, values, ids, k)
-                            found.append((np.full(len(best), query_id), best, scores))
+                            best, scores = best_in_shard(query.astype(number), query_id, values, ends, ids, k)
+                            found.append((np.full(len(best), query_id), best, scores.astype(np.int64)))
                 if found:
                     columns = [pa.array(np.concatenate(x), pa.int64()) for x in zip(*found, strict=True)]
                     yield pa.RecordBatch.from_arrays(columns, ["query_id", "vec_id", "score"])

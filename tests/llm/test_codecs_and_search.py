@@ -119,6 +119,42 @@ def test_search_equals_scoring_everything(spark, monkeypatch):
     assert sorted(map(tuple, got)) == sorted(want)
 
 
+@pytest.mark.parametrize("number", [np.int64, np.float64])
+def test_few_candidates_are_scored_in_full(number):
+    class Shard(np.ndarray):
+        """Counts the candidates whose rows are picked out to be scored."""
+
+        picked = 0
+
+        def __getitem__(self, at):
+            rows = at[0] if isinstance(at, tuple) else at
+            if self.ndim == 2:
+                Shard.picked += len(self) if isinstance(rows, slice) else rows.size
+            return np.asarray(self)[at]
+
+    rng = np.random.default_rng(4)
+    values = np.floor(rng.normal(0, 200 / np.arange(1, 17), (4000, 16))).astype(number)
+    values[3000:3010] = values[2990]
+    ids = rng.permutation(4000)
+    for row in (0, 2990, 3999):
+        Shard.picked = 0
+        best, scores = vector_search.best_in_shard(values[row], ids[row], values.view(Shard), (values.max(0), values.min(0)), ids, 5)
+        want = sorted((-s, i) for i, s in zip(ids, values @ values[row], strict=True) if i != ids[row])[:5]
+        assert [(-s, i) for i, s in zip(best, scores, strict=True)] == want
+        assert Shard.picked < 1000
+
+
+def test_search_is_exact_for_large_numbers_and_repeated_ids(spark):
+    # Sums beyond 2 ** 53, where neighbouring floats are two apart; id 10 comes twice, and vectors of another length don't meet.
+    rows = [(0, [2**28 + 1, 1, 1]), (1, [2**28 + 1, 0, 1]), (2, [2**28 + 1, 1, 1]), (3, [2**28 + 1, 0, 0]), (10, [5, 5, 5]), (10, [2**28, 0, 0]), (20, [1, 2])]
+    found = vector_search.top_k(spark.createDataFrame(rows, "id long, v array<long>"), F.col("id") % 10 == 0, 3).collect()
+    want = []
+    for query in {i for i, _ in rows if i % 10 == 0}:
+        pairs = [(-sum(a * b for a, b in zip(q, v, strict=True)), i) for j, q in rows if j == query for i, v in rows if i != query and len(v) == len(q)]
+        want += [(query, rank, i, -score) for rank, (score, i) in enumerate(sorted(pairs)[:3], 1)]
+    assert sorted(map(tuple, found)) == sorted(want)
+
+
 def test_replies_follow_what_they_quote(spark):
     messages = [
         (1, "a", "Hello all,\nwho brings tea?"),
