@@ -21,11 +21,16 @@ def daily_gains(readings: DataFrame) -> DataFrame:
     A day counts with its latest reading. A gain over several days is spread
     evenly, and a counter that was corrected downwards gained nothing.
     """
+    # Spark sums up session windows before the shuffle and deals them out by the other keys alone. With a
+    # session for each day, one shuffle brings a video's days together, and a day's many readings don't travel.
+    day_start = F.timestamp_seconds(F.unix_date(utc_date("read_at")) * F.lit(86_400))
+    # No day starts at noon: readings without a time have a session of their own there.
+    session = F.session_window(F.coalesce(day_start, F.timestamp_seconds(F.lit(43_200))), "1 hour")
     latest = (
         readings.where(F.col("view_count").isNotNull())
-        .groupBy("video_id", utc_date("read_at").alias("day"))
+        .groupBy("video_id", session)
         .agg(F.max(F.struct("read_at", "view_count")).alias("last"))
-        .select("video_id", "day", F.col("last.view_count").alias("views"))
+        .select("video_id", utc_date("last.read_at").alias("day"), F.col("last.view_count").alias("views"))
     )
     # One row per video: its days, of which it has at most as many as the time span.
     days = latest.groupBy("video_id").agg(F.array_sort(F.collect_list(F.struct("day", "views"))).alias("days"))

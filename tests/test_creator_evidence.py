@@ -229,6 +229,27 @@ def test_growth_breaks_of_a_made_up_video(spark):
     assert found[0].gain_before == pytest.approx(10.5, abs=0.2) and found[0].gain_after == pytest.approx(100.5, abs=0.2)
 
 
+def test_daily_gains_of_odd_readings(spark):
+    """Made-up readings: days apart and before 1970, ties, repeats, a video without an id, and readings without a time or count."""
+    at = lambda days, hour: dt.datetime(1970, 1, 1, tzinfo=dt.UTC) + dt.timedelta(days=days, hours=hour)
+    rows = [("a", at(-2, 23), 10), ("a", at(-1, 0), 30), ("a", at(0, 0), 31), ("a", at(0, 12), 40), ("a", at(0, 12), 50), ("a", at(0, 23), None), ("a", at(3, 1), 20), ("a", at(5, 1), 80)]
+    rows += [rows[1], (None, at(9, 1), 1), (None, at(10, 1), 3), ("b", None, 4), ("b", None, 7), ("b", at(0, 12), 9), ("b", at(1, 12), 12), ("c", at(1, 1), 1), ("d", at(1, 1), None)]
+    found = growth.daily_gains(spark.createDataFrame(rows, "video_id string, read_at timestamp, view_count long").repartition(3)).collect()
+    day = lambda n: dt.date(1970, 1, 1) + dt.timedelta(days=n)
+    assert {r.video_id: [tuple(g) for g in r.gains] for r in found} == {
+        "a": [(day(-1), 20.0), (day(0), 20.0), (day(3), 0.0), (day(5), 30.0)], None: [(day(10), 2.0)], "b": [(day(0), 0.0), (day(1), 3.0)], "c": [],
+    }
+    assert len(found) == 4
+
+
+def test_daily_gains_take_one_shuffle(spark, capsys):
+    growth.daily_gains(spark.createDataFrame([], "video_id string, read_at timestamp, view_count long")).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1
+    # Readings of the same day are reduced before they travel.
+    assert "partial_max" in plan.split("Exchange")[1]
+
+
 def test_best_split_equals_trying_all():
     rng = np.random.default_rng(2)
     for _ in range(60):
