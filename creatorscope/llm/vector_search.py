op7_top_k_search: deal out blocks and shards in pairs

Symptom: the nearest vectors shuffled 57 MB for 0.02 GB of vectors, and one task's memory grew with the whole table.
Evidence: the join gathered every shard in the one task of its query block, and a second shuffle then spread the pairs again.
Fix: blocks and shards are dealt out by the pair they form, so the join needs no second shuffle and no task gathers all shards.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 185 -> 145 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 36 -> 101 MB; at 6 GB of input CPU 4589 -> 872 s, shuffle 5.59 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 34 -> 6 s, peak JVM execution memory of a task 67 -> 172 MB; with hot keys, at 0.6 GB of input CPU 169 -> 135 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 38 -> 101 MB.

@@ -122,12 +122,13 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     own length. Rows that share an id are one vector's copies and are never
     each other's results; each copy may be returned to other queries.
     """
-    queries, n = _blocks(vectors.where(is_query), BLOCK_QUERIES, "queries")
-    shards, _ = _blocks(vectors, SHARD_ROWS, "shard")
-    every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
-    met = shards.select("shard", every.alias("block")).join(queries, "block").select("queries", "shard")
-    found = met.repartition(int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))).mapInArrow(
-        _search(k), "query_id long, vec_id long, score long"
-    )
+    queries, n_blocks = _blocks(vectors.where(is_query), BLOCK_QUERIES, "queries")
+    shards, n_shards = _blocks(vectors, SHARD_ROWS, "shard")
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    # Each pair of a block and a shard has a key of its own, so pairs are dealt out over all tasks and travel once.
+    tasks, pair = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")), ["block", "part"]
+    asked = queries.select("queries", "block", every(n_shards).alias("part")).repartition(tasks, *pair)
+    searched = shards.select("shard", F.col("block").alias("part"), every(n_blocks).alias("block")).repartition(tasks, *pair)
+    found = searched.join(asked, pair).select("queries", "shard").mapInArrow(_search(k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import sys
 from collections import Counter
 
@@ -155,6 +156,16 @@ def test_search_is_exact_for_large_numbers_and_repeated_ids(spark):
     assert sorted(map(tuple, found)) == sorted(want)
 
 
+def test_blocks_and_shards_are_dealt_out_in_pairs(spark, capsys):
+    vectors = spark.range(50).select("id", F.array("id").alias("v"))
+    vector_search.top_k(vectors, F.col("id") % 10 == 0).explain()
+    plan = capsys.readouterr().out
+    search = plan[plan.index("MapInArrow") :]
+    # Both sides of the join are dealt out by block and shard, after they were packed; nothing is shuffled in between.
+    assert len(re.findall(r"Exchange hashpartitioning\(block#\d+L, part#\d+L, \d+\), REPARTITION_BY_NUM", search)) == 2
+    assert search.count("Exchange hashpartitioning") == 4
+
+
 def test_replies_follow_what_they_quote(spark):
     messages = [
         (1, "a", "Hello all,\nwho brings tea?"),
